@@ -10,7 +10,7 @@ from civitas.functions.dates import (
     strip_midnight,
 )
 from civitas.functions.geo import albers_xy
-from civitas.functions.names import clean_column_names, clean_names, name_columns, resolve_positions
+from civitas.functions.names import clean_column_names, clean_names, humanize_name, name_columns, resolve_positions
 from civitas.functions.numbers import (
     accounting_unreadable,
     change_ratio,
@@ -44,7 +44,7 @@ from civitas.functions.text import (
 __all__ = [
     "accounting_unreadable", "albers_xy", "change_ratio", "clean_accounting_text",
     "clean_column_names", "clean_names", "exact_sum", "format_percent", "format_thousands",
-    "humanize", "in_date_range", "is_in_keep_null", "mdy_unreadable", "month_start",
+    "humanize", "humanize_name", "in_date_range", "is_in_keep_null", "mdy_unreadable", "month_start",
     "name_columns", "nan_to_null", "normalize_code", "normalize_key", "not_in_keep_null",
     "number_text_unreadable", "parse_accounting", "parse_mdy", "parse_number",
     "parse_update_time", "parse_ymd", "paste_codes", "place_code", "ratio", "recode",

@@ -58,6 +58,21 @@ def clean_names(names) -> list[str]:
     return out
 
 
+def humanize_name(name: str, word_starts: str = " -/+(") -> str:
+    """A column name as a display label: ``personal_income`` gives ``Personal Income``.
+
+    Underscores become spaces, then a letter is upper case at the start and
+    after a space, hyphen, slash, plus sign or opening parenthesis, and lower
+    case elsewhere; the same rule as :func:`civitas.functions.title_case`,
+    applied to names on the driver instead of to data rows.
+    """
+    text = name.replace("_", " ")
+    out = []
+    for i, ch in enumerate(text):
+        out.append(ch.upper() if i == 0 or text[i - 1] in word_starts else ch.lower())
+    return "".join(out)
+
+
 def clean_column_names(df: DataFrame) -> DataFrame:
     """Rename every column of ``df`` to its unique snake-case name."""
     return df.toDF(*clean_names(df.columns))

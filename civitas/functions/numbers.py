@@ -112,10 +112,17 @@ def sum_or_zero(c: Column | str, exact: bool = False) -> Column:
     return F.coalesce(total, F.lit(0.0))
 
 
-def strict_sum(c: Column | str) -> Column:
-    """Sum that is NULL as soon as one value in the group is NULL."""
+def strict_sum(c: Column | str, window=None) -> Column:
+    """Sum that is NULL as soon as one value in the group is NULL.
+
+    With ``window`` (a ``WindowSpec``) it is computed over that window.
+    """
     x = _col(c)
-    return F.when(F.count(x) == F.count(F.lit(1)), F.sum(x.cast("double")))
+    parts = [F.count(x), F.count(F.lit(1)), F.sum(x.cast("double"))]
+    if window is not None:
+        parts = [p.over(window) for p in parts]
+    filled, rows, total = parts
+    return F.when(filled == rows, total)
 
 
 def format_percent(c: Column | str, digits: int = 1) -> Column:
