@@ -1 +1 @@
-"""The analyses: spending, revenue, migration flows and building jobs."""
+"""The analyses (spending, revenue, flows, building jobs) and the whole jobs."""
