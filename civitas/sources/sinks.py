@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     created and set, so tests and laptops work; on a cluster the setting is
     required, since a machine-local folder would not be visible to executors.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
