@@ -16,10 +16,5 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_dir("odd")
+def tables():
+    return data_dir

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -43,7 +44,11 @@ def _norm(v):
             return v
         return float(f"{v:.9g}")
     if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()[:10] if type(v).__name__ == "date" else v.isoformat()
+        if type(v).__name__ == "date":
+            return v.isoformat()
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     return v
 
 
