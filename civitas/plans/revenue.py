@@ -76,22 +76,18 @@ def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> Da
     into one row per ``(jurisdiction_id, year)``.  The result is partitioned
     by ``jurisdiction_id``, which every later window reuses.
     """
-    typed = wide.select(
-        "jurisdiction_id",
-        year_of("year").alias("year"),
-        *[parse_accounting(c).alias(c) for c in sources],
-    ).where(F.col("year").isNotNull())
-    by_jurisdiction = typed.repartition("jurisdiction_id")
-    once = by_jurisdiction.groupBy("jurisdiction_id", "year").agg(*[F.max(c).alias(c) for c in sources])
     cells = F.array(*[
-        F.struct(
-            F.lit(c).alias("tax_source"),
-            F.lit(humanize_name(c)).alias("label"),
-            F.col(c).alias("total_value"),
-        )
+        F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col(c).alias("raw"))
         for c in sources
     ])
-    return once.select("jurisdiction_id", "year", F.inline(cells))
+    # Unpivot the text first, so the cleaning rule is one expression over one
+    # column and the whole stage stays inside generated code.
+    cells_long = wide.select("jurisdiction_id", year_of("year").alias("year"), F.inline(cells))
+    cells_long = cells_long.where(F.col("year").isNotNull()).withColumn("total_value", parse_accounting("raw"))
+    by_jurisdiction = cells_long.repartition("jurisdiction_id")
+    return by_jurisdiction.groupBy("jurisdiction_id", "year", "tax_source", "label").agg(
+        F.max("total_value").alias("total_value")
+    )
 
 
 def labelled(long: DataFrame) -> DataFrame:
