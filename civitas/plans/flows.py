@@ -68,8 +68,13 @@ def name_worksheet(sheet: DataFrame) -> DataFrame:
 
 
 def edges_once(edges: DataFrame) -> DataFrame:
-    """One row per edge: re-sent rows repeat the same four place codes."""
-    return edges.dropDuplicates(CODES)
+    """One row per edge.
+
+    A re-sent row repeats the edge's four place codes and every other value,
+    so distinct rows are distinct edges; hashing whole rows avoids the sort
+    of a keyed de-duplication.
+    """
+    return edges.distinct()
 
 
 def code_check(edges: DataFrame) -> DataFrame:

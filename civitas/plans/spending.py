@@ -54,7 +54,9 @@ def typed_lines(spend: DataFrame) -> DataFrame:
         parse_number("modified_budget_for_fy21").alias("budget"),
         "posted_at",
     )
-    return typed.dropDuplicates(["line_id"])
+    # Re-sent copies repeat every value of the line, so distinct rows are
+    # distinct lines; hashing whole rows avoids the sort of a keyed de-duplication.
+    return typed.distinct()
 
 
 def unreadable_amounts(spend: DataFrame) -> DataFrame:

@@ -7,36 +7,33 @@ Job export rows arrive in any order, repeats included.
   older row arriving late loses the comparison and changes nothing; a repeat
   ties with itself.  Changed jobs go to a log table per micro-batch.
 * :func:`run_monthly_counts` must move a job's count when a newer row
-  changes its type, permit date or borough.  That needs the job's previous
-  state, so it is a custom stateful operator
-  (``applyInPandasWithState``, keyed by job): for each job with new rows it
-  compares the newest incoming row with the stored one and emits ``-1`` for
-  the bucket the job leaves and ``+1`` for the bucket it enters.  The counts
-  are the sums of those changes per (month, borough), which the log table
-  holds per batch.  No row is discarded by time, so no watermark is used.
-
-Dates are parsed and the month bucket is computed with native expressions
-before the stateful step; the Python function only compares a few values per
-job and batch.  Progress and state are saved in the checkpoint folder, and a
-replayed batch rewrites only its own log partition.
+  changes its type, permit date or borough.  The stream keeps each job's
+  newest row together with the (month, borough) bucket it counts in, as the
+  same kind of streaming ``max``.  Each micro-batch then looks up the
+  previous version of its changed jobs in the log written by earlier
+  batches, and records ``-1`` for the bucket a job leaves and ``+1`` for the
+  bucket it enters.  The counts are the sums of those changes.  No row is
+  discarded by time, so no watermark is used.
+
+All work is native Spark: dates are parsed and buckets computed with column
+expressions, state lives in the state store, and the look-up is a semi join
+restricted to the batch's jobs.  Progress and state are saved in the
+checkpoint folder, and a replayed batch rewrites only its own log partitions.
+The look-up scans the job log, which grows with the number of updates; a
+long-running stream compacts it by rewriting one version per job.
 """
 
 from __future__ import annotations
 
 import posixpath
-import struct
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from civitas.functions import in_date_range, month_start, parse_mdy, parse_update_time, recode
 from civitas.plans.housing import BOROUGHS, LATEST_COLUMNS, NEW_BUILDING, RANGE_END, RANGE_START
 from civitas.sources.schemas import PERMIT_JOBS
-from civitas.streaming.log_table import append_batch, current_rows, stream_folder, stream_path
+from civitas.streaming.log_table import BATCH, append_batch, current_rows, stream_folder, stream_path
 
 STATE_COLUMNS = ["job_type", "job_status", "date_permit", "date_complt", "date_lst_upd", "boro"]
 # Values that decide which row of a job is newest: the export time, then the
@@ -95,90 +92,70 @@ def jobs_latest_state_stream(spark: SparkSession, root: str, output_dir: str | N
 # Monthly counts that follow each job's latest state
 # --------------------------------------------------------------------------
 
-COUNT_CHANGE = StructType([
-    StructField("month_day", IntegerType()),
-    StructField("boro", IntegerType()),
-    StructField("change", LongType()),
-])
+def counted_state_plan(rows: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Streaming plan: each job's newest row with the (month, borough) bucket it counts in.
 
-JOB_STATE = StructType([
-    StructField("rank_key", StringType()),
-    StructField("counted", IntegerType()),
-    StructField("month_day", IntegerType()),
-    StructField("boro", IntegerType()),
-])
+    The struct is led by the export time and the row's values in the same
+    order as the batch upsert, so both pick the same row on ties.
+    """
+    permit = parse_mdy("date_permit")
+    newest = F.struct(
+        parse_update_time("date_lst_upd").alias("_time"),
+        *[F.col(c) for c in RANK_COLUMNS],
+        ((F.col("job_type") == F.lit(NEW_BUILDING)) & F.coalesce(in_date_range(permit, start, end), F.lit(False))).alias(
+            "counted"
+        ),
+        F.unix_date(month_start(permit)).alias("month_day"),
+    )
+    return rows.groupBy("job_number").agg(F.max(newest).alias("_latest"))
 
 
-def _sortable_number(v: float) -> str:
-    """Hex text of a double whose text order is the numeric order."""
-    (bits,) = struct.unpack(">Q", struct.pack(">d", float(v)))
-    bits = bits ^ 0xFFFFFFFFFFFFFFFF if bits >> 63 else bits | (1 << 63)
-    return f"{bits:016x}"
+def _bucket_changes(spark: SparkSession, folder: str):
+    """Micro-batch step: count changes for the buckets changed jobs leave and enter.
 
+    The previous state of a changed job is its newest version in the
+    latest-state log written by earlier batches; a replayed batch sees the
+    same earlier batches and rewrites only its own partitions.
+    """
+    states = posixpath.join(folder, "job_buckets")
+    changes = posixpath.join(folder, "count_changes")
 
-def _rank_text(values) -> str:
-    """Text whose order is the order of the rank tuple, NULL lowest in each place.
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # The batch is written first and read back, so the look-up and the
+        # count changes read saved rows instead of recomputing the batch.
+        append_batch(batch, batch_id, states)
+        log = spark.read.parquet(states)
+        current = log.where(F.col(BATCH) == F.lit(batch_id))
+        earlier = log.where(F.col(BATCH) < F.lit(batch_id)).join(current.select("job_number"), "job_number", "left_semi")
+        previous = earlier.groupBy("job_number").agg(F.max("_latest").alias("_latest"))
 
-    Numbers are encoded as order-preserving hex and text is kept as is; the
-    parts are joined with a separator below every printable character.
-    """
-    parts = []
-    for v in values:
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            parts.append("0")
-        elif isinstance(v, str):
-            parts.append("1" + v)
-        else:
-            parts.append("1" + _sortable_number(v))
-    return "\x01".join(parts)
-
-
-def _job_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rank = _rank_text([row.time_us] + [getattr(row, c) for c in RANK_COLUMNS])
-            if best is None or rank > best[0]:
-                best = (rank, row)
-    old = state.get if state.exists else None
-    if best is None or (old is not None and best[0] <= old[0]):
-        return
-    rank, row = best
-    counted = int(bool(row.counted)) if not pd.isna(row.counted) else 0
-    month = None if pd.isna(row.month_day) else int(row.month_day)
-    boro = None if pd.isna(row.boro) else int(row.boro)
-    changes = []
-    if old is not None and old[1] == 1:
-        changes.append((old[2], old[3], -1))
-    if counted:
-        changes.append((month, boro, 1))
-    state.update((rank, counted, month, boro))
-    if changes:
-        yield pd.DataFrame(changes, columns=["month_day", "boro", "change"]).astype(
-            {"month_day": "Int32", "boro": "Int32", "change": "int64"}
-        )
-
-
-def monthly_counts_plan(rows: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
-    """Streaming plan: per job, count changes for the (month, borough) it leaves and enters."""
-    permit = parse_mdy("date_permit")
-    prepared = rows.select(
-        "job_number",
-        *RANK_COLUMNS,
-        F.unix_micros(parse_update_time("date_lst_upd")).alias("time_us"),
-        ((F.col("job_type") == F.lit(NEW_BUILDING)) & in_date_range(permit, start, end)).alias("counted"),
-        F.unix_date(month_start(permit)).alias("month_day"),
-    )
-    return prepared.groupBy("job_number").applyInPandasWithState(
-        _job_changes, COUNT_CHANGE, JOB_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+        def bucket(rows: DataFrame, change: int) -> DataFrame:
+            return rows.where(F.col("_latest.counted")).select(
+                F.col("_latest.month_day").alias("month_day"),
+                F.col("_latest.boro").alias("boro"),
+                F.lit(change).alias("change"),
+            )
+
+        moves = bucket(current, 1).unionByName(bucket(previous, -1))
+        net = moves.groupBy("month_day", "boro").agg(F.sum("change").cast("long").alias("change"))
+        append_batch(net, batch_id, changes)
+
+    return apply, changes
 
 
 def run_monthly_counts(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> str:
-    table = posixpath.join(folder, "count_changes")
-    plan = monthly_counts_plan(_reader(spark, max_files_per_trigger).parquet(source))
-    _start(plan, folder, table, "append")
-    return table
+    """Fold every row available under ``source`` into the count-change log; returns its path."""
+    plan = counted_state_plan(_reader(spark, max_files_per_trigger).parquet(source))
+    apply, changes = _bucket_changes(spark, folder)
+    query = (
+        plan.writeStream.outputMode("update")
+        .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return changes
 
 
 def read_monthly_counts(spark: SparkSession, table: str) -> DataFrame:
