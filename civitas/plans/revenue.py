@@ -5,16 +5,18 @@ amount in accounting-style text.  The analyses answer: which sources grow
 fastest, how the mix of sources shifted, how much each source grew in
 constant (1980) dollars, and how that compares with population growth.
 
-Plan shape: the wide export is cleaned with native expressions, re-sent
-report years are folded away and the 13 sources are unpivoted into one long
-table ``(jurisdiction_id, year, tax_source, total_value)``.  Every later step
-is a window or aggregate *within one jurisdiction*; a jurisdiction holds at
-most one row per year and source, so its group is bounded by the calendar
-however large the input grows.  The long table is therefore hash-partitioned
-on ``jurisdiction_id`` once, and de-duplication, lags, first-year indices,
-shares, medians and trend fits all reuse that partitioning without another
-shuffle.  Lookups (the price deflator, 108 rows) are joined by size-checked
-broadcast; the population comparison is an equi-join on the same key.
+Plan shape: the 13 source columns are unpivoted into one long table
+``(jurisdiction_id, year, tax_source, total_value)`` and cleaned with native
+expressions (one cleaning expression over one column keeps the stage inside
+generated code).  Re-sent report years are folded by a partial aggregate
+before the shuffle, so copies never pile up in one task.  Every later step is
+a window or aggregate within one series or one jurisdiction-year; after the
+fold a series holds at most one row per year, so its group is bounded by the
+calendar however large the input grows.  The one global ranking
+(:func:`source_growth_ranking`) uses the bucketed
+:func:`civitas.operators.sequence`.  Lookups (the price deflator, one row per
+year) are joined by Spark's size-checked broadcast; the population comparison
+is an equi-join on jurisdiction and year.
 """
 
 from __future__ import annotations
@@ -73,8 +75,7 @@ def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> Da
     not an integer have no place in a time series and are left out (they are
     reported by :func:`quarantine`).  A re-sent year differs from its copy in
     text format only, so the copies clean to the same values and are folded
-    into one row per ``(jurisdiction_id, year)``.  The result is partitioned
-    by ``jurisdiction_id``, which every later window reuses.
+    into one row per ``(jurisdiction_id, year, tax_source)``.
     """
     cells = F.array(*[
         F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col(c).alias("raw"))
@@ -84,8 +85,9 @@ def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> Da
     # column and the whole stage stays inside generated code.
     cells_long = wide.select("jurisdiction_id", year_of("year").alias("year"), F.inline(cells))
     cells_long = cells_long.where(F.col("year").isNotNull()).withColumn("total_value", parse_accounting("raw"))
-    by_jurisdiction = cells_long.repartition("jurisdiction_id")
-    return by_jurisdiction.groupBy("jurisdiction_id", "year", "tax_source", "label").agg(
+    # Copies are folded by a partial aggregate before the shuffle, so however
+    # often a report is re-sent, each (jurisdiction, year, source) moves once.
+    return cells_long.groupBy("jurisdiction_id", "year", "tax_source", "label").agg(
         F.max("total_value").alias("total_value")
     )
 
