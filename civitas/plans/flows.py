@@ -337,7 +337,7 @@ def net_flow_by_state_pair(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the tables
+# The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
 
 _IN_FOCUS = ", ".join(f"'{c}'" for c in FOCUS_COUNTIES)

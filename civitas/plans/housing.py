@@ -167,7 +167,7 @@ def postal_codes_in_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the tables
+# The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
 
 _CASES = " ".join(f"WHEN boro = {k} THEN '{v}'" for k, v in BOROUGHS.items())

@@ -394,7 +394,7 @@ def revenue_source_growth_ranking(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the tables
+# The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
 
 def _year_sql(x: str) -> str:

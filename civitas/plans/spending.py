@@ -281,7 +281,7 @@ def spend_category_mix_all_agencies(spark: SparkSession, root: str) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the tables
+# The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
 
 _TYPED_LINES = f"""

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries written for DuckDB.
+"""SQL fragments shared by the statements of expected results, run on DuckDB.
 
 The analyses run on Spark; each one also has a plain SQL statement that
 states what it returns, used by the tests to check the Spark plan against an

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL."""
+"""Comparison helpers: Spark results against the same results stated in SQL and run on DuckDB."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def _key(row):
 
 
 def assert_same_rows(df, sql: str, root: str, columns=None, skip=()):
-    """The Spark result equals the DuckDB reference result, ignoring row order."""
+    """The Spark result equals the DuckDB result of the SQL, ignoring row order."""
     cols = columns or df.columns
     cols = [c for c in cols if c not in skip]
     got = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
@@ -66,6 +66,6 @@ def assert_same_rows(df, sql: str, root: str, columns=None, skip=()):
     want = [tuple(_norm(r[i]) for i in idx) for r in ref_rows]
     got.sort(key=_key)
     want.sort(key=_key)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != SQL result {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
