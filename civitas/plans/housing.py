@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from civitas.functions import in_date_range, mdy_unreadable, month_start, parse_mdy, parse_update_time, recode
 from civitas.operators import date_key, latest_per_key, sequence, series_panels
 from civitas.plans import sql as q
-from civitas.sources import checkpoint_table, read_table
+from civitas.sources import checkpoint_table, read_table, replace_partition
 
 COMPLETED = "5. Completed Construction"
 NEW_BUILDING = "New Building"
@@ -63,6 +63,24 @@ def latest_state(jobs: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["job_number"], [parse_update_time("date_lst_upd")])
 
 
+def upsert_latest_state(spark: SparkSession, rows: DataFrame, table: str, load: str) -> DataFrame:
+    """Merge export rows into the latest-state table at ``table``; newer rows win.
+
+    The rows of one load are reduced to each job's newest row and written as
+    the table's partition ``load=<load>``, replacing an earlier write of the
+    same load, so re-applying the same rows changes nothing.  The current
+    state is each job's newest row over all loads, by the same ordering as
+    :func:`latest_state`, so a late older row never replaces a newer one.
+    """
+    replace_partition(latest_state(rows), table, "load", load)
+    return read_latest_state_table(spark, table)
+
+
+def read_latest_state_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current state of a table written by :func:`upsert_latest_state`."""
+    return latest_state(spark.read.parquet(table))
+
+
 def completed(latest: DataFrame, status: str = COMPLETED) -> DataFrame:
     return latest.where(F.col("job_status") == F.lit(status)).select(
         "job_number", "job_type", "job_status", "date_permit", "date_complt", "boro"

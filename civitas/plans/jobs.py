@@ -13,6 +13,7 @@ shared folder the cluster names for such data.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,19 @@ def load_revenue_reports(spark: SparkSession, root: str, output_dir: str | None
     return save("quarantine", revenue.quarantine(wide))
 
 
+def merge_job_state(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the job export under ``root`` into its latest-state table.
+
+    The table belongs to the export folder, and the export is one load of it,
+    so merging the same export again changes nothing; later loads written with
+    :func:`civitas.plans.housing.upsert_latest_state` merge by job number,
+    newer rows winning.
+    """
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
+    table = posixpath.join(job_folder(spark, "job_state", output_dir), digest, "latest_state")
+    return housing.upsert_latest_state(spark, read_table(spark, root, "permit_jobs"), table, "export")
+
+
 def load_job_export(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the quarantine of unreadable permit and completion dates."""
     save = _saver(spark, "job_export", output_dir)

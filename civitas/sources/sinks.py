@@ -12,6 +12,7 @@ import posixpath
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,3 +76,19 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value) -> str:
+    """Write ``df`` as partition ``column=value`` of the table at ``path``.
+
+    Other partitions stay as they are; an earlier write of the same
+    partition is replaced whole, so repeating a write changes nothing.
+    """
+    (
+        df.withColumn(column, F.lit(value))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    return path

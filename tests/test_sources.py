@@ -50,3 +50,25 @@ def test_rewrite_replaces_whole_table(spark, tables):
 def test_clean_column_names_on_frame(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`Job #` int, `jobType` int, `Job #_` int")
     assert clean_column_names(df).columns == ["job_number", "job_type", "job_number_2"]
+
+
+def test_latest_state_upsert_newer_rows_win(spark):
+    from civitas.plans import housing
+
+    table = os.path.join(tempfile.mkdtemp(prefix="civitas-upsert-"), "latest")
+    cols = "job_number string, job_type string, job_status string, date_permit string, date_complt string, " \
+        "date_lst_upd string, boro int, bin long, ownership string, latitude double, longitude double"
+
+    def rows(*items):
+        return spark.createDataFrame(
+            [(j, "New Building", s, None, None, t, 1, 7, None, None, None) for j, s, t in items], cols
+        )
+
+    first = rows(("j1", "1. Filed", "01/02/2020 10:00:00"), ("j2", "1. Filed", "01/02/2020 10:00:00"))
+    housing.upsert_latest_state(spark, first, table, "a")
+    later = rows(("j1", "3. Permitted", "05/02/2020 10:00:00"), ("j2", "9. Withdrawn", "01/01/2019 00:00:00"))
+    state = housing.upsert_latest_state(spark, later, table, "b")
+    got = {r["job_number"]: r["job_status"] for r in state.collect()}
+    assert got == {"j1": "3. Permitted", "j2": "1. Filed"}
+    again = housing.upsert_latest_state(spark, later, table, "b")
+    assert sorted(again.collect()) == sorted(state.collect())
