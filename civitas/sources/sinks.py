@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +73,14 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     Used after the large shuffle of an analysis, where the result is small
     and several later steps read it: they then scan the saved rows instead of
     re-planning and recomputing the whole lineage, and a lost executor does
-    not send them back to the raw export.
+    not send them back to the raw export.  The rows are cached while the
+    checkpoint is written, so the lineage is computed once, not twice.
     """
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> str:
