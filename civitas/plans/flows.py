@@ -242,6 +242,55 @@ def state_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def county_pair_exchange(edges: DataFrame) -> DataFrame:
+    """Movers each way between every two counties, with the net and the exchange ratio.
+
+    County A reports an edge to B; B may report the same pair with the roles
+    swapped.  Each unordered pair is keyed by its lower and higher place code
+    (``county_fips_low`` < ``county_fips_high``).  The movers into a county
+    are taken from that county's own report (its ``b_to_a_flow``) where it
+    gives a value, and from the other county's counterflow otherwise.  Places
+    abroad have no county code and take no part.
+
+    This is one aggregate keyed by the pair.  A pair has at most two reports,
+    so no group grows with the input, and ``max`` ignores re-sent copies, so
+    the copies are folded map-side without a separate de-duplication shuffle.
+    ``reports`` counts the distinct reporting counties (1 or 2).
+    """
+    a = place_code("state_code_geo_a", "fips_county_code_geo_a")
+    b = place_code("state_code_geo_b", "fips_county_code_geo_b")
+    rows = edges.where(F.col("fips_county_code_geo_b").isNotNull()).select(
+        a.alias("_a"), b.alias("_b"),
+        "state_name_geo_a", "county_name_geo_a", "state_name_geo_b", "county_name_geo_b", IN, OUT,
+    )
+    rows = rows.withColumns({"_low": F.least("_a", "_b"), "_high": F.greatest("_a", "_b")})
+    by_low = F.col("_a") == F.col("_low")
+
+    def reported(by_low_side: bool, column: str) -> F.Column:
+        side = by_low if by_low_side else ~by_low
+        return F.max(F.when(side, F.col(column)))
+
+    totals = rows.groupBy("_low", "_high").agg(
+        F.coalesce(reported(True, "state_name_geo_a"), reported(False, "state_name_geo_b")).alias("state_name_low"),
+        F.coalesce(reported(True, "county_name_geo_a"), reported(False, "county_name_geo_b")).alias("county_name_low"),
+        F.coalesce(reported(False, "state_name_geo_a"), reported(True, "state_name_geo_b")).alias("state_name_high"),
+        F.coalesce(reported(False, "county_name_geo_a"), reported(True, "county_name_geo_b")).alias("county_name_high"),
+        F.coalesce(reported(False, IN), reported(True, OUT)).alias("low_to_high"),
+        F.coalesce(reported(True, IN), reported(False, OUT)).alias("high_to_low"),
+        # The reporter is the low or the high county, so the distinct
+        # reporters are counted by side, without a distinct-count shuffle.
+        (F.max(by_low.cast("long")) + F.max((~by_low).cast("long"))).alias("reports"),
+    )
+    return totals.select(
+        F.col("_low").alias("county_fips_low"), "state_name_low", "county_name_low",
+        F.col("_high").alias("county_fips_high"), "state_name_high", "county_name_high",
+        "low_to_high", "high_to_low",
+        (F.col("high_to_low") - F.col("low_to_high")).alias("net_to_low"),
+        ratio(F.col("low_to_high"), F.col("high_to_low")).alias("exchange_ratio"),
+        "reports",
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -336,6 +385,11 @@ def net_flow_by_state_pair(spark: SparkSession, root: str) -> DataFrame:
     return state_pairs(edges_once(worksheet(spark, root)))
 
 
+def flows_county_pair_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Movers each way, net and exchange ratio for every pair of counties nationwide."""
+    return county_pair_exchange(worksheet(spark, root))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -465,3 +519,25 @@ SELECT state_name_geo_a, state_name_geo_b,
        coalesce(sum({OUT}), 0)::DOUBLE AS outflow_total,
        count(DISTINCT ({_KEYS})) AS edges
 FROM once GROUP BY 1, 2"""
+
+_PAIR_KEYS = f"""pk AS (
+  SELECT {q.place('state_code_geo_a', 'fips_county_code_geo_a')} AS a, {_PLACE} AS b, *
+  FROM county_flows WHERE fips_county_code_geo_b IS NOT NULL),
+pl AS (SELECT *, least(a, b) AS lo, greatest(a, b) AS hi FROM pk)"""
+
+COUNTY_PAIR_EXCHANGE_SQL = f"""WITH {_PAIR_KEYS},
+pair AS (
+  SELECT lo AS county_fips_low,
+         coalesce(max(CASE WHEN a = lo THEN state_name_geo_a END), max(CASE WHEN a <> lo THEN state_name_geo_b END)) AS state_name_low,
+         coalesce(max(CASE WHEN a = lo THEN county_name_geo_a END), max(CASE WHEN a <> lo THEN county_name_geo_b END)) AS county_name_low,
+         hi AS county_fips_high,
+         coalesce(max(CASE WHEN a <> lo THEN state_name_geo_a END), max(CASE WHEN a = lo THEN state_name_geo_b END)) AS state_name_high,
+         coalesce(max(CASE WHEN a <> lo THEN county_name_geo_a END), max(CASE WHEN a = lo THEN county_name_geo_b END)) AS county_name_high,
+         coalesce(max(CASE WHEN a <> lo THEN {IN} END), max(CASE WHEN a = lo THEN {OUT} END)) AS low_to_high,
+         coalesce(max(CASE WHEN a = lo THEN {IN} END), max(CASE WHEN a <> lo THEN {OUT} END)) AS high_to_low,
+         count(DISTINCT a) AS reports
+  FROM pl GROUP BY lo, hi)
+SELECT county_fips_low, state_name_low, county_name_low, county_fips_high, state_name_high, county_name_high,
+       low_to_high, high_to_low, high_to_low - low_to_high AS net_to_low,
+       {q.ratio('low_to_high', 'high_to_low')} AS exchange_ratio, reports
+FROM pair"""

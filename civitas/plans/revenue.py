@@ -252,6 +252,21 @@ def versus_population(real: DataFrame, pop: DataFrame, tax_source: str = PERSONA
     return one.join(pop.select("jurisdiction_id", "year", "pop_index"), ["jurisdiction_id", "year"], "inner")
 
 
+def per_resident(real: DataFrame, pop: DataFrame) -> DataFrame:
+    """Real revenue per resident, indexed to the series' first year with both values.
+
+    ``pop`` is the population table of :func:`population_rows`, one row per
+    jurisdiction and year; the join is on those keys, so every revenue series
+    keeps one row per year and the index window stays within one series.
+    """
+    joined = real.join(pop.select("jurisdiction_id", "year", "population"), ["jurisdiction_id", "year"], "inner")
+    joined = joined.withColumn("real_per_resident", ratio(F.col("adjusted_dollars"), F.col("population")))
+    return index_to_first(joined, "real_per_resident", "per_resident_index").select(
+        "jurisdiction_id", "year", "tax_source", "adjusted_dollars", "population", "real_per_resident",
+        "per_resident_index",
+    )
+
+
 def growth_quantiles(changes: DataFrame) -> DataFrame:
     """Approximate quartiles of finite yearly changes per source, all jurisdictions pooled.
 
@@ -374,6 +389,11 @@ def revenue_vs_population(spark: SparkSession, root: str, tax_source: str = PERS
     return versus_population(revenue_real_growth(spark, root), population_index(spark, root), tax_source)
 
 
+def revenue_per_capita_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Real revenue per resident per source, and its growth since the first year."""
+    return per_resident(revenue_real_growth(spark, root), population_index(spark, root))
+
+
 def revenue_share_bands(spark: SparkSession, root: str) -> DataFrame:
     return share_bands(shares(_long(spark, root)))
 
@@ -523,6 +543,14 @@ SELECT r.jurisdiction_id, r.year, r.tax_source, r.index_first, p.pop_index
 FROM real r JOIN pop p ON p.jurisdiction_id = r.jurisdiction_id AND p.year = r.year
 WHERE r.tax_source = '{PERSONAL_INCOME}'"""
 
+PER_CAPITA_GROWTH_SQL = f"""WITH {_REAL}, {_POP},
+pc AS (
+  SELECT r.jurisdiction_id, r.year, r.tax_source, r.adjusted_dollars, p.population,
+         {q.ratio('r.adjusted_dollars', 'p.population')} AS real_per_resident
+  FROM real r JOIN pop p ON p.jurisdiction_id = r.jurisdiction_id AND p.year = r.year)
+SELECT *, {q.ratio('real_per_resident', 'first_value(real_per_resident) OVER (PARTITION BY jurisdiction_id, tax_source ORDER BY year)')} AS per_resident_index
+FROM pc"""
+
 SHARE_BANDS_SQL = f"""WITH {_LONG}, {_LABELLED}, {_SHARES},
 b AS (
   SELECT jurisdiction_id, year, tax_source, pct_of_total,

@@ -106,3 +106,55 @@ def test_null_keys_join_under_sql_semantics(spark):
     right = spark.createDataFrame([(1,), (None,)], "k int")
     assert left.join(right, "k").count() == 1
     assert left.join(right, left["k"].eqNullSafe(right["k"])).count() == 2
+
+
+def edge_frame(spark, rows):
+    """Edges ``(state_a, county_a, state_b, county_b, in, out)``; names follow the codes."""
+    return spark.createDataFrame(
+        [(sa, ca, sb, cb, f"S{sa}", f"C{sa}{ca}", f"S{sb}", None if cb is None else f"C{sb}{cb}", i, o)
+         for sa, ca, sb, cb, i, o in rows],
+        "state_code_geo_a string, fips_county_code_geo_a string, state_code_geo_b string,"
+        " fips_county_code_geo_b string, state_name_geo_a string, county_name_geo_a string,"
+        " state_name_geo_b string, county_name_geo_b string, b_to_a_flow double, a_to_b_counterflow double",
+    )
+
+
+def test_county_pair_exchange_prefers_each_destination_report(spark):
+    edges = edge_frame(spark, [
+        # Both counties report the pair 01001 / 02005, with different estimates.
+        ("001", "001", "002", "005", 30.0, 10.0),
+        ("002", "005", "001", "001", 12.0, 28.0),
+        # Only the higher county reports 01001 / 03007; the row is sent twice.
+        ("003", "007", "001", "001", 5.0, 0.0),
+        ("003", "007", "001", "001", 5.0, 0.0),
+        # One report with a missing inflow: the other direction has no estimate.
+        ("001", "001", "004", "009", None, 8.0),
+        # A place abroad is not a county pair.
+        ("001", "001", "EUR", None, 50.0, 20.0),
+    ])
+    got = {
+        (r["county_fips_low"], r["county_fips_high"]):
+            (r["county_name_low"], r["county_name_high"], r["low_to_high"], r["high_to_low"],
+             r["net_to_low"], r["exchange_ratio"], r["reports"])
+        for r in flows.county_pair_exchange(edges).collect()
+    }
+    assert got == {
+        # 01001 -> 02005 is 02005's own inflow (12), 02005 -> 01001 is 01001's inflow (30).
+        ("01001", "02005"): ("C001001", "C002005", 12.0, 30.0, 18.0, 0.4, 2),
+        ("01001", "03007"): ("C001001", "C003007", 5.0, 0.0, -5.0, math.inf, 1),
+        ("01001", "04009"): ("C001001", "C004009", 8.0, None, None, None, 1),
+    }
+
+
+def test_per_resident_index_starts_at_first_joined_year(spark):
+    real = spark.createDataFrame(
+        [(1, 2000, "a", 100.0), (1, 2001, "a", 150.0), (1, 2002, "a", 180.0)],
+        "jurisdiction_id long, year int, tax_source string, adjusted_dollars double",
+    )
+    # No population row for 2000: the series starts at 2001.
+    pop = spark.createDataFrame([(1, 2001, 10.0), (1, 2002, 12.0)], "jurisdiction_id long, year int, population double")
+    got = [
+        (r["year"], r["real_per_resident"], r["per_resident_index"])
+        for r in revenue.per_resident(real, pop).orderBy("year").collect()
+    ]
+    assert got == [(2001, 15.0, 1.0), (2002, 15.0, 1.0)]

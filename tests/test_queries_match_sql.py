@@ -38,6 +38,7 @@ CASES = [
     (revenue.revenue_share_bands, revenue.SHARE_BANDS_SQL),
     (revenue.revenue_source_growth_ranking, revenue.SOURCE_GROWTH_RANKING_SQL),
     (revenue.revenue_quarantine, revenue.QUARANTINE_SQL),
+    (revenue.revenue_per_capita_growth, revenue.PER_CAPITA_GROWTH_SQL),
     (flows.flows_load_worksheet, flows.LOAD_WORKSHEET_SQL),
     (flows.flows_focus_area, flows.FOCUS_AREA_SQL),
     (flows.outflow_by_state, flows.OUTFLOW_BY_STATE_SQL),
@@ -57,6 +58,7 @@ CASES = [
     (flows.market_exchange_leaders, flows.EXCHANGE_LEADERS_SQL),
     (flows.flows_top_states_all_counties, flows.TOP_STATES_ALL_COUNTIES_SQL),
     (flows.net_flow_by_state_pair, flows.STATE_PAIRS_SQL),
+    (flows.flows_county_pair_exchange, flows.COUNTY_PAIR_EXCHANGE_SQL),
     (housing.jobs_quarantine, housing.QUARANTINE_SQL),
     (housing.jobs_new_buildings, housing.NEW_BUILDINGS_SQL),
     (housing.jobs_monthly_counts, housing.MONTHLY_COUNTS_SQL),
