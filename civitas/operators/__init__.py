@@ -1,6 +1,16 @@
 """DataFrame to DataFrame building blocks shared by the analyses."""
 
 from civitas.operators.charts import rescale_fill, series_panels, stacked_bands
+from civitas.operators.columns import (
+    drop_columns,
+    drop_missing,
+    index_to_first_overall,
+    keep_matching,
+    map_columns,
+    order_categories,
+    rename_columns,
+    select_columns,
+)
 from civitas.operators.dedupe import distinct_rows, latest_per_key, one_row_per_key
 from civitas.operators.joins import attach_single_row, join_null_safe
 from civitas.operators.ranking import (
@@ -14,8 +24,9 @@ from civitas.operators.ranking import (
 from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 
 __all__ = [
-    "asc_key", "attach_single_row", "date_key", "desc_key", "distinct_rows", "join_null_safe",
-    "latest_per_key", "one_row_per_key", "order_positions", "pivot_wide", "rescale_fill",
-    "sequence", "series_panels", "stacked_bands", "top_n_with_ties", "unpivot_long",
-    "unpivot_pairs",
+    "asc_key", "attach_single_row", "date_key", "desc_key", "distinct_rows", "drop_columns",
+    "drop_missing", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
+    "map_columns", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
+    "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",
+    "stacked_bands", "top_n_with_ties", "unpivot_long", "unpivot_pairs",
 ]

@@ -12,10 +12,18 @@ from pyspark.sql.utils import AnalysisException
 from civitas.operators import (
     attach_single_row,
     desc_key,
+    drop_columns,
+    drop_missing,
+    index_to_first_overall,
     join_null_safe,
+    keep_matching,
     latest_per_key,
+    map_columns,
+    order_categories,
     pivot_wide,
+    rename_columns,
     rescale_fill,
+    select_columns,
     sequence,
     stacked_bands,
     top_n_with_ties,
@@ -116,3 +124,46 @@ def test_unknown_column_fails_at_analysis(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(AnalysisException):
         df.select("b")
+
+
+def test_column_verbs_by_position_and_name(spark):
+    df = spark.createDataFrame([(1, "a", 2.0, "x")], "id long, name string, amount double, note string")
+    assert select_columns(df, (1, 2), "note").columns == ["id", "name", "note"]
+    assert select_columns(df, 4, 1).columns == ["note", "id"]
+    assert rename_columns(df, {"label": 2, "value": "amount"}).columns == ["id", "label", "value", "note"]
+    assert drop_columns(df, "note").columns == ["id", "name", "amount"]
+    with pytest.raises(ValueError):
+        drop_columns(df, "missing")
+    mapped = map_columns(df, [(3, 3)], lambda c: c * 10).first()
+    assert mapped["amount"] == 20.0 and mapped["id"] == 1
+    assert map_columns(df, None, lambda c: c.cast("string")).dtypes == [(c, "string") for c in df.columns]
+
+
+def test_drop_missing_counts_nan(spark):
+    df = spark.createDataFrame(
+        [(1, 1.0), (2, None), (3, float("nan")), (None, 4.0)], "id long, v double"
+    )
+    assert [r["id"] for r in drop_missing(df).collect()] == [1]
+    assert sorted((r["id"] is None, r["id"] or 0) for r in drop_missing(df, ["v"]).collect()) == [(False, 1), (True, 0)]
+
+
+def test_keep_matching_never_repeats_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, k string")
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert [r["id"] for r in keep_matching(df, keys, ["k"]).collect()] == [1]
+
+
+def test_index_to_first_overall(spark):
+    df = spark.createDataFrame(
+        [(2001, 150.0), (2000, 100.0), (2002, 50.0), (None, 999.0)], "year int, v double"
+    )
+    got = {r["year"]: r["idx"] for r in index_to_first_overall(df, "v", "year", "idx").collect()}
+    assert got == {2000: 1.0, 2001: 1.5, 2002: 0.5, None: 9.99}
+
+
+def test_order_categories_by_mean(spark):
+    df = spark.createDataFrame(
+        [("b", 1.0), ("b", 3.0), ("a", 2.0), ("c", 0.5), ("d", None)], "label string, key double"
+    )
+    got = [(r["label"], r["category_order"]) for r in order_categories(df, "label", "key").orderBy("category_order").collect()]
+    assert got == [("c", 1), ("a", 2), ("b", 3), ("d", 4)]
