@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # number, even where Spark's own cast would accept it (``12d``, ``Infinity``).
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_WHITESPACE_EDGES = r"^\s+|\s+$"
-
+# White space stripped around text: space, tab, line feed, carriage return,
+# form feed and vertical tab (the characters a regex ``\s`` matches).
+WHITESPACE = " \t\n\r\f\x0b"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +24,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_blanks(c: Column | str) -> Column:
-    """Remove surrounding white space (not only spaces)."""
-    return F.regexp_replace(_col(c), _WHITESPACE_EDGES, "")
+    """Remove surrounding white space (not only spaces).
+
+    A character-set ``trim`` works on the bytes directly, without running a
+    regular expression per row.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: Column | str) -> Column:
