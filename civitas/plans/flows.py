@@ -55,6 +55,12 @@ FOCUS_COLUMNS = CODES + [
 OUT = "a_to_b_counterflow"
 IN = "b_to_a_flow"
 NET = "net_migration_b_to_a"
+IN_MOE = "b_to_a_flow_moe"
+OUT_MOE = "a_to_b_counterflow_moe"
+# Margins of error are published at the 90% level: moe = 1.645 * standard error.
+MOE_Z = 1.645
+# Critical |z| for calling two estimates different at the 90% level.
+Z_90 = 1.645
 
 
 # --------------------------------------------------------------------------
@@ -242,6 +248,26 @@ def state_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def _pair_keyed(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """County-to-county edges keyed by their unordered pair.
+
+    ``_low`` and ``_high`` are the lower and higher place code of the pair and
+    ``_by_low`` tells whether the lower county reported the edge.  Places
+    abroad have no county code and are left out.
+    """
+    a = place_code("state_code_geo_a", "fips_county_code_geo_a")
+    b = place_code("state_code_geo_b", "fips_county_code_geo_b")
+    rows = edges.where(F.col("fips_county_code_geo_b").isNotNull()).select(a.alias("_a"), b.alias("_b"), *columns)
+    rows = rows.withColumns({"_low": F.least("_a", "_b"), "_high": F.greatest("_a", "_b")})
+    return rows.withColumn("_by_low", F.col("_a") == F.col("_low")).drop("_a", "_b")
+
+
+def _reported(by_low_side: bool, column: str) -> F.Column:
+    """``column`` as reported by the lower (True) or the higher (False) county of a pair."""
+    side = F.col("_by_low") if by_low_side else ~F.col("_by_low")
+    return F.max(F.when(side, F.col(column)))
+
+
 def county_pair_exchange(edges: DataFrame) -> DataFrame:
     """Movers each way between every two counties, with the net and the exchange ratio.
 
@@ -257,26 +283,15 @@ def county_pair_exchange(edges: DataFrame) -> DataFrame:
     the copies are folded map-side without a separate de-duplication shuffle.
     ``reports`` counts the distinct reporting counties (1 or 2).
     """
-    a = place_code("state_code_geo_a", "fips_county_code_geo_a")
-    b = place_code("state_code_geo_b", "fips_county_code_geo_b")
-    rows = edges.where(F.col("fips_county_code_geo_b").isNotNull()).select(
-        a.alias("_a"), b.alias("_b"),
-        "state_name_geo_a", "county_name_geo_a", "state_name_geo_b", "county_name_geo_b", IN, OUT,
-    )
-    rows = rows.withColumns({"_low": F.least("_a", "_b"), "_high": F.greatest("_a", "_b")})
-    by_low = F.col("_a") == F.col("_low")
-
-    def reported(by_low_side: bool, column: str) -> F.Column:
-        side = by_low if by_low_side else ~by_low
-        return F.max(F.when(side, F.col(column)))
-
+    rows = _pair_keyed(edges, ["state_name_geo_a", "county_name_geo_a", "state_name_geo_b", "county_name_geo_b", IN, OUT])
+    by_low = F.col("_by_low")
     totals = rows.groupBy("_low", "_high").agg(
-        F.coalesce(reported(True, "state_name_geo_a"), reported(False, "state_name_geo_b")).alias("state_name_low"),
-        F.coalesce(reported(True, "county_name_geo_a"), reported(False, "county_name_geo_b")).alias("county_name_low"),
-        F.coalesce(reported(False, "state_name_geo_a"), reported(True, "state_name_geo_b")).alias("state_name_high"),
-        F.coalesce(reported(False, "county_name_geo_a"), reported(True, "county_name_geo_b")).alias("county_name_high"),
-        F.coalesce(reported(False, IN), reported(True, OUT)).alias("low_to_high"),
-        F.coalesce(reported(True, IN), reported(False, OUT)).alias("high_to_low"),
+        F.coalesce(_reported(True, "state_name_geo_a"), _reported(False, "state_name_geo_b")).alias("state_name_low"),
+        F.coalesce(_reported(True, "county_name_geo_a"), _reported(False, "county_name_geo_b")).alias("county_name_low"),
+        F.coalesce(_reported(False, "state_name_geo_a"), _reported(True, "state_name_geo_b")).alias("state_name_high"),
+        F.coalesce(_reported(False, "county_name_geo_a"), _reported(True, "county_name_geo_b")).alias("county_name_high"),
+        F.coalesce(_reported(False, IN), _reported(True, OUT)).alias("low_to_high"),
+        F.coalesce(_reported(True, IN), _reported(False, OUT)).alias("high_to_low"),
         # The reporter is the low or the high county, so the distinct
         # reporters are counted by side, without a distinct-count shuffle.
         (F.max(by_low.cast("long")) + F.max((~by_low).cast("long"))).alias("reports"),
@@ -291,6 +306,51 @@ def county_pair_exchange(edges: DataFrame) -> DataFrame:
     )
 
 
+def county_pair_agreement(edges: DataFrame, z_critical: float = Z_90) -> DataFrame:
+    """Whether the two reports of a county pair agree on the movers each way.
+
+    For a pair that both counties report, the movers from one county to the
+    other are estimated twice: by the destination (its ``b_to_a_flow``) and
+    by the origin (its ``a_to_b_counterflow``), each with a 90% margin of
+    error.  The two estimates differ significantly when
+    ``|d| / sqrt(se_d^2 + se_o^2)`` exceeds ``z_critical``, with standard
+    errors ``se = moe / 1.645`` (the survey's test for comparing two
+    estimates).  One row per pair and direction; pairs with one report are
+    left out.  Like :func:`county_pair_exchange`, one aggregate keyed by the
+    pair, where ``max`` ignores re-sent copies.
+    """
+    rows = _pair_keyed(edges, [IN, IN_MOE, OUT, OUT_MOE])
+    pairs = rows.groupBy("_low", "_high").agg(
+        _reported(True, IN).alias("low_in"), _reported(True, IN_MOE).alias("low_in_moe"),
+        _reported(True, OUT).alias("low_out"), _reported(True, OUT_MOE).alias("low_out_moe"),
+        _reported(False, IN).alias("high_in"), _reported(False, IN_MOE).alias("high_in_moe"),
+        _reported(False, OUT).alias("high_out"), _reported(False, OUT_MOE).alias("high_out_moe"),
+        F.max(F.col("_by_low").cast("int")).alias("_low_reported"),
+        F.max((~F.col("_by_low")).cast("int")).alias("_high_reported"),
+    ).where((F.col("_low_reported") == 1) & (F.col("_high_reported") == 1))
+
+    def direction(name: str, dest: str, origin: str) -> F.Column:
+        return F.struct(
+            F.lit(name).alias("direction"),
+            F.col(f"{dest}_in").alias("destination_estimate"),
+            F.col(f"{dest}_in_moe").alias("destination_moe"),
+            F.col(f"{origin}_out").alias("origin_estimate"),
+            F.col(f"{origin}_out_moe").alias("origin_moe"),
+        )
+
+    long = pairs.select(
+        F.col("_low").alias("county_fips_low"),
+        F.col("_high").alias("county_fips_high"),
+        F.inline(F.array(direction("low_to_high", "high", "low"), direction("high_to_low", "low", "high"))),
+    )
+    difference = F.col("destination_estimate") - F.col("origin_estimate")
+    standard_error = F.sqrt(
+        F.pow(F.col("destination_moe") / F.lit(MOE_Z), 2) + F.pow(F.col("origin_moe") / F.lit(MOE_Z), 2)
+    )
+    long = long.withColumns({"difference": difference, "z_score": ratio(difference, standard_error)})
+    return long.withColumn("differs", F.abs(F.col("z_score")) > F.lit(z_critical))
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -390,6 +450,11 @@ def flows_county_pair_exchange(spark: SparkSession, root: str) -> DataFrame:
     return county_pair_exchange(worksheet(spark, root))
 
 
+def flows_county_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """For pairs both counties report: do the two estimates of each direction differ significantly?"""
+    return county_pair_agreement(worksheet(spark, root))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -541,3 +606,24 @@ SELECT county_fips_low, state_name_low, county_name_low, county_fips_high, state
        low_to_high, high_to_low, high_to_low - low_to_high AS net_to_low,
        {q.ratio('low_to_high', 'high_to_low')} AS exchange_ratio, reports
 FROM pair"""
+
+COUNTY_PAIR_AGREEMENT_SQL = f"""WITH {_PAIR_KEYS},
+pair AS (
+  SELECT lo, hi,
+         max(CASE WHEN a = lo THEN {IN} END) AS low_in, max(CASE WHEN a = lo THEN {IN_MOE} END) AS low_in_moe,
+         max(CASE WHEN a = lo THEN {OUT} END) AS low_out, max(CASE WHEN a = lo THEN {OUT_MOE} END) AS low_out_moe,
+         max(CASE WHEN a <> lo THEN {IN} END) AS high_in, max(CASE WHEN a <> lo THEN {IN_MOE} END) AS high_in_moe,
+         max(CASE WHEN a <> lo THEN {OUT} END) AS high_out, max(CASE WHEN a <> lo THEN {OUT_MOE} END) AS high_out_moe
+  FROM pl GROUP BY lo, hi
+  HAVING count(CASE WHEN a = lo THEN 1 END) > 0 AND count(CASE WHEN a <> lo THEN 1 END) > 0),
+d AS (
+  SELECT lo AS county_fips_low, hi AS county_fips_high, 'low_to_high' AS direction,
+         high_in AS destination_estimate, high_in_moe AS destination_moe,
+         low_out AS origin_estimate, low_out_moe AS origin_moe FROM pair
+  UNION ALL
+  SELECT lo, hi, 'high_to_low', low_in, low_in_moe, high_out, high_out_moe FROM pair),
+z AS (
+  SELECT *, destination_estimate - origin_estimate AS difference,
+         {q.ratio('destination_estimate - origin_estimate', f'sqrt(pow(destination_moe / {MOE_Z}, 2) + pow(origin_moe / {MOE_Z}, 2))')} AS z_score
+  FROM d)
+SELECT *, abs(z_score) > {Z_90} AS differs FROM z"""

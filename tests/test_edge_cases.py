@@ -158,3 +158,34 @@ def test_per_resident_index_starts_at_first_joined_year(spark):
         for r in revenue.per_resident(real, pop).orderBy("year").collect()
     ]
     assert got == [(2001, 15.0, 1.0), (2002, 15.0, 1.0)]
+
+
+def test_county_pair_agreement_z_scores(spark):
+    edges = spark.createDataFrame(
+        [
+            # 01001 and 02005 both report the pair.
+            ("001", "001", "002", "005", 60.0, 3.0, 10.0, 5.0),
+            ("002", "005", "001", "001", 12.0, 8.0, 28.0, 4.0),
+            # 01001 and 03007 both report, with estimates that agree exactly and no margins.
+            ("001", "001", "003", "007", 7.0, 0.0, 9.0, 0.0),
+            ("003", "007", "001", "001", 9.0, 0.0, 7.0, 0.0),
+            # Only one report: no comparison.
+            ("001", "001", "004", "009", 5.0, 1.0, 5.0, 1.0),
+        ],
+        "state_code_geo_a string, fips_county_code_geo_a string, state_code_geo_b string,"
+        " fips_county_code_geo_b string, b_to_a_flow double, b_to_a_flow_moe double,"
+        " a_to_b_counterflow double, a_to_b_counterflow_moe double",
+    )
+    got = {
+        (r["county_fips_high"], r["direction"]): (r["difference"], r["z_score"], r["differs"])
+        for r in flows.county_pair_agreement(edges).collect()
+    }
+    assert set(got) == {("02005", "low_to_high"), ("02005", "high_to_low"), ("03007", "low_to_high"), ("03007", "high_to_low")}
+    # 01001 -> 02005: destination says 12 (moe 8), origin says 10 (moe 5).
+    diff, z, differs = got[("02005", "low_to_high")]
+    assert diff == 2.0 and z == pytest.approx(2.0 / (math.sqrt(8.0**2 + 5.0**2) / 1.645)) and differs is False
+    # 02005 -> 01001: destination says 60 (moe 3), origin says 28 (moe 4).
+    diff, z, differs = got[("02005", "high_to_low")]
+    assert diff == 32.0 and z == pytest.approx(32.0 / (5.0 / 1.645)) and differs is True
+    # Equal estimates without margins: 0/0 has no z score.
+    assert got[("03007", "low_to_high")] == (0.0, None, None)

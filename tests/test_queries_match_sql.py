@@ -59,6 +59,7 @@ CASES = [
     (flows.flows_top_states_all_counties, flows.TOP_STATES_ALL_COUNTIES_SQL),
     (flows.net_flow_by_state_pair, flows.STATE_PAIRS_SQL),
     (flows.flows_county_pair_exchange, flows.COUNTY_PAIR_EXCHANGE_SQL),
+    (flows.flows_county_pair_agreement, flows.COUNTY_PAIR_AGREEMENT_SQL),
     (housing.jobs_quarantine, housing.QUARANTINE_SQL),
     (housing.jobs_new_buildings, housing.NEW_BUILDINGS_SQL),
     (housing.jobs_monthly_counts, housing.MONTHLY_COUNTS_SQL),
