@@ -209,6 +209,38 @@ def category_mix_all(totals_by_year: DataFrame) -> DataFrame:
     )
 
 
+def budget_execution(lines: DataFrame) -> DataFrame:
+    """Spending against the modified budget per fiscal year and agency.
+
+    Both totals skip missing amounts (an agency with none gets 0) and are
+    summed as fixed-point decimals; ``execution_rate`` is spending over
+    budget (±Infinity for spending without budget, NULL for 0/0) and
+    ``unspent_budget`` is budget minus spending.  The lines that lack a
+    readable amount or budget are counted, so a low rate caused by missing
+    text can be told apart from one caused by unspent money.  One
+    aggregate with map-side partial sums: a large agency is reduced per
+    partition before the shuffle.
+    """
+    totals = lines.groupBy("fiscal_year", "agency_key").agg(
+        F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_spent"),
+        F.coalesce(F.sum(F.col("budget").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_budget"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("amount").isNull()).alias("lines_without_amount"),
+        F.count_if(F.col("budget").isNull()).alias("lines_without_budget"),
+    )
+    return totals.select(
+        "fiscal_year",
+        F.col("agency_key").alias("agency_name"),
+        F.col("_spent").cast("double").alias("total_expenditures"),
+        F.col("_budget").cast("double").alias("modified_budget"),
+        ratio(F.col("_spent"), F.col("_budget")).alias("execution_rate"),
+        (F.col("_budget") - F.col("_spent")).cast("double").alias("unspent_budget"),
+        "line_count",
+        "lines_without_amount",
+        "lines_without_budget",
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -280,6 +312,11 @@ def spend_category_mix_all_agencies(spark: SparkSession, root: str) -> DataFrame
     return category_mix_all(agency_category_totals(_year_lines(spark, root, None), by_year=True))
 
 
+def spend_budget_execution(spark: SparkSession, root: str) -> DataFrame:
+    """Spending, modified budget and their ratio for every agency and fiscal year."""
+    return budget_execution(_year_lines(spark, root, None))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -394,3 +431,17 @@ SELECT line_id, any_value(fiscal_year) AS fiscal_year,
        any_value({q.number('modified_budget_for_fy21')}) AS budget,
        any_value(posted_at) AS posted_at
 FROM spend_lines GROUP BY line_id"""
+
+BUDGET_EXECUTION_SQL = f"""WITH lines AS ({TYPED_LINES_SQL}),
+t AS (
+  SELECT fiscal_year, agency_key AS agency_name,
+         COALESCE(SUM(CAST(amount AS DECIMAL(38,6))), 0) AS spent,
+         COALESCE(SUM(CAST(budget AS DECIMAL(38,6))), 0) AS budget,
+         COUNT(*) AS line_count,
+         COUNT(*) FILTER (WHERE amount IS NULL) AS lines_without_amount,
+         COUNT(*) FILTER (WHERE budget IS NULL) AS lines_without_budget
+  FROM lines GROUP BY fiscal_year, agency_key)
+SELECT fiscal_year, agency_name, CAST(spent AS DOUBLE) AS total_expenditures, CAST(budget AS DOUBLE) AS modified_budget,
+       {q.ratio('spent', 'budget')} AS execution_rate, CAST(budget - spent AS DOUBLE) AS unspent_budget,
+       line_count, lines_without_amount, lines_without_budget
+FROM t"""

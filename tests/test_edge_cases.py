@@ -189,3 +189,24 @@ def test_county_pair_agreement_z_scores(spark):
     assert diff == 32.0 and z == pytest.approx(32.0 / (5.0 / 1.645)) and differs is True
     # Equal estimates without margins: 0/0 has no z score.
     assert got[("03007", "low_to_high")] == (0.0, None, None)
+
+
+def test_budget_execution_counts_unreadable_lines(spark):
+    lines = spark.createDataFrame(
+        [
+            (2021, "A", 30.0, 40.0), (2021, "A", 10.0, None), (2021, "A", None, 20.0),
+            (2021, "B", 5.0, 0.0),
+            (2021, "C", None, None),
+        ],
+        "fiscal_year int, agency_key string, amount double, budget double",
+    )
+    got = {
+        r["agency_name"]: (r["total_expenditures"], r["modified_budget"], r["execution_rate"], r["unspent_budget"],
+                           r["line_count"], r["lines_without_amount"], r["lines_without_budget"])
+        for r in spending.budget_execution(lines).collect()
+    }
+    assert got == {
+        "A": (40.0, 60.0, pytest.approx(2 / 3), 20.0, 3, 1, 1),
+        "B": (5.0, 0.0, math.inf, -5.0, 1, 0, 0),
+        "C": (0.0, 0.0, None, 0.0, 1, 1, 1),
+    }

@@ -21,6 +21,7 @@ CASES = [
     (spending.spend_mix_bands, spending.MIX_BANDS_SQL),
     (spending.spend_category_mix_all_agencies, spending.CATEGORY_MIX_ALL_SQL),
     (spending.spend_load_lines, spending.TYPED_LINES_SQL),
+    (spending.spend_budget_execution, spending.BUDGET_EXECUTION_SQL),
     (revenue.revenue_long, revenue.REVENUE_LONG_SQL),
     (revenue.revenue_yearly_change, revenue.YEARLY_CHANGE_SQL),
     (revenue.revenue_growth_summary, revenue.GROWTH_SUMMARY_SQL),
