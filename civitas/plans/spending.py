@@ -15,6 +15,8 @@ decimals, so totals and the 99% cut do not depend on row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,18 @@ MONEY = "decimal(38,6)"
 # DataFrame-level steps
 # --------------------------------------------------------------------------
 
-def typed_lines(spend: DataFrame) -> DataFrame:
+LINE_COLUMNS = ("line_id", "fiscal_year", "agency_key", "category", "amount", "budget", "posted_at")
+# The columns the agency totals read.
+TOTALS_COLUMNS = ("line_id", "fiscal_year", "agency_key", "category", "amount")
+
+
+def typed_lines(spend: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Export rows to typed lines, one row per ``line_id``.
 
     ``agency_key`` is the trimmed upper-case agency name, ``category`` is PS,
     OTPS or NULL, and amounts that are not numbers are NULL (kept as rows).
+    ``columns`` (which must include ``line_id``) narrows the result before
+    the de-duplication, so the shuffle moves only what later steps read.
     """
     typed = spend.select(
         "line_id",
@@ -54,9 +63,10 @@ def typed_lines(spend: DataFrame) -> DataFrame:
         parse_number("modified_budget_for_fy21").alias("budget"),
         "posted_at",
     )
-    # Re-sent copies repeat every value of the line, so distinct rows are
-    # distinct lines; hashing whole rows avoids the sort of a keyed de-duplication.
-    return typed.distinct()
+    # Re-sent copies repeat every value of the line, so distinct rows (of any
+    # columns that include line_id) are distinct lines; hashing whole rows
+    # avoids the sort of a keyed de-duplication.
+    return typed.select(*columns).distinct()
 
 
 def unreadable_amounts(spend: DataFrame) -> DataFrame:
@@ -245,18 +255,20 @@ def budget_execution(lines: DataFrame) -> DataFrame:
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
 
-def _year_lines(spark: SparkSession, root: str, fiscal_year: int | None) -> DataFrame:
+def _year_lines(
+    spark: SparkSession, root: str, fiscal_year: int | None, columns: Sequence[str] = TOTALS_COLUMNS
+) -> DataFrame:
     spend = read_table(spark, root, "spend_lines")
     if fiscal_year is not None:
         # Copies share every value, so the year filter can run before the
         # de-duplication and is pushed into the Parquet scan.
         spend = spend.where(F.col("fiscal_year") == F.lit(fiscal_year))
-    return typed_lines(spend)
+    return typed_lines(spend, columns)
 
 
 def spend_load_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed line table: one row per line, cleaned agency key, numeric amount."""
-    return _year_lines(spark, root, None)
+    return _year_lines(spark, root, None, LINE_COLUMNS)
 
 
 def spend_pareto(spark: SparkSession, root: str, fiscal_year: int = DEFAULT_FISCAL_YEAR) -> DataFrame:
@@ -314,7 +326,7 @@ def spend_category_mix_all_agencies(spark: SparkSession, root: str) -> DataFrame
 
 def spend_budget_execution(spark: SparkSession, root: str) -> DataFrame:
     """Spending, modified budget and their ratio for every agency and fiscal year."""
-    return budget_execution(_year_lines(spark, root, None))
+    return budget_execution(_year_lines(spark, root, None, TOTALS_COLUMNS + ("budget",)))
 
 
 # --------------------------------------------------------------------------
