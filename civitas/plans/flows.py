@@ -73,13 +73,16 @@ def name_worksheet(sheet: DataFrame) -> DataFrame:
     return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COUNTY_FLOWS.fields])
 
 
-def edges_once(edges: DataFrame) -> DataFrame:
-    """One row per edge.
+def edges_once(edges: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per edge, narrowed to ``columns`` (which must include the four place codes).
 
     A re-sent row repeats the edge's four place codes and every other value,
     so distinct rows are distinct edges; hashing whole rows avoids the sort
-    of a keyed de-duplication.
+    of a keyed de-duplication.  Narrowing first means the shuffle moves only
+    the columns later steps read.
     """
+    if columns is not None:
+        edges = edges.select(*columns)
     return edges.distinct()
 
 
@@ -99,7 +102,7 @@ def code_check(edges: DataFrame) -> DataFrame:
 def focus_edges(edges: DataFrame, state: str = FOCUS_STATE, counties: Sequence[str] = FOCUS_COUNTIES) -> DataFrame:
     """Edges reported by the focus counties, each edge once."""
     focus = edges.where((F.col("state_name_geo_a") == F.lit(state)) & F.col("county_name_geo_a").isin(list(counties)))
-    return edges_once(focus).select(*FOCUS_COLUMNS)
+    return edges_once(focus, FOCUS_COLUMNS)
 
 
 def distant(edges: DataFrame, neighbours: Sequence[str] = NEIGHBOURS) -> DataFrame:
@@ -369,7 +372,7 @@ def _crosswalk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flows_load_worksheet(spark: SparkSession, root: str) -> DataFrame:
-    return code_check(edges_once(worksheet(spark, root)))
+    return code_check(edges_once(worksheet(spark, root), EDGE_COLUMNS))
 
 
 def flows_focus_area(spark: SparkSession, root: str) -> DataFrame:
@@ -437,12 +440,12 @@ def market_exchange_leaders(spark: SparkSession, root: str, floor: float = EXCHA
 
 
 def flows_top_states_all_counties(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
-    edges = edges_once(worksheet(spark, root))
+    edges = edges_once(worksheet(spark, root), CODES + ["state_name_geo_b", OUT])
     return top_states_per_origin(edges, ["state_code_geo_a", "fips_county_code_geo_a"], OUT, n)
 
 
 def net_flow_by_state_pair(spark: SparkSession, root: str) -> DataFrame:
-    return state_pairs(edges_once(worksheet(spark, root)))
+    return state_pairs(edges_once(worksheet(spark, root), CODES + ["state_name_geo_a", "state_name_geo_b", NET, IN, OUT]))
 
 
 def flows_county_pair_exchange(spark: SparkSession, root: str) -> DataFrame:

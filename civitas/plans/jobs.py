@@ -118,7 +118,7 @@ def revenue_growth_job(spark: SparkSession, root: str, output_dir: str | None =
 def migration_flows_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Load the worksheet, restrict to the focus area and build every roll-up and map table."""
     save = _saver(spark, "migration_flows", output_dir)
-    edges = save("edges", flows.code_check(flows.edges_once(flows.worksheet(spark, root))))
+    edges = save("edges", flows.code_check(flows.edges_once(flows.worksheet(spark, root), flows.EDGE_COLUMNS)))
     focus = save("focus_edges", flows.focus_edges(edges))
     far = flows.distant(focus)
     crosswalk = read_table(spark, root, "market_crosswalk")
