@@ -55,10 +55,11 @@ def clean_accounting_text(c: Column | str) -> Column:
     ``- 0`` becomes ``0``, then ``)`` and ``,`` are removed and blanks trimmed.
     So ``(1,234)`` becomes ``-1234`` and ``( 0)`` becomes ``0``.
     """
-    text = F.regexp_replace(_col(c), r"\(", "--")
-    text = F.regexp_replace(text, "--", "-")
-    text = F.regexp_replace(text, "- 0", "0")
-    text = F.regexp_replace(text, r"[),]", "")
+    # Literal replacements (left to right, non-overlapping), no regex per row.
+    text = F.replace(_col(c), F.lit("("), F.lit("--"))
+    text = F.replace(text, F.lit("--"), F.lit("-"))
+    text = F.replace(text, F.lit("- 0"), F.lit("0"))
+    text = F.translate(text, "),", "")
     return strip_blanks(text)
 
 
