@@ -129,6 +129,30 @@ def month_panels(counts: DataFrame) -> DataFrame:
     )
 
 
+def completion_time(typed: DataFrame, job_type: str = NEW_BUILDING, status: str = COMPLETED) -> DataFrame:
+    """Days from permit to completion of completed jobs, per borough and permit year.
+
+    Only jobs with both dates count.  A completion dated before its permit is
+    a data error: such jobs are counted in ``completed_before_permit`` and
+    left out of the mean and the median.  The exact median keeps one count
+    per distinct number of days, not the values themselves, so its state is
+    bounded by the span of durations however many jobs a group holds, and it
+    is merged from partial results like the other aggregates.
+    """
+    rows = typed.where(
+        (F.col("job_type") == F.lit(job_type)) & (F.col("job_status") == F.lit(status))
+        & F.col("date_permit").isNotNull() & F.col("date_complt").isNotNull()
+    ).select("boro", F.year("date_permit").alias("permit_year"), F.datediff("date_complt", "date_permit").alias("days"))
+    valid = F.when(F.col("days") >= 0, F.col("days"))
+    stats = rows.groupBy("boro", "permit_year").agg(
+        F.count(valid).alias("completed_jobs"),
+        F.avg(valid).alias("mean_days"),
+        F.median(valid).alias("median_days"),
+        F.count_if(F.col("days") < 0).alias("completed_before_permit"),
+    )
+    return stats.withColumn("boro_name", recode("boro", BOROUGHS))
+
+
 def codes_in_area(codes: DataFrame, state: str = AREA_STATE, counties: Sequence[str] = AREA_COUNTIES) -> DataFrame:
     """Standard postal codes of the given counties of one state."""
     return codes.where(
@@ -180,6 +204,11 @@ def jobs_month_panels(spark: SparkSession, root: str) -> DataFrame:
     return month_panels(jobs_monthly_counts(spark, root))
 
 
+def jobs_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    """How long completed new buildings took from permit to completion, by borough and permit year."""
+    return completion_time(typed_dates(_latest(spark, root)))
+
+
 def postal_codes_in_area(spark: SparkSession, root: str) -> DataFrame:
     return codes_in_area(read_table(spark, root, "postal_codes"))
 
@@ -231,6 +260,19 @@ SELECT boro_name, permit_month, total_permits AS y,
        max(permit_month) OVER (PARTITION BY boro_name) AS x_max
 FROM counts WHERE boro_name IS NOT NULL"""
 
+COMPLETION_TIME_SQL = f"""WITH {_LATEST}, {_TYPED},
+d AS (
+  SELECT boro, year(date_permit) AS permit_year, date_complt - date_permit AS days FROM typed
+  WHERE job_type = '{NEW_BUILDING}' AND job_status = '{COMPLETED}'
+    AND date_permit IS NOT NULL AND date_complt IS NOT NULL)
+SELECT boro, permit_year,
+       count(CASE WHEN days >= 0 THEN 1 END) AS completed_jobs,
+       avg(CASE WHEN days >= 0 THEN days END) AS mean_days,
+       median(CASE WHEN days >= 0 THEN days END) AS median_days,
+       count(CASE WHEN days < 0 THEN 1 END) AS completed_before_permit,
+       CASE {_CASES} END AS boro_name
+FROM d GROUP BY boro, permit_year"""
+
 QUARANTINE_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"SELECT job_number, date_lst_upd, '{f}' AS field, {f} AS raw_text FROM permit_jobs "
     f"WHERE {f} IS NOT NULL AND {q.mdy_date(f)} IS NULL"

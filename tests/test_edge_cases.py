@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.functions import albers_xy, in_date_range
-from civitas.plans import flows, revenue, spending
+from civitas.plans import flows, housing, revenue, spending
 
 
 def totals_frame(spark, rows):
@@ -210,3 +210,28 @@ def test_budget_execution_counts_unreadable_lines(spark):
         "B": (5.0, 0.0, math.inf, -5.0, 1, 0, 0),
         "C": (0.0, 0.0, None, 0.0, 1, 1, 1),
     }
+
+
+def test_completion_time_leaves_out_completions_before_permit(spark):
+    d = datetime.date
+    typed = spark.createDataFrame(
+        [
+            (1, "New Building", "5. Completed Construction", d(2010, 1, 1), d(2010, 1, 11)),
+            (1, "New Building", "5. Completed Construction", d(2010, 6, 1), d(2010, 6, 21)),
+            (1, "New Building", "5. Completed Construction", d(2010, 3, 1), d(2010, 4, 30)),
+            (1, "New Building", "5. Completed Construction", d(2010, 5, 1), d(2010, 4, 1)),
+            (1, "New Building", "5. Completed Construction", d(2010, 5, 1), None),
+            (1, "New Building", "3. Permitted", d(2010, 5, 1), d(2010, 5, 2)),
+            (1, "Alteration", "5. Completed Construction", d(2010, 5, 1), d(2010, 5, 2)),
+            (2, "New Building", "5. Completed Construction", d(2011, 1, 1), d(2010, 12, 1)),
+        ],
+        "boro int, job_type string, job_status string, date_permit date, date_complt date",
+    )
+    got = {
+        (r["boro"], r["permit_year"]): (r["completed_jobs"], r["mean_days"], r["median_days"], r["completed_before_permit"], r["boro_name"])
+        for r in housing.completion_time(typed).collect()
+    }
+    assert got == {
+        (1, 2010): (3, 30.0, 20.0, 1, "Manhattan"),
+        (2, 2011): (0, None, None, 1, "Bronx"),
+    }

@@ -75,6 +75,7 @@ LATEST_CASES = [
     (housing.jobs_latest_state, housing.LATEST_SQL),
     (housing.jobs_completed, housing.COMPLETED_SQL),
     (housing.jobs_typed_dates, housing.TYPED_SQL),
+    (housing.jobs_completion_time, housing.COMPLETION_TIME_SQL),
 ]
 
 
