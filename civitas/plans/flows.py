@@ -51,6 +51,8 @@ FOCUS_COLUMNS = CODES + [
     "county_name_geo_a", "state_name_geo_b", "county_name_geo_b",
     "b_to_a_flow", "a_to_b_counterflow", "net_migration_b_to_a",
 ]
+# The focus edges with the margin of error of the outflow, for roll-ups that carry it.
+FOCUS_MOE_COLUMNS = FOCUS_COLUMNS + ["a_to_b_counterflow_moe"]
 
 OUT = "a_to_b_counterflow"
 IN = "b_to_a_flow"
@@ -61,6 +63,9 @@ OUT_MOE = "a_to_b_counterflow_moe"
 MOE_Z = 1.645
 # Critical |z| for calling two estimates different at the 90% level.
 Z_90 = 1.645
+# Reliability classes by coefficient of variation: up to 12% high, up to 40% medium, above low.
+CV_HIGH = 0.12
+CV_MEDIUM = 0.40
 
 
 # --------------------------------------------------------------------------
@@ -99,10 +104,15 @@ def code_check(edges: DataFrame) -> DataFrame:
     return edges.select(*EDGE_COLUMNS, ok.alias("code_ok"))
 
 
-def focus_edges(edges: DataFrame, state: str = FOCUS_STATE, counties: Sequence[str] = FOCUS_COUNTIES) -> DataFrame:
+def focus_edges(
+    edges: DataFrame,
+    state: str = FOCUS_STATE,
+    counties: Sequence[str] = FOCUS_COUNTIES,
+    columns: Sequence[str] = FOCUS_COLUMNS,
+) -> DataFrame:
     """Edges reported by the focus counties, each edge once."""
     focus = edges.where((F.col("state_name_geo_a") == F.lit(state)) & F.col("county_name_geo_a").isin(list(counties)))
-    return edges_once(focus, FOCUS_COLUMNS)
+    return edges_once(focus, columns)
 
 
 def distant(edges: DataFrame, neighbours: Sequence[str] = NEIGHBOURS) -> DataFrame:
@@ -354,6 +364,33 @@ def county_pair_agreement(edges: DataFrame, z_critical: float = Z_90) -> DataFra
     return long.withColumn("differs", F.abs(F.col("z_score")) > F.lit(z_critical))
 
 
+def by_state_with_moe(edges: DataFrame, measure: str = OUT, moe: str = OUT_MOE) -> DataFrame:
+    """Roll edges up to B states with the approximate margin of error of each total.
+
+    The margin of a sum of estimates is approximated by the root of the
+    summed squared margins (missing margins are skipped); the coefficient of
+    variation is the standard error (``moe / 1.645``) over the total, and it
+    sets the reliability class (``high``, ``medium``, ``low``; NULL when the
+    total is 0 or missing).  One aggregate with map-side partial sums.
+    """
+    totals = edges.groupBy("state_name_geo_b").agg(
+        sum_or_zero(measure).alias("total_state"),
+        F.sqrt(F.coalesce(F.sum(F.pow(F.col(moe), 2)), F.lit(0.0))).alias("moe"),
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if(F.col(moe).isNull()).alias("edges_without_moe"),
+    )
+    cv = ratio(F.col("moe") / F.lit(MOE_Z), F.col("total_state"))
+    totals = totals.withColumn("cv", F.when(F.col("total_state") > 0, cv))
+    reliability = (
+        F.when(F.col("cv") <= F.lit(CV_HIGH), F.lit("high"))
+        .when(F.col("cv") <= F.lit(CV_MEDIUM), F.lit("medium"))
+        .when(F.col("cv").isNotNull(), F.lit("low"))
+    )
+    return totals.withColumn("reliability", reliability).select(
+        "state_name_geo_b", "total_state", "moe", "cv", "reliability", "edges", "edges_without_moe"
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -383,6 +420,11 @@ def outflow_by_state(spark: SparkSession, root: str) -> DataFrame:
     return by_state(_focus(spark, root), OUT)
 
 
+def outflow_by_state_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Outflow of the focus counties by destination state with margin of error and reliability."""
+    return by_state_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS))
+
+
 def outflow_top_by_origin(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
     return top_states_per_origin(_focus(spark, root), ["county_name_geo_a"], OUT, n)
 
@@ -630,3 +672,16 @@ z AS (
          {q.ratio('destination_estimate - origin_estimate', f'sqrt(pow(destination_moe / {MOE_Z}, 2) + pow(origin_moe / {MOE_Z}, 2))')} AS z_score
   FROM d)
 SELECT *, abs(z_score) > {Z_90} AS differs FROM z"""
+
+OUTFLOW_BY_STATE_MOE_SQL = f"""WITH {_ONCE},
+fm AS (SELECT * FROM once WHERE state_name_geo_a = '{FOCUS_STATE}' AND county_name_geo_a IN ({_IN_FOCUS})),
+t AS (
+  SELECT state_name_geo_b, coalesce(sum({OUT}), 0)::DOUBLE AS total_state,
+         sqrt(coalesce(sum(pow({OUT_MOE}, 2)), 0)) AS moe, count(*) AS edges,
+         count(*) FILTER (WHERE {OUT_MOE} IS NULL) AS edges_without_moe
+  FROM fm GROUP BY 1),
+c AS (SELECT *, CASE WHEN total_state > 0 THEN (moe / {MOE_Z}) / total_state END AS cv FROM t)
+SELECT state_name_geo_b, total_state, moe, cv,
+       CASE WHEN cv <= {CV_HIGH} THEN 'high' WHEN cv <= {CV_MEDIUM} THEN 'medium' WHEN cv IS NOT NULL THEN 'low' END AS reliability,
+       edges, edges_without_moe
+FROM c"""

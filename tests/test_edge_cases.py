@@ -235,3 +235,23 @@ def test_completion_time_leaves_out_completions_before_permit(spark):
         (1, 2010): (3, 30.0, 20.0, 1, "Manhattan"),
         (2, 2011): (0, None, None, 1, "Bronx"),
     }
+
+
+def test_state_total_margin_and_reliability(spark):
+    edges = spark.createDataFrame(
+        [
+            ("A", 100.0, 6.0), ("A", 200.0, 8.0),
+            ("B", 10.0, 30.0), ("B", 0.0, None),
+            ("C", 0.0, 5.0),
+            ("D", 50.0, 20.0),
+        ],
+        "state_name_geo_b string, a_to_b_counterflow double, a_to_b_counterflow_moe double",
+    )
+    got = {r["state_name_geo_b"]: r for r in flows.by_state_with_moe(edges).collect()}
+    # sqrt(6^2 + 8^2) = 10; cv = 10 / 1.645 / 300.
+    assert got["A"]["moe"] == 10.0 and got["A"]["cv"] == pytest.approx(10 / 1.645 / 300)
+    assert got["A"]["reliability"] == "high"
+    assert got["B"]["moe"] == 30.0 and got["B"]["reliability"] == "low" and got["B"]["edges_without_moe"] == 1
+    assert got["C"]["cv"] is None and got["C"]["reliability"] is None
+    # 20 / 1.645 / 50 = 0.243: medium.
+    assert got["D"]["reliability"] == "medium"
