@@ -251,6 +251,23 @@ def budget_execution(lines: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(spend: DataFrame) -> DataFrame:
+    """Agency keys written more than one way, with every spelling and its line count.
+
+    Lines are counted once (copies removed on the line, its year and its raw
+    name); spellings per key come from a second aggregate over the
+    (key, spelling) counts and are joined back, so no list of spellings is
+    ever gathered into one row.
+    """
+    lines = spend.select("line_id", "fiscal_year", "agency_name").distinct()
+    per_spelling = lines.groupBy(normalize_key("agency_name").alias("agency_key"), "agency_name").agg(
+        F.count(F.lit(1)).alias("line_count")
+    )
+    per_key = per_spelling.groupBy("agency_key").agg(F.count(F.lit(1)).alias("spellings"))
+    merged = join_null_safe(per_spelling, per_key.where(F.col("spellings") > 1), ["agency_key"])
+    return merged.select("agency_key", "agency_name", "line_count", "spellings")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -329,6 +346,11 @@ def spend_budget_execution(spark: SparkSession, root: str) -> DataFrame:
     return budget_execution(_year_lines(spark, root, None, TOTALS_COLUMNS + ("budget",)))
 
 
+def spend_agency_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw agency spellings that the analyses merge into one agency key."""
+    return name_variants(read_table(spark, root, "spend_lines"))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -457,3 +479,9 @@ SELECT fiscal_year, agency_name, CAST(spent AS DOUBLE) AS total_expenditures, CA
        {q.ratio('spent', 'budget')} AS execution_rate, CAST(budget - spent AS DOUBLE) AS unspent_budget,
        line_count, lines_without_amount, lines_without_budget
 FROM t"""
+
+NAME_VARIANTS_SQL = f"""WITH l AS (SELECT DISTINCT line_id, fiscal_year, agency_name FROM spend_lines),
+s AS (SELECT {q.key('agency_name')} AS agency_key, agency_name, count(*) AS line_count FROM l GROUP BY 1, 2),
+k AS (SELECT agency_key, count(*) AS spellings FROM s GROUP BY 1 HAVING count(*) > 1)
+SELECT s.agency_key, s.agency_name, s.line_count, k.spellings
+FROM s JOIN k ON k.agency_key IS NOT DISTINCT FROM s.agency_key"""

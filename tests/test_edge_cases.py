@@ -255,3 +255,17 @@ def test_state_total_margin_and_reliability(spark):
     assert got["C"]["cv"] is None and got["C"]["reliability"] is None
     # 20 / 1.645 / 50 = 0.243: medium.
     assert got["D"]["reliability"] == "medium"
+
+
+def test_name_variants_counts_lines_once(spark):
+    spend = spark.createDataFrame(
+        [
+            (1, 2021, "Parks"), (1, 2021, "Parks"),  # a re-sent copy
+            (2, 2021, " PARKS "), (3, 2021, "parks"),
+            (4, 2021, "Police"),
+            (5, 2021, None), (6, 2021, None),
+        ],
+        "line_id long, fiscal_year int, agency_name string",
+    )
+    got = sorted((r["agency_name"], r["line_count"], r["spellings"]) for r in spending.name_variants(spend).collect())
+    assert got == [(" PARKS ", 1, 3), ("Parks", 1, 3), ("parks", 1, 3)]

@@ -22,6 +22,7 @@ CASES = [
     (spending.spend_category_mix_all_agencies, spending.CATEGORY_MIX_ALL_SQL),
     (spending.spend_load_lines, spending.TYPED_LINES_SQL),
     (spending.spend_budget_execution, spending.BUDGET_EXECUTION_SQL),
+    (spending.spend_agency_name_variants, spending.NAME_VARIANTS_SQL),
     (revenue.revenue_long, revenue.REVENUE_LONG_SQL),
     (revenue.revenue_yearly_change, revenue.YEARLY_CHANGE_SQL),
     (revenue.revenue_growth_summary, revenue.GROWTH_SUMMARY_SQL),
