@@ -37,7 +37,7 @@ from civitas.functions import (
     strict_sum,
     strip_blanks,
 )
-from civitas.operators import attach_single_row, desc_key, pivot_wide, sequence, series_panels, stacked_bands
+from civitas.operators import attach_single_row, broadcast_if_small, desc_key, pivot_wide, sequence, series_panels, stacked_bands
 from civitas.plans import sql as q
 from civitas.sources import checkpoint_table, read_table
 from civitas.sources.schemas import REVENUE_NON_SOURCES, REVENUE_SOURCES
@@ -228,8 +228,15 @@ def deflator(price: DataFrame, base_year: int = BASE_YEAR, first_year: int = FIR
 
 
 def real_growth(index_rows: DataFrame, deflators: DataFrame) -> DataFrame:
-    """Revenue in base-year dollars, indexed to the first year with a deflator."""
-    joined = index_rows.join(deflators.select("year", "adjustment"), "year", "inner")
+    """Revenue in base-year dollars, indexed to the first year with a deflator.
+
+    The deflator table has one row per year, and a join on ``year`` has few
+    distinct keys, so it is broadcast after its rows are counted
+    (:func:`civitas.operators.broadcast_if_small`) instead of shuffling the
+    revenue rows into one task per year.
+    """
+    lookup = broadcast_if_small(deflators.select("year", "adjustment"))
+    joined = index_rows.join(lookup, "year", "inner")
     joined = joined.withColumn("adjusted_dollars", ratio(F.col("total_value"), F.col("adjustment")))
     return index_to_first(joined, "adjusted_dollars", "index_first").select(
         "jurisdiction_id", "year", "tax_source", "total_value", "adjustment", "adjusted_dollars", "index_first"

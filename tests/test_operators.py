@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from civitas.operators import (
     attach_single_row,
+    broadcast_if_small,
     desc_key,
     drop_columns,
     drop_missing,
@@ -167,3 +170,24 @@ def test_order_categories_by_mean(spark):
     )
     got = [(r["label"], r["category_order"]) for r in order_categories(df, "label", "key").orderBy("category_order").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3), ("d", 4)]
+
+
+def _plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_broadcast_hint_only_below_measured_size(spark):
+    big = spark.range(5000).withColumn("k", F.col("id") % 3)
+    lookup = spark.range(3).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(lookup, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan_text(hinted)
+        plain = big.join(broadcast_if_small(lookup, max_rows=2), "k")
+        assert "BroadcastHashJoin" not in _plan_text(plain)
+        assert hinted.count() == plain.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
