@@ -52,8 +52,49 @@ def test_running_share_ends_at_one_and_rises(spark, tables):
 @pytest.mark.parametrize("query", [
     spending.spend_mix_bands, revenue.revenue_vs_population, revenue.revenue_share_shift,
     flows.net_flow_sign_map, flows.market_exchange_leaders, housing.jobs_month_panels,
+    flows.flows_county_pair_exchange, flows.flows_county_pair_agreement, flows.outflow_by_state_moe,
+    revenue.revenue_per_capita_growth, spending.spend_budget_execution, spending.spend_agency_name_variants,
+    housing.jobs_completion_time,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_plans(spark, tables, query):
     plan = query(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def _one_sided_edges(spark, root):
+    """Distinct county-to-county edges whose pair is reported by one county only."""
+    edges = flows.edges_once(flows.worksheet(spark, root)).where(F.col("fips_county_code_geo_b").isNotNull())
+    reverse = edges.select(
+        F.col("state_code_geo_b").alias("state_code_geo_a"), F.col("fips_county_code_geo_b").alias("fips_county_code_geo_a"),
+        F.col("state_code_geo_a").alias("state_code_geo_b"), F.col("fips_county_code_geo_a").alias("fips_county_code_geo_b"),
+    )
+    return edges.join(reverse, flows.CODES, "left_anti")
+
+
+def test_pair_exchange_same_whichever_county_reports(spark, tables):
+    root = tables("sf0.01")
+    edges = _one_sided_edges(spark, root)
+    # The other county's report of the same pair, with the same numbers seen from its side.
+    mirror = edges.select(
+        F.col("state_code_geo_b").alias("state_code_geo_a"), F.col("fips_county_code_geo_b").alias("fips_county_code_geo_a"),
+        F.col("state_code_geo_a").alias("state_code_geo_b"), F.col("fips_county_code_geo_a").alias("fips_county_code_geo_b"),
+        F.col("state_name_geo_b").alias("state_name_geo_a"), F.col("county_name_geo_b").alias("county_name_geo_a"),
+        F.col("state_name_geo_a").alias("state_name_geo_b"), F.col("county_name_geo_a").alias("county_name_geo_b"),
+        F.col("a_to_b_counterflow").alias("b_to_a_flow"), F.col("b_to_a_flow").alias("a_to_b_counterflow"),
+    )
+    cols = ["county_fips_low", "county_fips_high", "low_to_high", "high_to_low", "net_to_low", "exchange_ratio"]
+    one = flows.county_pair_exchange(edges)
+    mirrored = flows.county_pair_exchange(mirror)
+    both = flows.county_pair_exchange(edges.unionByName(mirror, allowMissingColumns=True))
+    assert one.count() > 0
+    assert sorted_rows(one.select(cols)) == sorted_rows(mirrored.select(cols)) == sorted_rows(both.select(cols))
+    assert both.where(F.col("reports") != 2).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_pair_exchange_ignores_input_partitioning(spark, tables, parts):
+    sheet = flows.worksheet(spark, tables("odd"))
+    base = flows.county_pair_exchange(sheet)
+    moved = flows.county_pair_exchange(sheet.repartition(parts).orderBy(F.rand(5)))
+    assert sorted_rows(moved) == sorted_rows(base)
