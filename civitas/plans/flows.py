@@ -51,14 +51,15 @@ FOCUS_COLUMNS = CODES + [
     "county_name_geo_a", "state_name_geo_b", "county_name_geo_b",
     "b_to_a_flow", "a_to_b_counterflow", "net_migration_b_to_a",
 ]
-# The focus edges with the margin of error of the outflow, for roll-ups that carry it.
-FOCUS_MOE_COLUMNS = FOCUS_COLUMNS + ["a_to_b_counterflow_moe"]
+# The focus edges with the margins of error of the outflow and the net, for roll-ups that carry them.
+FOCUS_MOE_COLUMNS = FOCUS_COLUMNS + ["a_to_b_counterflow_moe", "net_migration_b_to_a_moe"]
 
 OUT = "a_to_b_counterflow"
 IN = "b_to_a_flow"
 NET = "net_migration_b_to_a"
 IN_MOE = "b_to_a_flow_moe"
 OUT_MOE = "a_to_b_counterflow_moe"
+NET_MOE = "net_migration_b_to_a_moe"
 # Margins of error are published at the 90% level: moe = 1.645 * standard error.
 MOE_Z = 1.645
 # Critical |z| for calling two estimates different at the 90% level.
@@ -369,9 +370,10 @@ def by_state_with_moe(edges: DataFrame, measure: str = OUT, moe: str = OUT_MOE)
 
     The margin of a sum of estimates is approximated by the root of the
     summed squared margins (missing margins are skipped); the coefficient of
-    variation is the standard error (``moe / 1.645``) over the total, and it
-    sets the reliability class (``high``, ``medium``, ``low``; NULL when the
-    total is 0 or missing).  One aggregate with map-side partial sums.
+    variation is the standard error (``moe / 1.645``) over the size of the
+    total (a net total can be negative), and it sets the reliability class
+    (``high``, ``medium``, ``low``; NULL when the total is 0 or missing).
+    One aggregate with map-side partial sums.
     """
     totals = edges.groupBy("state_name_geo_b").agg(
         sum_or_zero(measure).alias("total_state"),
@@ -379,8 +381,8 @@ def by_state_with_moe(edges: DataFrame, measure: str = OUT, moe: str = OUT_MOE)
         F.count(F.lit(1)).alias("edges"),
         F.count_if(F.col(moe).isNull()).alias("edges_without_moe"),
     )
-    cv = ratio(F.col("moe") / F.lit(MOE_Z), F.col("total_state"))
-    totals = totals.withColumn("cv", F.when(F.col("total_state") > 0, cv))
+    size = F.abs(F.col("total_state"))
+    totals = totals.withColumn("cv", F.when(size > 0, ratio(F.col("moe") / F.lit(MOE_Z), size)))
     reliability = (
         F.when(F.col("cv") <= F.lit(CV_HIGH), F.lit("high"))
         .when(F.col("cv") <= F.lit(CV_MEDIUM), F.lit("medium"))
@@ -425,6 +427,11 @@ def outflow_by_state_moe(spark: SparkSession, root: str) -> DataFrame:
     return by_state_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS))
 
 
+def net_flow_by_state_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Net migration into the focus counties by other state, with margin of error and reliability."""
+    return by_state_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS), NET, NET_MOE)
+
+
 def outflow_top_by_origin(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
     return top_states_per_origin(_focus(spark, root), ["county_name_geo_a"], OUT, n)
 
@@ -673,15 +680,20 @@ z AS (
   FROM d)
 SELECT *, abs(z_score) > {Z_90} AS differs FROM z"""
 
-OUTFLOW_BY_STATE_MOE_SQL = f"""WITH {_ONCE},
+def _state_moe_sql(measure: str, moe: str) -> str:
+    return f"""WITH {_ONCE},
 fm AS (SELECT * FROM once WHERE state_name_geo_a = '{FOCUS_STATE}' AND county_name_geo_a IN ({_IN_FOCUS})),
 t AS (
-  SELECT state_name_geo_b, coalesce(sum({OUT}), 0)::DOUBLE AS total_state,
-         sqrt(coalesce(sum(pow({OUT_MOE}, 2)), 0)) AS moe, count(*) AS edges,
-         count(*) FILTER (WHERE {OUT_MOE} IS NULL) AS edges_without_moe
+  SELECT state_name_geo_b, coalesce(sum({measure}), 0)::DOUBLE AS total_state,
+         sqrt(coalesce(sum(pow({moe}, 2)), 0)) AS moe, count(*) AS edges,
+         count(*) FILTER (WHERE {moe} IS NULL) AS edges_without_moe
   FROM fm GROUP BY 1),
-c AS (SELECT *, CASE WHEN total_state > 0 THEN (moe / {MOE_Z}) / total_state END AS cv FROM t)
+c AS (SELECT *, CASE WHEN abs(total_state) > 0 THEN (moe / {MOE_Z}) / abs(total_state) END AS cv FROM t)
 SELECT state_name_geo_b, total_state, moe, cv,
        CASE WHEN cv <= {CV_HIGH} THEN 'high' WHEN cv <= {CV_MEDIUM} THEN 'medium' WHEN cv IS NOT NULL THEN 'low' END AS reliability,
        edges, edges_without_moe
 FROM c"""
+
+
+OUTFLOW_BY_STATE_MOE_SQL = _state_moe_sql(OUT, OUT_MOE)
+NET_BY_STATE_MOE_SQL = _state_moe_sql(NET, NET_MOE)
