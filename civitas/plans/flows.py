@@ -328,8 +328,8 @@ def county_pair_agreement(edges: DataFrame, z_critical: float = Z_90) -> DataFra
     by the origin (its ``a_to_b_counterflow``), each with a 90% margin of
     error.  The two estimates differ significantly when
     ``|d| / sqrt(se_d^2 + se_o^2)`` exceeds ``z_critical``, with standard
-    errors ``se = moe / 1.645`` (the survey's test for comparing two
-    estimates).  One row per pair and direction; pairs with one report are
+    errors ``se = moe / 1.645`` (the standard z test for two sample
+    estimates published with 90% margins).  One row per pair and direction; pairs with one report are
     left out.  Like :func:`county_pair_exchange`, one aggregate keyed by the
     pair, where ``max`` ignores re-sent copies.
     """
