@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions import in_date_range, mdy_unreadable, month_start, parse_mdy, parse_update_time, recode
@@ -153,6 +153,41 @@ def completion_time(typed: DataFrame, job_type: str = NEW_BUILDING, status: str
     return stats.withColumn("boro_name", recode("boro", BOROUGHS))
 
 
+def status_history(jobs: DataFrame) -> DataFrame:
+    """Each job's statuses in the order it entered them, with the time until the next one.
+
+    Every exported row counts, not only the latest: a job's span in a status
+    runs from the first to the last export that shows it (``first_seen``,
+    ``last_seen``, ``exports``).  A status the job re-enters later is part of
+    the same span.  ``next_status`` and ``days_until_next`` (from entering
+    this status to entering the next) follow the order of ``first_seen``.
+    Rows whose export time cannot be read have no place in the order and are
+    left out.
+
+    Plan shape: two aggregates with map-side partial results (exports once,
+    then one row per job and status), so a job with very many re-exports is
+    reduced before it moves; the ordering window then runs per job over its
+    few status rows only.
+    """
+    timed = jobs.select(
+        "job_number", "job_status", parse_update_time("date_lst_upd").alias("export_time")
+    ).where(F.col("export_time").isNotNull())
+    exports = timed.distinct()
+    spans = exports.groupBy("job_number", "job_status").agg(
+        F.min("export_time").alias("first_seen"),
+        F.max("export_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("exports"),
+    )
+    w = Window.partitionBy("job_number").orderBy(F.col("first_seen"), F.col("job_status").asc_nulls_last())
+    next_seen = F.lead("first_seen").over(w)
+    return spans.select(
+        "job_number", "job_status", "first_seen", "last_seen", "exports",
+        F.row_number().over(w).cast("long").alias("status_order"),
+        F.lead("job_status").over(w).alias("next_status"),
+        ((F.unix_seconds(next_seen) - F.unix_seconds(F.col("first_seen"))) / F.lit(86400.0)).alias("days_until_next"),
+    )
+
+
 def codes_in_area(codes: DataFrame, state: str = AREA_STATE, counties: Sequence[str] = AREA_COUNTIES) -> DataFrame:
     """Standard postal codes of the given counties of one state."""
     return codes.where(
@@ -209,6 +244,11 @@ def jobs_completion_time(spark: SparkSession, root: str) -> DataFrame:
     return completion_time(typed_dates(_latest(spark, root)))
 
 
+def jobs_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """How every job moved between statuses across its exports."""
+    return status_history(_jobs(spark, root))
+
+
 def postal_codes_in_area(spark: SparkSession, root: str) -> DataFrame:
     return codes_in_area(read_table(spark, root, "postal_codes"))
 
@@ -273,6 +313,16 @@ SELECT boro, permit_year,
        CASE {_CASES} END AS boro_name
 FROM d GROUP BY boro, permit_year"""
 
+STATUS_HISTORY_SQL = """WITH t AS (
+  SELECT DISTINCT job_number, job_status, try_strptime(date_lst_upd, '%m/%d/%Y %H:%M:%S') AS export_time FROM permit_jobs),
+s AS (
+  SELECT job_number, job_status, min(export_time) AS first_seen, max(export_time) AS last_seen, count(*) AS exports
+  FROM t WHERE export_time IS NOT NULL GROUP BY 1, 2)
+SELECT job_number, job_status, first_seen, last_seen, exports,
+       row_number() OVER w AS status_order, lead(job_status) OVER w AS next_status,
+       (epoch(lead(first_seen) OVER w) - epoch(first_seen)) / 86400.0 AS days_until_next
+FROM s WINDOW w AS (PARTITION BY job_number ORDER BY first_seen, job_status NULLS LAST)"""
+
 QUARANTINE_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"SELECT job_number, date_lst_upd, '{f}' AS field, {f} AS raw_text FROM permit_jobs "
     f"WHERE {f} IS NOT NULL AND {q.mdy_date(f)} IS NULL"

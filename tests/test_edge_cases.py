@@ -269,3 +269,26 @@ def test_name_variants_counts_lines_once(spark):
     )
     got = sorted((r["agency_name"], r["line_count"], r["spellings"]) for r in spending.name_variants(spend).collect())
     assert got == [(" PARKS ", 1, 3), ("Parks", 1, 3), ("parks", 1, 3)]
+
+
+def test_status_history_orders_spans_by_entry(spark):
+    jobs = spark.createDataFrame(
+        [
+            ("J1", "1. Filed", "01/01/2020 00:00:00"),
+            ("J1", "1. Filed", "01/01/2020 00:00:00"),  # a re-sent copy
+            ("J1", "3. Permitted", "01/03/2020 12:00:00"),
+            ("J1", "1. Filed", "01/05/2020 00:00:00"),  # re-entered: same span as the first
+            ("J1", "5. Completed", "not a time"),
+            ("J2", "3. Permitted", "02/01/2020 00:00:00"),
+        ],
+        "job_number string, job_status string, date_lst_upd string",
+    )
+    got = [
+        (r["job_number"], r["job_status"], r["exports"], r["status_order"], r["next_status"], r["days_until_next"])
+        for r in housing.status_history(jobs).orderBy("job_number", "status_order").collect()
+    ]
+    assert got == [
+        ("J1", "1. Filed", 2, 1, "3. Permitted", 2.5),
+        ("J1", "3. Permitted", 1, 2, None, None),
+        ("J2", "3. Permitted", 1, 1, None, None),
+    ]

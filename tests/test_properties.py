@@ -55,7 +55,7 @@ def test_running_share_ends_at_one_and_rises(spark, tables):
     flows.flows_county_pair_exchange, flows.flows_county_pair_agreement, flows.outflow_by_state_moe,
     flows.net_flow_by_state_moe,
     revenue.revenue_per_capita_growth, spending.spend_budget_execution, spending.spend_agency_name_variants,
-    housing.jobs_completion_time,
+    housing.jobs_completion_time, housing.jobs_status_history,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_plans(spark, tables, query):
     plan = query(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()

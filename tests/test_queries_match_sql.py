@@ -67,6 +67,7 @@ CASES = [
     (housing.jobs_quarantine, housing.QUARANTINE_SQL),
     (housing.jobs_new_buildings, housing.NEW_BUILDINGS_SQL),
     (housing.jobs_monthly_counts, housing.MONTHLY_COUNTS_SQL),
+    (housing.jobs_status_history, housing.STATUS_HISTORY_SQL),
     (housing.jobs_month_panels, housing.MONTH_PANELS_SQL),
     (housing.postal_codes_in_area, housing.POSTAL_CODES_SQL),
 ]
