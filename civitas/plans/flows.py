@@ -52,7 +52,7 @@ FOCUS_COLUMNS = CODES + [
     "b_to_a_flow", "a_to_b_counterflow", "net_migration_b_to_a",
 ]
 # The focus edges with the margins of error of the outflow and the net, for roll-ups that carry them.
-FOCUS_MOE_COLUMNS = FOCUS_COLUMNS + ["a_to_b_counterflow_moe", "net_migration_b_to_a_moe"]
+FOCUS_MOE_COLUMNS = FOCUS_COLUMNS + ["b_to_a_flow_moe", "a_to_b_counterflow_moe", "net_migration_b_to_a_moe"]
 
 OUT = "a_to_b_counterflow"
 IN = "b_to_a_flow"
@@ -393,6 +393,40 @@ def by_state_with_moe(edges: DataFrame, measure: str = OUT, moe: str = OUT_MOE)
     )
 
 
+def exchange_ratio_with_moe(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per market: movers out of and into the focus area, their ratio, and margins of error.
+
+    Totals are summed per place first and then per market through the
+    crosswalk; the margin of each total is the root of its summed squared
+    margins, and the ratio's margin is ``sqrt(moe_out^2 + index^2 * moe_in^2)
+    / total_in`` (the usual approximation for a ratio of two estimates),
+    NULL when no movers came in or the ratio is missing.
+    """
+    def sum_sq(c: str) -> F.Column:
+        return F.coalesce(F.sum(F.pow(F.col(c), 2)), F.lit(0.0))
+
+    per_county = per_place(edges, {
+        "out_flow": sum_or_zero(OUT), "in_flow": sum_or_zero(IN), "out_sq": sum_sq(OUT_MOE), "in_sq": sum_sq(IN_MOE),
+    })
+    totals = to_markets(per_county, crosswalk).groupBy("media_market").agg(
+        F.sum("out_flow").alias("total_flow_from_focus"),
+        F.sqrt(F.sum("out_sq")).alias("moe_from_focus"),
+        F.sum("in_flow").alias("total_flow_to_focus"),
+        F.sqrt(F.sum("in_sq")).alias("moe_to_focus"),
+    )
+    index = ratio(F.col("total_flow_from_focus"), F.col("total_flow_to_focus"))
+    totals = totals.withColumn("index", index)
+    index_moe = F.sqrt(
+        F.pow(F.col("moe_from_focus"), 2) + F.pow(F.col("index"), 2) * F.pow(F.col("moe_to_focus"), 2)
+    ) / F.col("total_flow_to_focus")
+    return totals.withColumn(
+        "index_moe", F.when((F.col("total_flow_to_focus") > 0) & F.col("index").isNotNull(), index_moe)
+    ).select(
+        "media_market", "total_flow_from_focus", "moe_from_focus", "total_flow_to_focus", "moe_to_focus",
+        "index", "index_moe",
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -484,6 +518,11 @@ def market_exchange_ratio(spark: SparkSession, root: str) -> DataFrame:
     return exchange_ratio(_focus(spark, root), _crosswalk(spark, root))
 
 
+def market_exchange_ratio_moe(spark: SparkSession, root: str) -> DataFrame:
+    """Market exchange ratios of the focus area with the margins of error of totals and ratio."""
+    return exchange_ratio_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS), _crosswalk(spark, root))
+
+
 def market_exchange_leaders(spark: SparkSession, root: str, floor: float = EXCHANGE_FLOOR) -> DataFrame:
     return exchange_leaders(market_exchange_ratio(spark, root), floor)
 
@@ -697,3 +736,16 @@ FROM c"""
 
 OUTFLOW_BY_STATE_MOE_SQL = _state_moe_sql(OUT, OUT_MOE)
 NET_BY_STATE_MOE_SQL = _state_moe_sql(NET, NET_MOE)
+
+EXCHANGE_RATIO_MOE_SQL = f"""WITH {_ONCE},
+focus AS (SELECT * FROM once WHERE state_name_geo_a = '{FOCUS_STATE}' AND county_name_geo_a IN ({_IN_FOCUS})),
+m AS (SELECT c.media_market,
+             coalesce(sum(f.{OUT}), 0)::DOUBLE AS total_flow_from_focus,
+             sqrt(coalesce(sum(pow(f.{OUT_MOE}, 2)), 0)) AS moe_from_focus,
+             coalesce(sum(f.{IN}), 0)::DOUBLE AS total_flow_to_focus,
+             sqrt(coalesce(sum(pow(f.{IN_MOE}, 2)), 0)) AS moe_to_focus
+      FROM {_MARKET_JOIN} GROUP BY 1),
+x AS (SELECT *, {q.ratio('total_flow_from_focus', 'total_flow_to_focus')} AS index FROM m)
+SELECT *, CASE WHEN total_flow_to_focus > 0 AND index IS NOT NULL
+               THEN sqrt(pow(moe_from_focus, 2) + pow(index, 2) * pow(moe_to_focus, 2)) / total_flow_to_focus END AS index_moe
+FROM x"""

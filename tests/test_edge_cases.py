@@ -292,3 +292,24 @@ def test_status_history_orders_spans_by_entry(spark):
         ("J1", "3. Permitted", 1, 2, None, None),
         ("J2", "3. Permitted", 1, 1, None, None),
     ]
+
+
+def test_exchange_ratio_margin(spark):
+    edges = spark.createDataFrame(
+        [
+            ("001", "001", 40.0, 3.0, 100.0, 6.0),
+            ("001", "003", 10.0, 4.0, 20.0, 8.0),
+            ("002", "005", 0.0, 2.0, 30.0, 5.0),
+        ],
+        "state_code_geo_b string, fips_county_code_geo_b string, b_to_a_flow double, b_to_a_flow_moe double,"
+        " a_to_b_counterflow double, a_to_b_counterflow_moe double",
+    )
+    crosswalk = spark.createDataFrame([("01001", "M1"), ("01003", "M1"), ("02005", "M2")], "county_fips string, media_market string")
+    got = {r["media_market"]: r for r in flows.exchange_ratio_with_moe(edges, crosswalk).collect()}
+    m1 = got["M1"]
+    # Out 120 (moe sqrt(36 + 64) = 10), in 50 (moe 5), ratio 2.4.
+    assert (m1["total_flow_from_focus"], m1["moe_from_focus"], m1["total_flow_to_focus"], m1["moe_to_focus"]) == (120.0, 10.0, 50.0, 5.0)
+    assert m1["index"] == pytest.approx(2.4)
+    assert m1["index_moe"] == pytest.approx(math.sqrt(10.0**2 + 2.4**2 * 5.0**2) / 50.0)
+    # Nobody came in from M2: the ratio is infinite and has no margin.
+    assert got["M2"]["index"] == math.inf and got["M2"]["index_moe"] is None

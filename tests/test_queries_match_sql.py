@@ -59,6 +59,7 @@ CASES = [
     (flows.net_flow_sign_map, flows.SIGN_MAP_SQL),
     (flows.net_flow_by_market, flows.NET_BY_MARKET_SQL),
     (flows.market_exchange_ratio, flows.EXCHANGE_RATIO_SQL),
+    (flows.market_exchange_ratio_moe, flows.EXCHANGE_RATIO_MOE_SQL),
     (flows.market_exchange_leaders, flows.EXCHANGE_LEADERS_SQL),
     (flows.flows_top_states_all_counties, flows.TOP_STATES_ALL_COUNTIES_SQL),
     (flows.net_flow_by_state_pair, flows.STATE_PAIRS_SQL),
