@@ -377,22 +377,60 @@ def by_state_with_moe(edges: DataFrame, measure: str = OUT, moe: str = OUT_MOE)
     """
     totals = edges.groupBy("state_name_geo_b").agg(
         sum_or_zero(measure).alias("total_state"),
-        F.sqrt(F.coalesce(F.sum(F.pow(F.col(moe), 2)), F.lit(0.0))).alias("moe"),
+        _root_sum_squares(moe).alias("moe"),
         F.count(F.lit(1)).alias("edges"),
         F.count_if(F.col(moe).isNull()).alias("edges_without_moe"),
     )
-    size = F.abs(F.col("total_state"))
-    totals = totals.withColumn("cv", F.when(size > 0, ratio(F.col("moe") / F.lit(MOE_Z), size)))
-    reliability = (
-        F.when(F.col("cv") <= F.lit(CV_HIGH), F.lit("high"))
-        .when(F.col("cv") <= F.lit(CV_MEDIUM), F.lit("medium"))
-        .when(F.col("cv").isNotNull(), F.lit("low"))
-    )
-    return totals.withColumn("reliability", reliability).select(
+    totals = totals.withColumn("cv", _cv(F.col("total_state"), F.col("moe")))
+    return totals.withColumn("reliability", _reliability(F.col("cv"))).select(
         "state_name_geo_b", "total_state", "moe", "cv", "reliability", "edges", "edges_without_moe"
     )
 
 
+def by_origin_with_moe(edges: DataFrame, origin: Sequence[str] = ("county_name_geo_a",)) -> DataFrame:
+    """Outflow and inflow per origin county with margins of error, CVs and reliability classes.
+
+    The same approximation as :func:`by_state_with_moe`, for the two flows
+    of each reporting county: it shows which county figures are precise
+    enough to compare.
+    """
+    totals = edges.groupBy(*origin).agg(
+        sum_or_zero(OUT).alias("outflow"), _root_sum_squares(OUT_MOE).alias("outflow_moe"),
+        sum_or_zero(IN).alias("inflow"), _root_sum_squares(IN_MOE).alias("inflow_moe"),
+    )
+    totals = totals.withColumns({
+        "outflow_cv": _cv(F.col("outflow"), F.col("outflow_moe")),
+        "inflow_cv": _cv(F.col("inflow"), F.col("inflow_moe")),
+    })
+    return totals.withColumns({
+        "outflow_reliability": _reliability(F.col("outflow_cv")),
+        "inflow_reliability": _reliability(F.col("inflow_cv")),
+    }).select(
+        *origin, "outflow", "outflow_moe", "outflow_cv", "outflow_reliability",
+        "inflow", "inflow_moe", "inflow_cv", "inflow_reliability",
+    )
+
+
+def _root_sum_squares(moe: str) -> F.Column:
+    """Margin of a sum of estimates: root of the summed squared margins (missing ones skipped)."""
+    return F.sqrt(F.coalesce(F.sum(F.pow(F.col(moe), 2)), F.lit(0.0)))
+
+
+def _cv(total: F.Column, moe: F.Column) -> F.Column:
+    """Coefficient of variation: standard error over the size of the total; NULL for a 0 total."""
+    size = F.abs(total)
+    return F.when(size > 0, ratio(moe / F.lit(MOE_Z), size))
+
+
+def _reliability(cv: F.Column) -> F.Column:
+    """``high`` up to 12%, ``medium`` up to 40%, ``low`` above; NULL without a CV."""
+    return (
+        F.when(cv <= F.lit(CV_HIGH), F.lit("high"))
+        .when(cv <= F.lit(CV_MEDIUM), F.lit("medium"))
+        .when(cv.isNotNull(), F.lit("low"))
+    )
+
+
 def exchange_ratio_with_moe(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per market: movers out of and into the focus area, their ratio, and margins of error.
 
@@ -466,6 +504,11 @@ def net_flow_by_state_moe(spark: SparkSession, root: str) -> DataFrame:
     return by_state_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS), NET, NET_MOE)
 
 
+def flows_moe_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Outflow and inflow of each focus county with margins of error and reliability."""
+    return by_origin_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS))
+
+
 def outflow_top_by_origin(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
     return top_states_per_origin(_focus(spark, root), ["county_name_geo_a"], OUT, n)
 
@@ -749,3 +792,22 @@ x AS (SELECT *, {q.ratio('total_flow_from_focus', 'total_flow_to_focus')} AS ind
 SELECT *, CASE WHEN total_flow_to_focus > 0 AND index IS NOT NULL
                THEN sqrt(pow(moe_from_focus, 2) + pow(index, 2) * pow(moe_to_focus, 2)) / total_flow_to_focus END AS index_moe
 FROM x"""
+
+def _moe_cv_sql(total: str, moe: str) -> str:
+    cv = f"CASE WHEN abs({total}) > 0 THEN ({moe} / {MOE_Z}) / abs({total}) END"
+    return (
+        f"{cv} AS {total}_cv, CASE WHEN {cv} <= {CV_HIGH} THEN 'high' WHEN {cv} <= {CV_MEDIUM} THEN 'medium' "
+        f"WHEN {cv} IS NOT NULL THEN 'low' END AS {total}_reliability"
+    )
+
+
+MOE_BY_COUNTY_SQL = f"""WITH {_ONCE},
+fm AS (SELECT * FROM once WHERE state_name_geo_a = '{FOCUS_STATE}' AND county_name_geo_a IN ({_IN_FOCUS})),
+t AS (
+  SELECT county_name_geo_a,
+         coalesce(sum({OUT}), 0)::DOUBLE AS outflow, sqrt(coalesce(sum(pow({OUT_MOE}, 2)), 0)) AS outflow_moe,
+         coalesce(sum({IN}), 0)::DOUBLE AS inflow, sqrt(coalesce(sum(pow({IN_MOE}, 2)), 0)) AS inflow_moe
+  FROM fm GROUP BY 1)
+SELECT county_name_geo_a, outflow, outflow_moe, {_moe_cv_sql('outflow', 'outflow_moe')},
+       inflow, inflow_moe, {_moe_cv_sql('inflow', 'inflow_moe')}
+FROM t"""
