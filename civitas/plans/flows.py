@@ -411,6 +411,25 @@ def by_origin_with_moe(edges: DataFrame, origin: Sequence[str] = ("county_name_g
     )
 
 
+def net_by_market_with_moe(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Net migration per media market with its margin of error, CV and reliability class.
+
+    Net flows and squared margins are summed per place before the crosswalk
+    join and per market after it, so each market's margin is the root of
+    the summed squared margins of its edges.
+    """
+    per_county = per_place(edges, {
+        "flow": sum_or_zero(NET), "moe_sq": F.coalesce(F.sum(F.pow(F.col(NET_MOE), 2)), F.lit(0.0)),
+    })
+    totals = to_markets(per_county, crosswalk).groupBy("media_market").agg(
+        F.sum("flow").alias("total_flow"), F.sqrt(F.sum("moe_sq")).alias("moe")
+    )
+    totals = totals.withColumn("cv", _cv(F.col("total_flow"), F.col("moe")))
+    return totals.withColumn("reliability", _reliability(F.col("cv"))).select(
+        "media_market", "total_flow", "moe", "cv", "reliability"
+    )
+
+
 def _root_sum_squares(moe: str) -> F.Column:
     """Margin of a sum of estimates: root of the summed squared margins (missing ones skipped)."""
     return F.sqrt(F.coalesce(F.sum(F.pow(F.col(moe), 2)), F.lit(0.0)))
@@ -566,6 +585,11 @@ def market_exchange_ratio_moe(spark: SparkSession, root: str) -> DataFrame:
     return exchange_ratio_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS), _crosswalk(spark, root))
 
 
+def flows_moe_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Net migration into the focus counties by media market, with margin of error and reliability."""
+    return net_by_market_with_moe(focus_edges(worksheet(spark, root), columns=FOCUS_MOE_COLUMNS), _crosswalk(spark, root))
+
+
 def market_exchange_leaders(spark: SparkSession, root: str, floor: float = EXCHANGE_FLOOR) -> DataFrame:
     return exchange_leaders(market_exchange_ratio(spark, root), floor)
 
@@ -811,3 +835,13 @@ t AS (
 SELECT county_name_geo_a, outflow, outflow_moe, {_moe_cv_sql('outflow', 'outflow_moe')},
        inflow, inflow_moe, {_moe_cv_sql('inflow', 'inflow_moe')}
 FROM t"""
+
+MOE_BY_MARKET_SQL = f"""WITH {_ONCE},
+focus AS (SELECT * FROM once WHERE state_name_geo_a = '{FOCUS_STATE}' AND county_name_geo_a IN ({_IN_FOCUS})),
+m AS (SELECT c.media_market, coalesce(sum(f.{NET}), 0)::DOUBLE AS total_flow,
+             sqrt(coalesce(sum(pow(f.{NET_MOE}, 2)), 0)) AS moe
+      FROM {_MARKET_JOIN} GROUP BY 1),
+c AS (SELECT *, CASE WHEN abs(total_flow) > 0 THEN (moe / {MOE_Z}) / abs(total_flow) END AS cv FROM m)
+SELECT media_market, total_flow, moe, cv,
+       CASE WHEN cv <= {CV_HIGH} THEN 'high' WHEN cv <= {CV_MEDIUM} THEN 'medium' WHEN cv IS NOT NULL THEN 'low' END AS reliability
+FROM c"""

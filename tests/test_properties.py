@@ -54,6 +54,7 @@ def test_running_share_ends_at_one_and_rises(spark, tables):
     flows.net_flow_sign_map, flows.market_exchange_leaders, housing.jobs_month_panels,
     flows.flows_county_pair_exchange, flows.flows_county_pair_agreement, flows.outflow_by_state_moe,
     flows.net_flow_by_state_moe, flows.market_exchange_ratio_moe, flows.flows_moe_by_county,
+    flows.flows_moe_by_market,
     revenue.revenue_per_capita_growth, spending.spend_budget_execution, spending.spend_agency_name_variants,
     housing.jobs_completion_time, housing.jobs_status_history,
 ], ids=lambda f: f.__name__)

@@ -47,6 +47,7 @@ CASES = [
     (flows.outflow_by_state_moe, flows.OUTFLOW_BY_STATE_MOE_SQL),
     (flows.net_flow_by_state_moe, flows.NET_BY_STATE_MOE_SQL),
     (flows.flows_moe_by_county, flows.MOE_BY_COUNTY_SQL),
+    (flows.flows_moe_by_market, flows.MOE_BY_MARKET_SQL),
     (flows.outflow_top_by_origin, flows.OUTFLOW_TOP_BY_ORIGIN_SQL),
     (flows.outflow_distant_states, flows.OUTFLOW_DISTANT_STATES_SQL),
     (flows.outflow_distant_top_by_origin, flows.OUTFLOW_DISTANT_TOP_SQL),
