@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.sources.sinks import checkpoint_table
+
 DEFAULT_BUCKETS = 64
 QUANTILE_ACCURACY = 10000
 # Largest input ordered in a single task without bucketing.
@@ -132,6 +134,24 @@ def _single_window(df, order_by, parts, running, position_col, running_col, tota
     return out
 
 
+def number_rows(df: DataFrame, order_by: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """Number all rows 1.. in ``order_by`` order without bringing them into one task.
+
+    Rows are dealt into ranges of the order and saved, each range is numbered
+    by itself, and the sizes of the ranges before it are added.  Rows that are
+    equal in ``order_by`` share a range, so give an order that tells rows apart.
+    """
+    dealt = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    saved = checkpoint_table(dealt)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, and there are as many ranges as shuffle partitions.
+    sizes = saved.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    numbered = saved.withColumn(position_col, within).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(position_col, F.col(position_col) + F.col("_before")).drop("_range", "_before")
+
+
 def desc_key(c: Column | str) -> Column:
     """Bucket key for a descending sort: NULLs (sorted last) map to +inf."""
     x = F.col(c) if isinstance(c, str) else c
