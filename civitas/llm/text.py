@@ -13,7 +13,7 @@ IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACE_BYTES, np.uint8))
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offset at which each text starts, with the end added."""
-    texts = pc.fill_null(texts, "")
+    texts = pc.fill_null(texts, "") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, (offsets - offsets[0]).astype(np.int64)
