@@ -27,8 +27,8 @@ from civitas.llm.terms import BLOCKS_BITS, HEAD, ROW_BITS, read_terms
 from civitas.llm.text import byte_slices, lower_words, pack, pack_table, text_bytes, unpack, unpack_table
 from civitas.sources.tables import table_path
 
-BLOCK_BYTES = 24 << 20
-CHUNK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 GRAM_BYTES = DEPTH + 1
 BLOCK_SCHEMA = "block long, shard long, items binary, lens binary, learnt binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -62,8 +62,9 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def pack_table(table: pa.Table | pa.RecordBatch) -> bytes:
+    """A table as compressed bytes."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write(table)
     return sink.getvalue().to_pybytes()
 
