@@ -43,9 +43,9 @@ def parse_number(c: Column | str) -> Column:
 
 
 def number_text_unreadable(c: Column | str) -> Column:
-    """True where the text is present and not empty but is not a number."""
+    """True where the text is present (it may be empty) but is not a number."""
     text = strip_blanks(c)
-    return _col(c).isNotNull() & (text != "") & ~text.rlike(DECIMAL_TEXT_PATTERN)
+    return _col(c).isNotNull() & ~text.rlike(DECIMAL_TEXT_PATTERN)
 
 
 def clean_accounting_text(c: Column | str) -> Column:

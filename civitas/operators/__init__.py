@@ -18,6 +18,7 @@ from civitas.operators.ranking import (
     date_key,
     desc_key,
     order_positions,
+    number_rows,
     sequence,
     top_n_with_ties,
 )
@@ -26,7 +27,7 @@ from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 __all__ = [
     "asc_key", "attach_single_row", "broadcast_if_small", "date_key", "desc_key", "distinct_rows", "drop_columns",
     "drop_missing", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
-    "map_columns", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
+    "map_columns", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
     "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",
     "stacked_bands", "top_n_with_ties", "unpivot_long", "unpivot_pairs",
 ]

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.operators.joins import join_null_safe
 from civitas.sources.sinks import checkpoint_table
 
 DEFAULT_BUCKETS = 64
@@ -61,7 +62,9 @@ def sequence(
     """
     parts = list(partition_by)
     if buckets is None:
-        buckets = 1 if df.count() <= SINGLE_TASK_ROWS else DEFAULT_BUCKETS
+        rows = df.count()
+        # Buckets grow with the input, so that none holds more than a task's share.
+        buckets = 1 if rows <= SINGLE_TASK_ROWS else max(DEFAULT_BUCKETS, 4 * rows // SINGLE_TASK_ROWS)
     keyed = df.withColumn("_seq_key", bucket_key.cast("double"))
     if buckets > 1:
         probabilities = [i / buckets for i in range(1, buckets)]
@@ -70,7 +73,7 @@ def sequence(
         )
         # One row per group; with no groups it is exactly one row.
         if parts:
-            keyed = keyed.join(bounds, parts, "inner")
+            keyed = join_null_safe(keyed, bounds, parts)
         else:
             keyed = keyed.crossJoin(F.broadcast(bounds))
         keyed = keyed.withColumn(
@@ -105,12 +108,12 @@ def sequence(
     if not parts:
         offsets = F.broadcast(offsets)
 
-    out = numbered.join(offsets, parts + ["_seq_bucket"], "inner")
+    out = join_null_safe(numbered, offsets, parts + ["_seq_bucket"])
     out = out.withColumn(position_col, (F.col("_seq_pos") + F.col("_seq_off_n")).cast("long"))
     if running is not None:
         running_value = F.when(
             F.col("_seq_off_s").isNull(), F.col("_seq_run")
-        ).otherwise(F.col("_seq_run") + F.col("_seq_off_s"))
+        ).otherwise(F.coalesce("_seq_run", F.lit(0)) + F.col("_seq_off_s"))
         if running_col:
             out = out.withColumn(running_col, running_value)
         if total_col:

@@ -7,8 +7,9 @@ lost executor recomputes from the last written table, not from the raw
 export.  Every write replaces its table whole (overwrite), so a rerun after a
 stop rewrites all outputs and never appends twice.
 
-The output folder defaults to ``<spark.checkpoint.dir>/civitas/<job>``, the
-shared folder the cluster names for such data.
+The output folder defaults to ``<spark.checkpoint.dir>/civitas/<job>/<export>``
+in the shared folder the cluster names for such data, so jobs over different
+exports keep their tables apart.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ from civitas.plans import flows, housing, revenue, spending
 from civitas.sources import job_folder, read_table, write_and_reload
 
 
-def _saver(spark: SparkSession, job: str, output_dir: str | None):
-    folder = job_folder(spark, job, output_dir)
+def _export_folder(spark: SparkSession, root: str, job: str, output_dir: str | None) -> str:
+    """``output_dir``, or a folder of the job's own for the export under ``root``."""
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
+    return output_dir or posixpath.join(job_folder(spark, job), digest)
+
+
+def _saver(spark: SparkSession, root: str, job: str, output_dir: str | None):
+    folder = _export_folder(spark, root, job, output_dir)
 
     def save(name: str, df: DataFrame, partition_by=None) -> DataFrame:
         return write_and_reload(spark, df, posixpath.join(folder, name), partition_by)
@@ -42,7 +49,7 @@ def load_spend_lines(spark: SparkSession, root: str, output_dir: str | None = No
     The report table holds the number of lines whose amount text is present
     but not a number; those lines are kept with a NULL amount.
     """
-    save = _saver(spark, "spend_lines", output_dir)
+    save = _saver(spark, root, "spend_lines", output_dir)
     spend = read_table(spark, root, "spend_lines")
     save("load_report", spending.unreadable_amounts(spend))
     return save("lines", spending.typed_lines(spend), ["fiscal_year"])
@@ -50,7 +57,7 @@ def load_spend_lines(spark: SparkSession, root: str, output_dir: str | None = No
 
 def load_revenue_reports(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned long revenue table and the quarantine; return the quarantine."""
-    save = _saver(spark, "revenue_reports", output_dir)
+    save = _saver(spark, root, "revenue_reports", output_dir)
     wide = read_table(spark, root, "revenue_wide")
     save("revenue_long", revenue.long_values(wide).select("jurisdiction_id", "year", "tax_source", "total_value"))
     return save("quarantine", revenue.quarantine(wide))
@@ -71,7 +78,7 @@ def merge_job_state(spark: SparkSession, root: str, output_dir: str | None = Non
 
 def load_job_export(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the quarantine of unreadable permit and completion dates."""
-    save = _saver(spark, "job_export", output_dir)
+    save = _saver(spark, root, "job_export", output_dir)
     return save("quarantine", housing.unreadable_dates(read_table(spark, root, "permit_jobs")))
 
 
@@ -87,8 +94,8 @@ def spend_concentration_job(
     threshold: float = spending.DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Load, rank, cut the head and report the cost mix; returns the chart table."""
-    save = _saver(spark, "spend_concentration", output_dir)
-    lines = load_spend_lines(spark, root, job_folder(spark, "spend_concentration", output_dir))
+    save = _saver(spark, root, "spend_concentration", output_dir)
+    lines = load_spend_lines(spark, root, _export_folder(spark, root, "spend_concentration", output_dir))
     year_lines = lines.where(F.col("fiscal_year") == F.lit(fiscal_year))
     totals = save("agency_category_totals", spending.agency_category_totals(year_lines))
     ranking = save("ranking", spending.rank_agencies(totals))
@@ -99,7 +106,7 @@ def spend_concentration_job(
 
 def revenue_growth_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Clean, reshape and derive every revenue table; returns the population comparison."""
-    save = _saver(spark, "revenue_growth", output_dir)
+    save = _saver(spark, root, "revenue_growth", output_dir)
     long = save("revenue_long", revenue.long_values(read_table(spark, root, "revenue_wide")))
     changes = save("yearly_change", revenue.yearly_change(long))
     save("growth_summary", revenue.growth_summary(changes))
@@ -117,7 +124,7 @@ def revenue_growth_job(spark: SparkSession, root: str, output_dir: str | None =
 
 def migration_flows_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Load the worksheet, restrict to the focus area and build every roll-up and map table."""
-    save = _saver(spark, "migration_flows", output_dir)
+    save = _saver(spark, root, "migration_flows", output_dir)
     edges = save("edges", flows.code_check(flows.edges_once(flows.worksheet(spark, root), flows.EDGE_COLUMNS)))
     focus = save("focus_edges", flows.focus_edges(edges))
     far = flows.distant(focus)
@@ -143,7 +150,7 @@ def migration_flows_job(spark: SparkSession, root: str, output_dir: str | None =
 
 def housing_permits_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine bad dates, keep each job's latest state and count new-building permits."""
-    save = _saver(spark, "housing_permits", output_dir)
+    save = _saver(spark, root, "housing_permits", output_dir)
     jobs = read_table(spark, root, "permit_jobs")
     save("date_quarantine", housing.unreadable_dates(jobs))
     latest = save("latest_state", housing.latest_state(jobs))

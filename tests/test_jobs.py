@@ -41,6 +41,19 @@ def test_spend_lines_written_by_year_with_report(spark, tables):
     assert report == spending.unreadable_amounts(read_table(spark, root, "spend_lines")).first()[0]
 
 
+def test_amounts_that_fail_to_parse_are_counted(spark):
+    texts = ["1.5", "", "N/A", None, " 7 ", "$5", "  "]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, expenditures_fy21_000_000 string")
+    assert spending.unreadable_amounts(lines).first()[0] == 4
+
+
+def test_two_exports_keep_their_own_tables(spark, tables):
+    first = jobs.load_job_export(spark, tables("odd"))
+    before = first.count()
+    jobs.load_job_export(spark, tables("sf0.01"))
+    assert first.count() == before
+
+
 def test_deflator_needs_exactly_one_base_row(spark, tables):
     price = read_table(spark, tables("odd"), "price_index")
     doubled = price.unionByName(price.where("trim(year) = '1980'"))

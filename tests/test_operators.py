@@ -22,6 +22,7 @@ from civitas.operators import (
     keep_matching,
     latest_per_key,
     map_columns,
+    number_rows,
     order_categories,
     pivot_wide,
     rename_columns,
@@ -53,6 +54,23 @@ def test_bucketed_sequence_equals_single_window(spark):
     assert got == want
 
 
+def test_bucketed_sequence_keeps_null_groups_and_null_values(spark):
+    rows = [(g, i, None if i % 5 == 0 else float(i % 3)) for g in ("a", None) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    order = [F.col("v").desc_nulls_last(), F.col("id")]
+    columns = ["g", "id", "pos", "run", "tot"]
+    plain, bucketed = (
+        sequence(df, order, desc_key("v"), ["g"], F.col("v"), "pos", "run", "tot", buckets=n).select(columns) for n in (1, 16)
+    )
+    assert bucketed.count() == len(rows) and bucketed.exceptAll(plain).count() == 0
+
+
+def test_rows_are_numbered_in_order_across_ranges(spark):
+    df = spark.createDataFrame([(None if i == 3 else f"k{i:03d}",) for i in range(200)], "k string").repartition(5)
+    got = number_rows(df, [F.asc_nulls_last("k")]).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 201)) and got[0]["k"] == "k000" and got[-1]["k"] is None
+
+
 def test_sequence_without_groups_uses_buckets(spark):
     df = spark.createDataFrame([(i, float(i % 7)) for i in range(500)], "id long, v double")
     out = sequence(df, [F.col("v").desc(), F.col("id")], desc_key("v"), buckets=8)
