@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.llm.store import broadcast_within, free_name, stored
+from civitas.llm.store import broadcast_within, free_name, parts_of, stored
 from civitas.operators.ranking import number_rows
 from civitas.sources.tables import table_path
 
@@ -95,7 +95,9 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_epochs:
     sources = number_rows(sizes.groupBy("source").agg(F.sum("size").alias("words")), [F.asc_nulls_last("source")], "position")
     turn = (F.col("position") - 1) % len(weights) + 1
     weighted = sources.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn.cast("int")))
-    return sizes, stored(source_plan(sizes, fill_targets(weighted, most_epochs)), "mix-plan")
+    # Saved in a few files, as each pass over the targets reads it.
+    weighted = stored(weighted.select("source", "words", "weight").coalesce(parts_of(docs)), "source-weights")
+    return sizes, stored(source_plan(sizes, fill_targets(weighted, most_epochs)).coalesce(parts_of(docs)), "mix-plan")
 
 
 def copies(plan: Column, place: Column) -> Column:
