@@ -31,6 +31,8 @@ RULES = (
 DEPTH = 4
 # More different segments than this under one parent are variable.
 MOST_BRANCHES = 50
+# Tasks among which the branches of one parent are dealt.
+SHARES = 32
 # Weight, in urls, of the wider template's share.
 SMOOTHING = 5.0
 # Branches closer than so many standard errors are merged.
@@ -56,24 +58,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return out
 
 
-def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to ``urls(host, path, ...)``, one tree level after the other."""
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, DEPTH + 1)
-    urls = urls.withColumns({"segments": segments, "parent": F.lit(""), "template": F.lit("")})
+def path_shape(path: Column) -> Column:
+    """A path's first segments with digits as wildcards, and ``**`` for all that follow."""
+    segments = F.array_remove(F.split(path, "/"), "")
+    shape = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(s))
+    return F.when(F.size(segments) > DEPTH, F.array_append(shape, F.lit("**"))).otherwise(shape)
+
+
+def path_templates(shapes: DataFrame) -> DataFrame:
+    """Add ``parent`` and ``template`` to ``shapes(host, shape, ...)``, one tree level after the other.
+
+    Each parent with very many branches is sent to ``SHARES`` tasks, among
+    which the branches of a host are dealt, so a very large host is no one
+    task's work.
+    """
+    shapes = shapes.withColumns({"parent": F.lit(""), "template": F.lit("")})
     for level in range(DEPTH):
-        own = F.get("segments", F.lit(level))
-        urls = urls.withColumn("segment", F.when(own.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(own))
-        branches = urls.where("segment IS NOT NULL").select("host", "template", "segment").distinct()
-        wide = branches.groupBy("host", "template").count().where(F.col("count") > MOST_BRANCHES).select("host", "template", F.lit(True).alias("wide"))
-        urls = urls.join(wide, ["host", "template"], "left")
+        shapes = shapes.withColumn("segment", F.get("shape", F.lit(level)))
+        branches = shapes.where("segment IS NOT NULL").select("host", "template", "segment").distinct()
+        wide = branches.groupBy("host", "template").count().where(F.col("count") > MOST_BRANCHES)
+        wide = wide.select("host", "template", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), F.lit(True).alias("wide"))
+        shapes = shapes.withColumn("share", F.pmod(F.xxhash64("shape"), F.lit(SHARES)).cast("int")).join(wide, ["host", "template", "share"], "left")
         name = F.when(F.col("wide"), F.lit(WILDCARD)).otherwise(F.col("segment"))
         deeper = F.col("segment").isNotNull()
-        urls = urls.withColumns({
+        shapes = shapes.withColumns({
             "parent": F.when(deeper, F.col("template")).otherwise(F.col("parent")),
             "template": F.when(deeper, F.concat("template", F.lit("/"), name)).otherwise(F.col("template")),
-        }).drop("segment", "wide")
-    rest = F.when(F.size("segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
-    return urls.withColumn("template", rest).drop("segments")
+        }).drop("segment", "wide", "share")
+    rest = F.when(F.size("shape") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
+    return shapes.withColumn("template", rest)
 
 
 def smoothed(allowed: Column, n: Column, prior: Column) -> Column:
@@ -105,13 +118,15 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, l
     purity is one half, which allows.
     """
     host, path = host_and_path("url")
-    parsed = urls.select("page_id", host.alias("host"), path.alias("path"))
+    parsed = urls.select("page_id", host.alias("host"), path.alias("path")).withColumn("shape", path_shape(F.col("path")))
     ruled = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = stored(path_templates(ruled), "url-templates")
     labelled = F.col("fit").isNotNull().cast("long")
     allowed = F.coalesce((F.col("fit.verdict") == "allow").cast("long"), F.lit(0))
-    counts = rows.groupBy("host", "parent", "template").agg(F.sum(labelled).alias("n"), F.sum(allowed).alias("allowed"))
-    judged = rows.join(template_purity(counts), ["host", "template"])
+    shapes = stored(ruled.groupBy("host", "shape").agg(F.sum(labelled).alias("n"), F.sum(allowed).alias("allowed")), "url-shapes")
+    tree = stored(path_templates(shapes), "url-templates")
+    counts = tree.groupBy("host", "parent", "template").agg(F.sum("n").alias("n"), F.sum("allowed").alias("allowed"))
+    purity = tree.select("host", "shape", "template").join(template_purity(counts), ["host", "template"])
+    judged = ruled.join(purity, ["host", "shape"])
     own = F.when(F.col("purity") >= least, F.lit("allow")).otherwise(F.lit("block"))
     return judged.select("page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", own).alias("verdict"), "template", "purity")
 
