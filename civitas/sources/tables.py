@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from civitas.sources.schemas import TABLE_SCHEMAS
 
@@ -23,9 +23,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read Parquet table ``name`` under ``root`` with its declared schema."""
-    schema = schema or TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    """Read Parquet table ``name`` under ``root`` with its declared schema; a missing column is an error."""
+    schema, path = schema or TABLE_SCHEMAS[name], table_path(root, name)
+    require_columns(spark.read.parquet(path).columns, schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def require_columns(have: list[str], schema: StructType, what: str) -> None:
+    missing = [c for c in schema.fieldNames() if c not in have]
+    if missing:
+        raise ValueError(f"{what}: missing columns: {', '.join(missing)}")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,38 +43,16 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    header: bool = True,
-    null_text: str = "NA",
-) -> DataFrame:
-    """Read CSV with a declared schema; empty fields and ``NA`` are NULL.
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_text: str = "NA") -> DataFrame:
+    """Read CSV files by the names in their header; empty fields and ``NA`` are NULL.
 
-    A quoted empty field is kept as empty text by Spark's CSV reader, so text
-    columns are passed through ``nullif(c, '')`` as well.
+    Columns may stand in any order, and columns that ``schema`` doesn't name are
+    left out.  A missing column, or files whose headers differ, are an error.
+    Fields that don't read as their declared type are NULL.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("nullValue", null_text)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    text_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text_cols})
-
-
-def check_columns(df: DataFrame, schema: StructType, what: str = "table") -> DataFrame:
-    """Fail unless ``df`` has every column of ``schema`` with the same type."""
-    have = {f.name: f.dataType for f in df.schema.fields}
-    problems = [
-        f"{f.name} ({f.dataType.simpleString()})"
-        for f in schema.fields
-        if f.name not in have or have[f.name] != f.dataType
-    ]
-    if problems:
-        raise ValueError(f"{what}: missing or mistyped columns: {', '.join(problems)}")
-    return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    options = {"header": True, "nullValue": null_text, "escape": '"'}
+    names = spark.read.options(**options).csv(path).columns
+    require_columns(names, schema, path)
+    as_text = StructType([StructField(c, StringType()) for c in names])
+    text = spark.read.schema(as_text).options(enforceSchema=False, **options).csv(path)
+    return text.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])

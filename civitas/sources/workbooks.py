@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.names import clean_names
+from civitas.sources.sinks import checkpoint_table
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -139,41 +140,34 @@ def _parse_files(sheet: int | str, skip: int):
     return parse
 
 
-def workbook_rows(spark: SparkSession, path: str, sheet: int | str = 1, skip: int = 0, glob: str = "*.xlsx") -> DataFrame:
-    """Raw rows of one sheet of every workbook under ``path``.
+def workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """``path`` and ``content`` of every workbook under ``path``."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return reader.load(path).select("path", "content")
+
+
+def workbook_rows(files: DataFrame, sheet: int | str = 1, skip: int = 0) -> DataFrame:
+    """Raw rows of one sheet of every workbook in ``files(path, content)``.
 
     Columns: ``file``, ``sheet``, ``row_number``, ``cells`` and ``first_row``
     (true for the first kept row of each file).  Sheet rows ``1..skip`` are
-    left out.  Each file is parsed whole in one task; the scan packs files
-    into tasks by size (``spark.sql.files.maxPartitionBytes``).
+    left out.  Each file is parsed whole in one task.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
-    return files.mapInPandas(_parse_files(sheet, skip), ROW_SCHEMA)
+    return files.select("path", "content").mapInPandas(_parse_files(sheet, skip), ROW_SCHEMA)
 
 
-def read_workbooks(
-    spark: SparkSession,
-    path: str,
-    sheet: int | str = 1,
-    skip: int = 0,
-    header: bool = True,
-    names=None,
-) -> DataFrame:
+def read_workbooks(files: DataFrame, sheet: int | str = 1, skip: int = 0, header: bool = True, names=None) -> DataFrame:
     """One table over many workbooks: the chosen sheet, ``skip`` rows skipped, optional header.
 
+    ``files`` has a ``path`` and a ``content`` for each (:func:`workbook_files`).
+    They are parsed once, and their rows are saved in the shared folder.
     With ``header``, the first kept row of each file names its columns, and
     the names are passed through :func:`civitas.functions.clean_names`; all
     files must share one header.  Without it, ``names`` (or ``x1, x2, ...``)
     name the columns.  Output columns are ``file``, ``sheet``,
     ``row_number`` and then the cells as text.
     """
-    rows = workbook_rows(spark, path, sheet, skip)
+    rows = checkpoint_table(workbook_rows(files, sheet, skip))
     if header:
         # One header per distinct layout: a handful of short rows.
         layouts = rows.where("first_row").select("cells").distinct().limit(2).collect()

@@ -6,11 +6,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from civitas.functions import clean_column_names
-from civitas.sources import read_csv, read_json_records, read_table, write_and_reload, write_table
-from civitas.sources.schemas import PRICE_INDEX, SPEND_LINES
+from civitas.sources import read_csv, read_json_records, read_table, workbook_files, write_and_reload, write_table
+from civitas.sources.schemas import PRICE_INDEX, SPEND_LINES, schema_of
 
 
 def test_declared_schema_keeps_codes_as_text(spark, tables):
@@ -27,6 +28,30 @@ def test_csv_round_trip_with_missing_values(spark, tables):
     assert sorted(back.collect()) == sorted(src.collect())
 
 
+def test_csv_follows_its_header(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-csv-")
+    with open(os.path.join(folder, "a.csv"), "w") as out:
+        out.write("b,extra,a\nx,1,7\n,2,NA\n")
+    schema = schema_of("a long, b string")
+    assert [tuple(r) for r in read_csv(spark, folder, schema).collect()] == [(7, "x"), (None, None)]
+    with pytest.raises(ValueError, match="missing columns: c"):
+        read_csv(spark, folder, schema_of("a long, c string"))
+
+
+def test_missing_parquet_column_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-table-")
+    spark.range(2).write.parquet(os.path.join(folder, "t.parquet"))
+    with pytest.raises(ValueError, match="missing columns: name"):
+        read_table(spark, folder, "t", schema_of("id long, name string"))
+
+
+def test_workbooks_read_from_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-books-")
+    with open(os.path.join(folder, "a.xlsx"), "wb") as out:
+        out.write(b"x")
+    assert [bytes(r["content"]) for r in workbook_files(spark, folder).collect()] == [b"x"]
+
+
 def test_json_record_pages_keep_numbers_as_text(spark):
     folder = tempfile.mkdtemp(prefix="civitas-json-")
     # Made-up export page for the test.
