@@ -12,11 +12,8 @@ from civitas.operators.columns import (
     select_columns,
 )
 from civitas.operators.dedupe import distinct_rows, latest_per_key, one_row_per_key
-from civitas.operators.joins import attach_single_row, broadcast_if_small, join_null_safe
+from civitas.operators.joins import attach_single_row, join_null_safe
 from civitas.operators.ranking import (
-    asc_key,
-    date_key,
-    desc_key,
     order_positions,
     number_rows,
     sequence,
@@ -25,7 +22,7 @@ from civitas.operators.ranking import (
 from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 
 __all__ = [
-    "asc_key", "attach_single_row", "broadcast_if_small", "date_key", "desc_key", "distinct_rows", "drop_columns",
+    "attach_single_row", "distinct_rows", "drop_columns",
     "drop_missing", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
     "map_columns", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
     "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions import ratio
 from civitas.functions.names import resolve_positions
-from civitas.operators.ranking import asc_key, sequence
-from civitas.sources import checkpoint_table
+from civitas.operators.ranking import sequence
 
 
 def _quoted(name: str) -> Column:
@@ -92,14 +91,12 @@ def order_categories(df: DataFrame, label: str, key: str, out: str = "category_o
 
     One row per label; labels with equal means are ordered by the label and
     a label whose mean is missing comes last.  The numbering runs over the
-    per-label aggregate with :func:`civitas.operators.sequence`, which
-    measures it first and splits the order into buckets when it is large.
+    per-label aggregate with :func:`civitas.operators.sequence`.
     """
-    means = checkpoint_table(df.groupBy(label).agg(F.avg(key).alias("_mean")))
+    means = df.groupBy(label).agg(F.avg(key).alias("_mean"))
     numbered = sequence(
         means,
         order_by=[F.col("_mean").asc_nulls_last(), F.col(label).asc_nulls_last()],
-        bucket_key=asc_key("_mean"),
         position_col=out,
     )
     return numbered.drop("_mean")

@@ -4,10 +4,7 @@ Lookup tables (crosswalks, outlines) are joined with plain equi-joins: Spark
 broadcasts them when their estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a sort-merge join
 otherwise, and adaptive execution revises that choice at run time.  One-row
-tables are broadcast by hint, since their size is known.  A lookup keyed on
-a column with few values (a year) must not fall back to a sort-merge join,
-which would put each key's share of the large side into one task; such a
-lookup goes through :func:`broadcast_if_small`, which measures it first.
+tables are broadcast by hint, since their size is known.
 """
 
 from __future__ import annotations
@@ -58,19 +55,3 @@ def attach_single_row(df: DataFrame, one_row: DataFrame, what: str = "lookup") -
         )
     )
     return df.crossJoin(F.broadcast(checked)).where(exactly_one).drop("_single_rows")
-
-
-# Largest lookup, in rows, broadcast by :func:`broadcast_if_small`.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The rows are counted first (one small Spark job over the lookup), so the
-    hint is only given to a table whose size is measured, never assumed.
-    Above the limit the table is returned as it is and Spark plans the join
-    by its own size estimate.  Pass a lookup that is cheap to compute twice,
-    or a materialised one.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

@@ -1,25 +1,11 @@
 """Ordering operators: positions, running totals and per-group top-n.
 
-A window with no partition key moves every row into one task.  The
-analyses need global positions ("rank 1 is the largest agency") and running
-totals ("cumulative share of spending") over tables whose size grows with the
-input, so :func:`sequence` computes them without that bottleneck:
-
-1. one aggregate pass finds approximate quantile boundaries of a numeric
-   ``bucket_key`` that rises with the sort order (one small row per group);
-2. each row is assigned the bucket below its key; equal keys share a bucket,
-   so the final order is the bucket order followed by the in-bucket order;
-3. a window per bucket numbers rows and accumulates the running value;
-4. per-bucket counts and sums (at most ``buckets`` rows per group) give
-   exclusive prefix offsets that are joined back.
-
-Buckets are a deterministic function of the data, so a recomputed task gets
-the same boundaries.  Running values are exact when they are decimals.
-
-When ``buckets`` is not given, the input's row count is measured first: up
-to ``SINGLE_TASK_ROWS`` rows a plain window is cheaper and safe, since its one
-task holds a proven small number of rows; beyond it the bucketed path runs.
-Pass a materialised (checkpointed) input, because the count is a Spark job.
+A window with no partition key moves every row into one task, and one keyed by
+a large group moves that group there.  :func:`sequence` therefore deals rows
+into ranges of the order, saves them, numbers each range by itself and adds the
+counts and sums of the ranges before it.  It works the same way at every size;
+the number of ranges follows ``spark.sql.shuffle.partitions`` and adaptive
+execution, which joins small ones.
 """
 
 from __future__ import annotations
@@ -32,145 +18,56 @@ from pyspark.sql import functions as F
 from civitas.operators.joins import join_null_safe
 from civitas.sources.sinks import checkpoint_table
 
-DEFAULT_BUCKETS = 64
-QUANTILE_ACCURACY = 10000
-# Largest input ordered in a single task without bucketing.
-SINGLE_TASK_ROWS = 200_000
-
-
-def _cols(cols) -> list:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
 
 def sequence(
     df: DataFrame,
     order_by: Sequence[Column],
-    bucket_key: Column,
     partition_by: Sequence[str] = (),
     running: Column | None = None,
     position_col: str = "position",
-    running_col: str | None = None,
-    total_col: str | None = None,
-    buckets: int | None = None,
+    running_col: str = "running",
+    total_col: str = "total",
 ) -> DataFrame:
     """Number rows 1.. in ``order_by`` order within ``partition_by`` groups.
 
-    ``bucket_key`` must be a non-NULL number that never decreases along
-    ``order_by`` (for a descending total use ``-total``; map NULLs that sort
-    last to ``+inf``).  With ``running``, ``running_col`` gets the running sum
-    through each row and ``total_col`` (if given) the group's grand total.
+    With ``running``, ``running_col`` gets the running sum through each row and
+    ``total_col`` the group's sum; both are exact for decimals.  NULL group keys
+    form a group.  Rows that are equal in ``order_by`` share a range, so give an
+    order that tells rows apart.
     """
-    parts = list(partition_by)
-    if buckets is None:
-        rows = df.count()
-        # Buckets grow with the input, so that none holds more than a task's share.
-        buckets = 1 if rows <= SINGLE_TASK_ROWS else max(DEFAULT_BUCKETS, 4 * rows // SINGLE_TASK_ROWS)
-    keyed = df.withColumn("_seq_key", bucket_key.cast("double"))
-    if buckets > 1:
-        probabilities = [i / buckets for i in range(1, buckets)]
-        bounds = keyed.groupBy(*parts).agg(
-            F.percentile_approx("_seq_key", probabilities, QUANTILE_ACCURACY).alias("_seq_bounds")
-        )
-        # One row per group; with no groups it is exactly one row.
-        if parts:
-            keyed = join_null_safe(keyed, bounds, parts)
-        else:
-            keyed = keyed.crossJoin(F.broadcast(bounds))
-        keyed = keyed.withColumn(
-            "_seq_bucket",
-            F.size(F.filter("_seq_bounds", lambda b: b < F.col("_seq_key"))),
-        ).drop("_seq_bounds")
-    else:
-        return _single_window(keyed.drop("_seq_key"), order_by, parts, running, position_col, running_col, total_col)
-
-    local = Window.partitionBy(*parts, "_seq_bucket").orderBy(*order_by)
-    numbered = keyed.withColumn("_seq_pos", F.row_number().over(local))
-    per_bucket_aggs = [F.count(F.lit(1)).alias("_seq_n")]
-    if running is not None:
-        numbered = numbered.withColumn(
-            "_seq_run",
-            F.sum(running).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        per_bucket_aggs.append(F.sum(running).alias("_seq_s"))
-
-    # At most `buckets` rows per group: the prefix window is small.
-    per_bucket = keyed.groupBy(*parts, "_seq_bucket").agg(*per_bucket_aggs)
-    before = Window.partitionBy(*parts).orderBy("_seq_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    groups = list(partition_by)
+    saved = checkpoint_table(df.repartitionByRange(*groups, *order_by).withColumn("_range", F.spark_partition_id()))
+    keys = [*groups, "_range"]
+    local = Window.partitionBy(*keys).orderBy(*order_by)
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+    # One row for each range and each group in it.
+    value = F.lit(None).cast("double") if running is None else running
+    ranges = saved.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    ranges = ranges.select(
+        *keys,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.sum("_sum").over(before).alias("_sum_before"),
+        F.sum("_sum").over(Window.partitionBy(*groups)).alias("_sum_all"),
     )
-    offsets = per_bucket.withColumn("_seq_off_n", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)))
+    out = saved.withColumn(position_col, F.row_number().over(local))
     if running is not None:
-        whole = Window.partitionBy(*parts)
-        offsets = offsets.withColumn("_seq_off_s", F.sum("_seq_s").over(before)).withColumn(
-            "_seq_total", F.sum("_seq_s").over(whole)
-        )
-    offsets = offsets.drop("_seq_n", "_seq_s")
-    if not parts:
-        offsets = F.broadcast(offsets)
-
-    out = join_null_safe(numbered, offsets, parts + ["_seq_bucket"])
-    out = out.withColumn(position_col, (F.col("_seq_pos") + F.col("_seq_off_n")).cast("long"))
-    if running is not None:
-        running_value = F.when(
-            F.col("_seq_off_s").isNull(), F.col("_seq_run")
-        ).otherwise(F.coalesce("_seq_run", F.lit(0)) + F.col("_seq_off_s"))
-        if running_col:
-            out = out.withColumn(running_col, running_value)
-        if total_col:
-            out = out.withColumn(total_col, F.col("_seq_total"))
-    return out.drop(
-        "_seq_key", "_seq_bucket", "_seq_pos", "_seq_run", "_seq_off_n", "_seq_off_s", "_seq_total"
-    )
-
-
-def _single_window(df, order_by, parts, running, position_col, running_col, total_col) -> DataFrame:
-    """Plain window numbering, for inputs known to be small."""
-    w = Window.partitionBy(*parts).orderBy(*order_by)
-    out = df.withColumn(position_col, F.row_number().over(w).cast("long"))
+        out = out.withColumn(running_col, F.sum(running).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Without groups there are only as many rows as ranges.
+    out = join_null_safe(out, ranges if groups else F.broadcast(ranges), keys)
+    out = out.withColumn(position_col, F.col(position_col) + F.col("_n_before"))
     if running is not None:
-        if running_col:
-            out = out.withColumn(
-                running_col, F.sum(running).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            )
-        if total_col:
-            out = out.withColumn(total_col, F.sum(running).over(Window.partitionBy(*parts)))
-    return out
+        both = F.col(running_col) + F.col("_sum_before")
+        out = out.withColumns({
+            running_col: F.coalesce(both, running_col, "_sum_before"),
+            total_col: F.col("_sum_all"),
+        })
+    return out.drop("_range", "_n_before", "_sum_before", "_sum_all")
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], position_col: str = "position") -> DataFrame:
-    """Number all rows 1.. in ``order_by`` order without bringing them into one task.
-
-    Rows are dealt into ranges of the order and saved, each range is numbered
-    by itself, and the sizes of the ranges before it are added.  Rows that are
-    equal in ``order_by`` share a range, so give an order that tells rows apart.
-    """
-    dealt = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    saved = checkpoint_table(dealt)
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each range, and there are as many ranges as shuffle partitions.
-    sizes = saved.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    numbered = saved.withColumn(position_col, within).join(F.broadcast(offsets), "_range")
-    return numbered.withColumn(position_col, F.col(position_col) + F.col("_before")).drop("_range", "_before")
-
-
-def desc_key(c: Column | str) -> Column:
-    """Bucket key for a descending sort: NULLs (sorted last) map to +inf."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(-x.cast("double"), F.lit(float("inf")))
-
-
-def asc_key(c: Column | str) -> Column:
-    """Bucket key for an ascending, NULLs-last sort."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(x.cast("double"), F.lit(float("inf")))
-
-
-def date_key(c: Column | str) -> Column:
-    """Bucket key for an ascending, NULLs-last sort on a date column."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.unix_date(x).cast("double"), F.lit(float("inf")))
+    """Number all rows 1.. in ``order_by`` order."""
+    return sequence(df, order_by, position_col=position_col)
 
 
 def top_n_with_ties(

@@ -12,8 +12,8 @@ de-duplicating shuffle (on the four place codes, which identify an edge).
 Every roll-up is a ``groupBy`` with map-side partial aggregation, so a hot
 destination is reduced per partition before it moves.  Results are one row
 per state, county or market; rankings over them use
-:func:`civitas.operators.sequence`, which checks the row count before it
-orders in one task and buckets the sort otherwise.  The market crosswalk
+:func:`civitas.operators.sequence`, which numbers ranges of the order in
+parallel.  The market crosswalk
 and county outlines are fixed-size lookups joined after aggregation (the
 crosswalk by size-checked broadcast), and shares use a one-row total attached
 by broadcast cross join.
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions import albers_xy, name_columns, not_in_keep_null, place_code, ratio, sign_class, strict_sum, sum_or_zero
-from civitas.operators import asc_key, desc_key, rescale_fill, sequence, top_n_with_ties
+from civitas.operators import rescale_fill, sequence, top_n_with_ties
 from civitas.plans import sql as q
-from civitas.sources import checkpoint_table, read_table
+from civitas.sources import read_table
 from civitas.sources.schemas import COUNTY_FLOWS, FLOW_COLUMNS, MARKET_CROSSWALK
 
 # The focus area: five counties of one state.
@@ -127,9 +127,9 @@ def with_share(totals: DataFrame, value: str, out: str) -> DataFrame:
     return totals.crossJoin(F.broadcast(grand)).withColumn(out, ratio(F.col(value), F.col("_grand"))).drop("_grand")
 
 
-def ranked(totals: DataFrame, order_by, bucket_key, position_col: str = "rank") -> DataFrame:
+def ranked(totals: DataFrame, order_by, position_col: str = "rank") -> DataFrame:
     """Number the rows of a roll-up 1.. in ``order_by`` order, without a one-task sort of unbounded input."""
-    return sequence(checkpoint_table(totals), order_by=order_by, bucket_key=bucket_key, position_col=position_col)
+    return sequence(totals, order_by, position_col=position_col)
 
 
 def by_state(edges: DataFrame, measure: str, descending: bool = True) -> DataFrame:
@@ -138,8 +138,7 @@ def by_state(edges: DataFrame, measure: str, descending: bool = True) -> DataFra
     totals = with_share(totals, "total_state", "pct")
     total = F.col("total_state")
     order = [total.desc() if descending else total.asc(), F.col("state_name_geo_b").asc_nulls_last()]
-    key = desc_key("total_state") if descending else asc_key("total_state")
-    return ranked(totals, order, key).select("state_name_geo_b", "total_state", "pct", "rank")
+    return ranked(totals, order).select("state_name_geo_b", "total_state", "pct", "rank")
 
 
 def top_states_per_origin(edges: DataFrame, origin: Sequence[str], measure: str = OUT, n: int = TOP_N) -> DataFrame:
@@ -163,7 +162,7 @@ def target_counties(edges: DataFrame, target_state: str = TARGET_STATE) -> DataF
     totals = rows.groupBy("county_fips_full", "county_name_geo_b").agg(sum_or_zero(OUT).alias("total_flow"))
     totals = with_share(totals, "total_flow", "pct_of_total_flow")
     order = [F.col("total_flow").desc(), F.col("county_fips_full").asc(), F.col("county_name_geo_b").asc_nulls_last()]
-    return ranked(totals, order, desc_key("total_flow")).select(
+    return ranked(totals, order).select(
         "county_fips_full", "county_name_geo_b", "total_flow", "pct_of_total_flow", "rank"
     )
 
@@ -187,7 +186,7 @@ def target_markets(edges: DataFrame, crosswalk: DataFrame, target_state: str = T
     totals = to_markets(per_county, crosswalk).groupBy("media_market").agg(F.sum("flow").alias("total_flow"))
     totals = with_share(totals, "total_flow", "pct_of_total_flow")
     order = [F.col("total_flow").desc(), F.col("media_market").asc()]
-    return ranked(totals, order, desc_key("total_flow")).select("media_market", "total_flow", "pct_of_total_flow", "rank")
+    return ranked(totals, order).select("media_market", "total_flow", "pct_of_total_flow", "rank")
 
 
 def target_map(shapes: DataFrame, counties: DataFrame, state_abbv: str = TARGET_STATE_ABBV) -> DataFrame:
@@ -224,7 +223,7 @@ def net_by_market(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
     per_county = per_place(edges, {"flow": sum_or_zero(NET)})
     totals = to_markets(per_county, crosswalk).groupBy("media_market").agg(F.sum("flow").alias("total_flow"))
     order = [F.col("total_flow").asc(), F.col("media_market").asc()]
-    return ranked(totals, order, asc_key("total_flow")).select("media_market", "total_flow", "rank")
+    return ranked(totals, order).select("media_market", "total_flow", "rank")
 
 
 def exchange_ratio(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -235,7 +234,7 @@ def exchange_ratio(edges: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     totals = totals.withColumn("index", ratio(F.col("total_flow_from_focus"), F.col("total_flow_to_focus")))
     order = [F.col("total_flow_from_focus").desc(), F.col("media_market").asc()]
-    return ranked(totals, order, desc_key("total_flow_from_focus"), "position").select(
+    return ranked(totals, order, "position").select(
         "media_market", "total_flow_from_focus", "total_flow_to_focus", "index", "position"
     )
 
@@ -247,7 +246,7 @@ def exchange_leaders(ratios: DataFrame, floor: float = EXCHANGE_FLOOR) -> DataFr
         F.coalesce(F.abs(index) != F.lit(float("inf")), F.lit(True)) & (F.col("total_flow_from_focus") > F.lit(floor))
     ).drop("position")
     order = [index.desc_nulls_last(), F.col("media_market").asc()]
-    return ranked(rows, order, desc_key("index"), "position").select(
+    return ranked(rows, order, "position").select(
         "media_market", "total_flow_from_focus", "total_flow_to_focus", "index", "position"
     )
 

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions import in_date_range, mdy_unreadable, month_start, parse_mdy, parse_update_time, recode
-from civitas.operators import date_key, latest_per_key, sequence, series_panels
+from civitas.operators import latest_per_key, sequence, series_panels
 from civitas.plans import sql as q
-from civitas.sources import checkpoint_table, read_table, replace_partition
+from civitas.sources import read_table, replace_partition
 
 COMPLETED = "5. Completed Construction"
 NEW_BUILDING = "New Building"
@@ -103,9 +103,8 @@ def new_buildings(typed: DataFrame, job_type: str = NEW_BUILDING) -> DataFrame:
         "job_number", "job_status", "date_permit", "date_complt", "boro"
     )
     return sequence(
-        checkpoint_table(rows),
+        rows,
         order_by=[F.col("date_permit").asc_nulls_last(), F.col("job_number").asc()],
-        bucket_key=date_key("date_permit"),
         position_col="position",
     )
 

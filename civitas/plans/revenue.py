@@ -37,9 +37,9 @@ from civitas.functions import (
     strict_sum,
     strip_blanks,
 )
-from civitas.operators import attach_single_row, broadcast_if_small, desc_key, pivot_wide, sequence, series_panels, stacked_bands
+from civitas.operators import attach_single_row, pivot_wide, sequence, series_panels, stacked_bands
 from civitas.plans import sql as q
-from civitas.sources import checkpoint_table, read_table
+from civitas.sources import read_table
 from civitas.sources.schemas import REVENUE_NON_SOURCES, REVENUE_SOURCES
 
 START_YEAR = 1980
@@ -71,25 +71,21 @@ def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> Da
     """Wide report text to ``(jurisdiction_id, year, tax_source, label, total_value)``.
 
     ``tax_source`` is the column name as written and ``label`` its humanized
-    form (``Personal Income General Fund Revenue``).  Rows whose year text is
-    not an integer have no place in a time series and are left out (they are
-    reported by :func:`quarantine`).  A re-sent year differs from its copy in
-    text format only, so the copies clean to the same values and are folded
-    into one row per ``(jurisdiction_id, year, tax_source)``.
+    form (``Personal Income General Fund Revenue``).  A year text that is not an
+    integer gives NULL, which counts as one more year, after all others.  A
+    re-sent report counts once; where its values differ, the report with the
+    greatest ones, compared source by source, counts as a whole.
     """
+    year = year_of("year").alias("year")
+    values = F.struct(*[parse_accounting(c).alias(c) for c in sources])
+    # Reports are folded while wide and before the shuffle, then unpivoted.
+    reports = wide.select("jurisdiction_id", year, values.alias("report"))
+    once = reports.groupBy("jurisdiction_id", "year").agg(F.max("report").alias("report"))
     cells = F.array(*[
-        F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col(c).alias("raw"))
+        F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col("report")[c].alias("total_value"))
         for c in sources
     ])
-    # Unpivot the text first, so the cleaning rule is one expression over one
-    # column and the whole stage stays inside generated code.
-    cells_long = wide.select("jurisdiction_id", year_of("year").alias("year"), F.inline(cells))
-    cells_long = cells_long.where(F.col("year").isNotNull()).withColumn("total_value", parse_accounting("raw"))
-    # Copies are folded by a partial aggregate before the shuffle, so however
-    # often a report is re-sent, each (jurisdiction, year, source) moves once.
-    return cells_long.groupBy("jurisdiction_id", "year", "tax_source", "label").agg(
-        F.max("total_value").alias("total_value")
-    )
+    return once.select("jurisdiction_id", "year", F.inline(cells))
 
 
 def labelled(long: DataFrame) -> DataFrame:
@@ -103,7 +99,8 @@ def yearly_change(long: DataFrame, by: Sequence[str] = SERIES, drop_source: str
     ``by=[]`` reproduces an ungrouped lag over the whole table, where a
     series' first year is divided by the previous series' last year.
     """
-    order = [F.col("year")] if by else [F.col("tax_source"), F.col("year")]
+    last = F.col("year").asc_nulls_last()
+    order = [last] if by else [F.col("tax_source"), last]
     w = Window.partitionBy(*by).orderBy(*order)
     out = labelled(long).withColumn(
         "change_from_previous_year", change_ratio(F.col("total_value"), F.lag("total_value").over(w))
@@ -148,7 +145,7 @@ def share_shift(share_rows: DataFrame, start_year: int = START_YEAR, end_year: i
 
 def index_to_first(df: DataFrame, value: str, out: str, by: Sequence[str] = SERIES, order: str = "year") -> DataFrame:
     """``value`` over the value of the series' earliest row; a NULL first value blanks the series."""
-    first = F.first(F.col(value), ignorenulls=False).over(Window.partitionBy(*by).orderBy(order))
+    first = F.first(F.col(value), ignorenulls=False).over(Window.partitionBy(*by).orderBy(F.asc_nulls_last(order)))
     return df.withColumn(out, ratio(F.col(value), first))
 
 
@@ -174,7 +171,7 @@ def log_trend(long: DataFrame, sources: Sequence[str] | None = TREND_SOURCES) ->
         rows = rows.where(F.col("tax_source").isin(list(sources)))
     else:
         rows = rows.where(F.col("tax_source") != F.lit(FINANCIAL_CORPORATION))
-    t = F.row_number().over(Window.partitionBy(*SERIES).orderBy("year")).cast("double")
+    t = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last("year"))).cast("double")
     numbered = rows.withColumn("t", t).withColumn(
         "log_value", F.when(F.col("total_value") > 0, F.log(F.col("total_value")))
     )
@@ -230,13 +227,11 @@ def deflator(price: DataFrame, base_year: int = BASE_YEAR, first_year: int = FIR
 def real_growth(index_rows: DataFrame, deflators: DataFrame) -> DataFrame:
     """Revenue in base-year dollars, indexed to the first year with a deflator.
 
-    The deflator table has one row per year, and a join on ``year`` has few
-    distinct keys, so it is broadcast after its rows are counted
-    (:func:`civitas.operators.broadcast_if_small`) instead of shuffling the
-    revenue rows into one task per year.
+    The deflator table has one row per year, so Spark broadcasts it by its size;
+    should it ever be too large for that, adaptive execution splits the years
+    with many revenue rows.
     """
-    lookup = broadcast_if_small(deflators.select("year", "adjustment"))
-    joined = index_rows.join(lookup, "year", "inner")
+    joined = index_rows.join(deflators.select("year", "adjustment"), "year", "inner")
     joined = joined.withColumn("adjusted_dollars", ratio(F.col("total_value"), F.col("adjustment")))
     return index_to_first(joined, "adjusted_dollars", "index_first").select(
         "jurisdiction_id", "year", "tax_source", "total_value", "adjustment", "adjusted_dollars", "index_first"
@@ -302,7 +297,7 @@ def quarantine(wide: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text"), accounting_unreadable(c).alias("bad"))
         for c in columns
     ] + [
-        F.struct(F.lit("year").alias("column_name"), F.col("year").alias("raw_text"), year_of("year").isNull().alias("bad"))
+        F.struct(F.lit("year").alias("column_name"), F.col("year").alias("raw_text"), (F.col("year").isNotNull() & year_of("year").isNull()).alias("bad"))
     ])
     exploded = wide.select("jurisdiction_id", F.col("year").alias("year_text"), F.inline(cells))
     return exploded.where("bad").drop("bad").distinct()
@@ -311,7 +306,7 @@ def quarantine(wide: DataFrame) -> DataFrame:
 def source_growth_ranking(real: DataFrame, tax_source: str = PROPERTY, year: int = SNAPSHOT_YEAR) -> DataFrame:
     """Jurisdictions ranked by one source's real index in one year.
 
-    The ranking spans all jurisdictions, so it uses the bucketed
+    The ranking spans all jurisdictions, so it uses
     :func:`civitas.operators.sequence` rather than a single-task window.
     """
     x = F.col("index_first")
@@ -319,11 +314,9 @@ def source_growth_ranking(real: DataFrame, tax_source: str = PROPERTY, year: int
         (F.col("tax_source") == F.lit(tax_source)) & (F.col("year") == F.lit(year))
         & x.isNotNull() & (F.abs(x) != F.lit(float("inf")))
     ).select("jurisdiction_id", "index_first")
-    rows = checkpoint_table(rows)
     return sequence(
         rows,
         order_by=[x.desc(), F.col("jurisdiction_id").asc()],
-        bucket_key=desc_key("index_first"),
         position_col="rank",
     ).select("jurisdiction_id", "index_first", "rank")
 
@@ -435,15 +428,14 @@ def _label_sql(name: str) -> str:
 
 _LONG = (
     "long AS (SELECT jurisdiction_id, year, t.tax_source, t.label, t.total_value FROM ("
-    "SELECT jurisdiction_id, year, "
-    + ", ".join(f"max(v_{c}) AS {c}" for c in REVENUE_SOURCES)
-    + " FROM (SELECT jurisdiction_id, "
+    "SELECT * FROM (SELECT jurisdiction_id, "
     + _year_sql("year")
     + " AS year, "
     + ", ".join(f"{q.accounting(c)} AS v_{c}" for c in REVENUE_SOURCES)
-    + " FROM revenue_wide) WHERE year IS NOT NULL GROUP BY jurisdiction_id, year) w"
-    + " CROSS JOIN LATERAL (VALUES "
-    + ", ".join(f"('{c}', {_label_sql(c)}, w.{c})" for c in REVENUE_SOURCES)
+    + " FROM revenue_wide) QUALIFY row_number() OVER (PARTITION BY jurisdiction_id, year ORDER BY "
+    + ", ".join(f"v_{c} DESC NULLS LAST" for c in REVENUE_SOURCES)
+    + ") = 1) w CROSS JOIN LATERAL (VALUES "
+    + ", ".join(f"('{c}', {_label_sql(c)}, w.v_{c})" for c in REVENUE_SOURCES)
     + ") AS t(tax_source, label, total_value))"
 )
 
@@ -578,4 +570,4 @@ QUARANTINE_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"SELECT jurisdiction_id, year AS year_text, '{c}' AS column_name, {c} AS raw_text FROM revenue_wide "
     f"WHERE {c} IS NOT NULL AND {q.trimmed(c)} <> '' AND {q.accounting(c)} IS NULL"
     for c in _QUARANTINE_COLUMNS
-) + f" UNION ALL SELECT jurisdiction_id, year, 'year', year FROM revenue_wide WHERE {_year_sql('year')} IS NULL)"
+) + f" UNION ALL SELECT jurisdiction_id, year, 'year', year FROM revenue_wide WHERE year IS NOT NULL AND {_year_sql('year')} IS NULL)"

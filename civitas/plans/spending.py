@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions import normalize_code, normalize_key, number_text_unreadable, parse_number, ratio, title_case
-from civitas.operators import asc_key, desc_key, join_null_safe, sequence, stacked_bands
+from civitas.operators import join_null_safe, sequence, stacked_bands
 from civitas.plans import sql as q
 from civitas.sources import checkpoint_table, read_table
 
@@ -98,7 +98,6 @@ def rank_agencies(totals: DataFrame, by_year: bool = False) -> DataFrame:
     ranked = sequence(
         per_agency,
         order_by=[F.col("total_dec").desc(), F.col("agency_key").asc_nulls_last()],
-        bucket_key=desc_key("total_dec"),
         partition_by=parts,
         running=F.col("total_dec"),
         position_col="rank",
@@ -126,7 +125,6 @@ def head_agencies(ranking: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     head = sequence(
         head,
         order_by=[F.col("total_expenditures").asc(), F.col("agency_name").asc_nulls_last()],
-        bucket_key=asc_key("total_expenditures"),
         position_col="bar_position",
     )
     return head.select(
@@ -196,9 +194,8 @@ def mix_bands(ranked: DataFrame) -> DataFrame:
     """Stacked bar bounds per label, and bar positions counted from rank."""
     banded = stacked_bands(ranked, ["agency_name"], "expenditure_type", "pct")
     bars = sequence(
-        checkpoint_table(ranked.select("agency_name", "rank").distinct()),
+        ranked.select("agency_name", "rank").distinct(),
         order_by=[F.col("rank").desc(), F.col("agency_name").asc_nulls_last()],
-        bucket_key=desc_key("rank"),
         position_col="position",
     )
     return join_null_safe(banded, bars.drop("rank"), ["agency_name"]).select(

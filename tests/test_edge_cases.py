@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions import albers_xy, in_date_range
 from civitas.plans import flows, housing, revenue, spending
+from civitas.sources.schemas import REVENUE_WIDE
 
 
 def totals_frame(spark, rows):
@@ -313,3 +314,26 @@ def test_exchange_ratio_margin(spark):
     assert m1["index_moe"] == pytest.approx(math.sqrt(10.0**2 + 2.4**2 * 5.0**2) / 50.0)
     # Nobody came in from M2: the ratio is infinite and has no margin.
     assert got["M2"]["index"] == math.inf and got["M2"]["index_moe"] is None
+
+
+def _report(spark, rows):
+    """Made-up reports: ``(jurisdiction, year text, property text, other taxes text)``, all else NULL."""
+    df = spark.createDataFrame(rows, "jurisdiction_id long, year string, property string, other_taxes string")
+    missing = [f for f in REVENUE_WIDE.fields if f.name not in df.columns]
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
+
+def test_one_whole_report_counts_and_reports_without_year_stay(spark):
+    wide = _report(spark, [(1, "2000", "5", "1"), (1, " 2000 ", "4", "9"), (1, None, "7", None), (1, "soon", "7", None), (1, "2001", "10", "(2)")])
+    long = revenue.long_values(wide)
+    got = {(r["year"], r["tax_source"]): r["total_value"] for r in long.collect()}
+    assert len(got) == long.count() == 3 * 13
+    assert (got[2000, "property"], got[2000, "other_taxes"], got[2001, "other_taxes"]) == (5.0, 1.0, -2.0)
+    changes = revenue.yearly_change(long).where("tax_source = 'Property'")
+    assert {r["year"]: r["change_from_previous_year"] for r in changes.collect()} == {2000: None, 2001: 1.0, None: pytest.approx(-0.3)}
+
+
+def test_unreadable_revenue_cells_are_reported_once(spark):
+    wide = _report(spark, [(1, "2000", "$5", "12d"), (1, "2000", "$5", "12d"), (2, "soon", "-(5)", "(5)"), (3, None, "", "1")])
+    got = sorted((r["jurisdiction_id"], r["column_name"], r["raw_text"]) for r in revenue.quarantine(wide).collect())
+    assert got == [(1, "other_taxes", "12d"), (1, "property", "$5"), (2, "property", "-(5)"), (2, "year", "soon")]

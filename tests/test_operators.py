@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import random
 
 import pytest
@@ -13,8 +11,6 @@ from pyspark.sql.utils import AnalysisException
 
 from civitas.operators import (
     attach_single_row,
-    broadcast_if_small,
-    desc_key,
     drop_columns,
     drop_missing,
     index_to_first_overall,
@@ -35,34 +31,25 @@ from civitas.operators import (
 )
 
 
-def test_bucketed_sequence_equals_single_window(spark):
+@pytest.mark.parametrize("groups", [["g"], []])
+def test_sequence_equals_a_plain_window(spark, groups):
+    """With NULL groups, NULL running values and a third of the rows tied on the value."""
     rng = random.Random(7)
-    rows = [(g, i, float(rng.randint(-50, 50))) for g in ("a", "b") for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, id long, v double")
-    order = [F.col("v").desc(), F.col("id").asc()]
-    bucketed = sequence(df, order, desc_key("v"), ["g"], running=F.col("v"), position_col="pos",
-                        running_col="run", total_col="tot", buckets=16)
-    w = Window.partitionBy("g").orderBy(*order)
+    rows = [(rng.choice(["a", "b", None]), i, rng.choice([7, None, rng.randint(-50, 50)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id long, v long").withColumn("v", F.col("v").cast("decimal(20,2)"))
+    order = [F.col("v").desc_nulls_first(), F.col("id")]
+    w = Window.partitionBy(*groups).orderBy(*order)
     plain = df.select(
-        "g", "id",
-        F.row_number().over(w).cast("long").alias("pos"),
+        "g", "id", F.row_number().over(w).alias("pos"),
         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
-        F.sum("v").over(Window.partitionBy("g")).alias("tot"),
+        F.sum("v").over(Window.partitionBy(*groups)).alias("tot"),
     )
-    got = sorted(bucketed.select("g", "id", "pos", "run", "tot").collect())
-    want = sorted(plain.collect())
-    assert got == want
-
-
-def test_bucketed_sequence_keeps_null_groups_and_null_values(spark):
-    rows = [(g, i, None if i % 5 == 0 else float(i % 3)) for g in ("a", None) for i in range(900)]
-    df = spark.createDataFrame(rows, "g string, id long, v double")
-    order = [F.col("v").desc_nulls_last(), F.col("id")]
-    columns = ["g", "id", "pos", "run", "tot"]
-    plain, bucketed = (
-        sequence(df, order, desc_key("v"), ["g"], F.col("v"), "pos", "run", "tot", buckets=n).select(columns) for n in (1, 16)
-    )
-    assert bucketed.count() == len(rows) and bucketed.exceptAll(plain).count() == 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sequence(df, order, groups, F.col("v"), "pos", "run", "tot").select(plain.columns).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(got, key=lambda r: r["id"]) == sorted(plain.collect(), key=lambda r: r["id"])
 
 
 def test_rows_are_numbered_in_order_across_ranges(spark):
@@ -71,15 +58,6 @@ def test_rows_are_numbered_in_order_across_ranges(spark):
     assert [r["position"] for r in got] == list(range(1, 201)) and got[0]["k"] == "k000" and got[-1]["k"] is None
 
 
-def test_sequence_without_groups_uses_buckets(spark):
-    df = spark.createDataFrame([(i, float(i % 7)) for i in range(500)], "id long, v double")
-    out = sequence(df, [F.col("v").desc(), F.col("id")], desc_key("v"), buckets=8)
-    positions = [r["position"] for r in out.orderBy("position").collect()]
-    assert positions == list(range(1, 501))
-    first = out.where("position = 1").first()
-    assert first["v"] == 6.0 and first["id"] == 6
-
-
 def test_top_n_keeps_ties_and_drops_nulls(spark):
     df = spark.createDataFrame(
         [("c", "s1", 5.0), ("c", "s2", 5.0), ("c", "s3", 4.0), ("c", "s4", None)], "g string, s string, v double"
@@ -188,24 +166,3 @@ def test_order_categories_by_mean(spark):
     )
     got = [(r["label"], r["category_order"]) for r in order_categories(df, "label", "key").orderBy("category_order").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3), ("d", 4)]
-
-
-def _plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_broadcast_hint_only_below_measured_size(spark):
-    big = spark.range(5000).withColumn("k", F.col("id") % 3)
-    lookup = spark.range(3).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_small(lookup, max_rows=10), "k")
-        assert "BroadcastHashJoin" in _plan_text(hinted)
-        plain = big.join(broadcast_if_small(lookup, max_rows=2), "k")
-        assert "BroadcastHashJoin" not in _plan_text(plain)
-        assert hinted.count() == plain.count() == 5000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
