@@ -337,3 +337,16 @@ def test_unreadable_revenue_cells_are_reported_once(spark):
     wide = _report(spark, [(1, "2000", "$5", "12d"), (1, "2000", "$5", "12d"), (2, "soon", "-(5)", "(5)"), (3, None, "", "1")])
     got = sorted((r["jurisdiction_id"], r["column_name"], r["raw_text"]) for r in revenue.quarantine(wide).collect())
     assert got == [(1, "other_taxes", "12d"), (1, "property", "$5"), (2, "property", "-(5)"), (2, "year", "soon")]
+
+
+def test_outflow_to_the_counties_and_markets_of_one_state(spark):
+    # Made-up movers: two edges to one county, one to another, one to a state that isn't asked for.
+    edges = spark.createDataFrame(
+        [("Here", "012", "001", "A", 30.0), ("Here", "012", "001", "A", 30.0), ("Here", "012", "003", "B", 20.0), ("There", "013", "001", "C", 9.0)],
+        f"state_name_geo_b string, state_code_geo_b string, fips_county_code_geo_b string, county_name_geo_b string, {flows.OUT} double",
+    )
+    counties = flows.target_counties(edges, "Here")
+    got = [(r["county_name_geo_b"], r["total_flow"], r["pct_of_total_flow"], r["rank"]) for r in counties.orderBy("rank").collect()]
+    assert got == [("A", 60.0, 0.75, 1), ("B", 20.0, 0.25, 2)]
+    crosswalk = counties.select(F.col("county_fips_full").alias("county_fips"), F.lit("M").alias("media_market"))
+    assert [tuple(r) for r in flows.target_markets(edges, crosswalk, "Here").collect()] == [("M", 80.0, 1.0, 1)]
