@@ -1,8 +1,8 @@
 """Allowing or blocking urls by rules and, where none fits, by templates of their paths.
 
 Per host, paths form a tree of segments.  Segments that vary (they hold digits,
-or are one of very many under the same parent) become wildcards, which turns
-paths into templates.  Urls that a rule decides are the labels: a template's
+or few of the urls under the same parent) become wildcards, which turns paths
+into templates.  Urls that a rule decides are the labels: a template's
 share of allowed ones is smoothed towards that of the same template on all hosts
 and then of all urls.  Sibling branches whose shares differ by no more than
 chance are merged and judged by their common counts.
@@ -29,7 +29,7 @@ RULES = (
 )
 # A template names so many segments; all that follow them share a wildcard.
 DEPTH = 4
-# More different segments than this under one parent are variable.
+# A parent names at most so many branches: those that hold at least one in so many of its urls.
 MOST_BRANCHES = 50
 # Tasks among which the branches of one parent are dealt.
 SHARES = 32
@@ -65,26 +65,45 @@ def path_shape(path: Column) -> Column:
     return F.when(F.size(segments) > DEPTH, F.array_append(shape, F.lit("**"))).otherwise(shape)
 
 
+def share_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SHARES)).cast("int")
+
+
+def for_each_share(df: DataFrame) -> DataFrame:
+    return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
+def frequent_branches(branches: DataFrame) -> DataFrame:
+    """``(host, template, named)`` from ``branches(host, template, segment, urls)``: the segments that keep their name.
+
+    Parents without rare branches are left out, as all of theirs do.
+    """
+    parents = branches.groupBy("host", "template").agg(F.sum("urls").alias("all_urls"), F.min("urls").alias("fewest"))
+    parents = for_each_share(parents.where(F.col("fewest") * MOST_BRANCHES < F.col("all_urls")).drop("fewest"))
+    dealt = branches.withColumn("share", share_of("segment")).join(parents, ["host", "template", "share"])
+    frequent = F.when(F.col("urls") * MOST_BRANCHES >= F.col("all_urls"), F.col("segment"))
+    return dealt.groupBy("host", "template").agg(F.collect_list(frequent).alias("named"))
+
+
 def path_templates(shapes: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to ``shapes(host, shape, ...)``, one tree level after the other.
+    """Add ``parent`` and ``template`` to ``shapes(host, shape, urls, ...)``, one tree level after the other.
 
-    Each parent with very many branches is sent to ``SHARES`` tasks, among
-    which the branches of a host are dealt, so a very large host is no one
-    task's work.
+    Each parent with rare branches is sent to ``SHARES`` tasks, among which the
+    branches of a host are dealt, so a very large host is no one task's work.
     """
     shapes = shapes.withColumns({"parent": F.lit(""), "template": F.lit("")})
     for level in range(DEPTH):
         shapes = shapes.withColumn("segment", F.get("shape", F.lit(level)))
-        branches = shapes.where("segment IS NOT NULL").select("host", "template", "segment").distinct()
-        wide = branches.groupBy("host", "template").count().where(F.col("count") > MOST_BRANCHES)
-        wide = wide.select("host", "template", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), F.lit(True).alias("wide"))
-        shapes = shapes.withColumn("share", F.pmod(F.xxhash64("shape"), F.lit(SHARES)).cast("int")).join(wide, ["host", "template", "share"], "left")
-        name = F.when(F.col("wide"), F.lit(WILDCARD)).otherwise(F.col("segment"))
+        branches = shapes.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("urls"))
+        named = for_each_share(frequent_branches(branches))
+        shapes = shapes.withColumn("share", share_of("shape")).join(named, ["host", "template", "share"], "left")
+        rare = ~F.array_contains("named", F.col("segment"))
+        name = F.when(rare, F.lit(WILDCARD)).otherwise(F.col("segment"))
         deeper = F.col("segment").isNotNull()
-        shapes = shapes.withColumns({
+        shapes = stored(shapes.withColumns({
             "parent": F.when(deeper, F.col("template")).otherwise(F.col("parent")),
             "template": F.when(deeper, F.concat("template", F.lit("/"), name)).otherwise(F.col("template")),
-        }).drop("segment", "wide", "share")
+        }).drop("segment", "named", "share"), "url-templates")
     rest = F.when(F.size("shape") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
     return shapes.withColumn("template", rest)
 
@@ -122,8 +141,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, l
     ruled = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = F.col("fit").isNotNull().cast("long")
     allowed = F.coalesce((F.col("fit.verdict") == "allow").cast("long"), F.lit(0))
-    shapes = stored(ruled.groupBy("host", "shape").agg(F.sum(labelled).alias("n"), F.sum(allowed).alias("allowed")), "url-shapes")
-    tree = stored(path_templates(shapes), "url-templates")
+    sums = F.count("*").alias("urls"), F.sum(labelled).alias("n"), F.sum(allowed).alias("allowed")
+    tree = path_templates(stored(ruled.groupBy("host", "shape").agg(*sums), "url-shapes"))
     counts = tree.groupBy("host", "parent", "template").agg(F.sum("n").alias("n"), F.sum("allowed").alias("allowed"))
     purity = tree.select("host", "shape", "template").join(template_purity(counts), ["host", "template"])
     judged = ruled.join(purity, ["host", "shape"])

@@ -223,6 +223,18 @@ def test_urls_by_rule_and_by_template(spark):
     assert got[0]["verdict"] == "block" and got[3]["verdict"] == "allow" and got[47]["verdict"] == "block"
 
 
+def test_frequent_sections_keep_their_name_beside_many_rare_ones(spark):
+    def section(rare):
+        rows = [f"http://a.org/x/{i}" for i in range(2000)] + [f"http://b.com/de/{i}" for i in range(200)] + [f"http://b.com/fr/{i}" for i in range(50)]
+        rows += [f"http://b.com/en/{i}" for i in range(600)] + [f"http://b.com/{'abcdefgh'[i % 8]}{'xyz' * (i // 8)}/1" for i in range(rare)]
+        judged = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"))
+        got = judged.where("path LIKE '/en/%'").select("template", "verdict").distinct().collect()
+        return [tuple(r) for r in got], judged.where("host = 'b.com'").select("template").distinct().count()
+
+    assert section(8) == ([("/en/*", "allow")], 4)
+    assert section(80) == ([("/en/*", "allow")], 4)
+
+
 def test_conversations_read_back(spark):
     # Made up: turns that hold the template's own marks, escapes and line breaks.
     talk = [("system", "Be </turn> brief."), ("user", "\\<turn user>\n hi"), ("assistant", "a\\/turn> \n</turn>\n"), ("user", None), ("assistant", "word " * 600), ("assistant", "end"), (None, "x>")] * 3
