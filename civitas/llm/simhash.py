@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.components import components
-from civitas.llm.store import stored
+from civitas.llm.store import free_name, stored
 from civitas.sources.tables import table_path
 
 SHINGLE_WORDS = 4
@@ -149,6 +149,15 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id names its near-duplicate group; columns stay as they are."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each near-duplicate group, that with the least id; columns stay as they are.
+
+    Rows without an id come last.  Rows are told apart by a number of their
+    own, so ids may repeat or be missing.  The numbered rows are saved, as a
+    second reading of ``docs`` could number them otherwise.
+    """
+    number = free_name(docs, "row_number")
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(number).alias("number"))
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle, distance)
+    kept = groups.where("doc_id.number = component_id.number").select(F.col("doc_id.number").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)

@@ -81,6 +81,14 @@ def test_near_copies_of_texts(docs):
     assert kept.columns == docs.columns and {0, 4, 8, 13} <= set(by_id(kept)) and not {1, 5, 9, 14} & set(by_id(kept))
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    # Made up: ids are missing or repeated.
+    a, b, c, d = ("red fish swims in the cold river", "seven tall towers guard an old bridge", "bread rises slowly near warm ovens", "nobody heard that violin last night")
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (3, d), (None, c), (5, c), (None, None), (9, "")]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(r) for r in kept.collect()) == Counter([(None, a), (None, b), (3, c), (3, d), (9, "")])
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 5000, dtype=np.uint64))
     for n in (0, 1, 2, len(keys)):
