@@ -27,7 +27,7 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# A template names so many segments; all that follow them share a wildcard.
+# Templates name so many segments, and more only where labels under them differ; all that follow share a wildcard.
 DEPTH = 4
 # A parent names at most so many branches: those that hold at least one in so many of its urls.
 MOST_BRANCHES = 50
@@ -59,14 +59,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def path_shape(path: Column) -> Column:
-    """A path's first segments with digits as wildcards, and ``**`` for all that follow."""
+    """A path's segments, with those that hold digits as wildcards."""
     segments = F.array_remove(F.split(path, "/"), "")
-    shape = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(s))
-    return F.when(F.size(segments) > DEPTH, F.array_append(shape, F.lit("**"))).otherwise(shape)
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(s))
 
 
-def share_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(SHARES)).cast("int")
+def share_of(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SHARES)).cast("int")
 
 
 def for_each_share(df: DataFrame) -> DataFrame:
@@ -85,27 +84,46 @@ def frequent_branches(branches: DataFrame) -> DataFrame:
     return dealt.groupBy("host", "template").agg(F.collect_list(frequent).alias("named"))
 
 
-def path_templates(shapes: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to ``shapes(host, shape, urls, ...)``, one tree level after the other.
+def name_segment(shapes: DataFrame, level: int) -> DataFrame:
+    """Lengthen each row's ``template`` by its segment at ``level``.
 
     Each parent with rare branches is sent to ``SHARES`` tasks, among which the
     branches of a host are dealt, so a very large host is no one task's work.
     """
-    shapes = shapes.withColumns({"parent": F.lit(""), "template": F.lit("")})
-    for level in range(DEPTH):
-        shapes = shapes.withColumn("segment", F.get("shape", F.lit(level)))
-        branches = shapes.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("urls"))
-        named = for_each_share(frequent_branches(branches))
-        shapes = shapes.withColumn("share", share_of("shape")).join(named, ["host", "template", "share"], "left")
-        rare = ~F.array_contains("named", F.col("segment"))
-        name = F.when(rare, F.lit(WILDCARD)).otherwise(F.col("segment"))
-        deeper = F.col("segment").isNotNull()
-        shapes = stored(shapes.withColumns({
-            "parent": F.when(deeper, F.col("template")).otherwise(F.col("parent")),
-            "template": F.when(deeper, F.concat("template", F.lit("/"), name)).otherwise(F.col("template")),
-        }).drop("segment", "named", "share"), "url-templates")
-    rest = F.when(F.size("shape") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
-    return shapes.withColumn("template", rest)
+    shapes = shapes.withColumn("segment", F.get("shape", F.lit(level)))
+    named = for_each_share(frequent_branches(shapes.groupBy("host", "template", "segment").agg(F.sum("urls").alias("urls"))))
+    shapes = shapes.withColumn("share", share_of("shape")).join(named, ["host", "template", "share"], "left")
+    name = F.when(~F.array_contains("named", F.col("segment")), F.lit(WILDCARD)).otherwise(F.col("segment"))
+    longer = {"parent": F.col("template"), "template": F.concat("template", F.lit("/"), name)}
+    return shapes.withColumns(longer).drop("segment", "named", "share")
+
+
+def mark_mixed(shapes: DataFrame) -> DataFrame:
+    """Add ``mixed``: whether on any host some labelled urls of the template can differ from all of them by more than chance."""
+    labels = shapes.groupBy("host", "template").agg(F.sum("allowed").alias("allowed"), (F.sum("n") - F.sum("allowed")).alias("blocked"))
+    mixed = labels.where((F.least("allowed", "blocked") > 0) & (F.greatest("allowed", "blocked") > SIMILAR**2))
+    mixed = for_each_share(mixed.select("template", F.lit(True).alias("mixed")).distinct())
+    shapes = shapes.withColumn("share", share_of("host", "shape")).join(mixed, ["template", "share"], "left").drop("share")
+    return shapes.withColumn("mixed", F.coalesce("mixed", F.lit(False)))
+
+
+def path_templates(shapes: DataFrame) -> DataFrame:
+    """Add ``parent`` and ``template`` to ``shapes(host, shape, urls, n, allowed)``, one tree level after the other.
+
+    Below ``DEPTH`` only templates with mixed labels go on, on all hosts alike,
+    so that hosts without labels find the same templates elsewhere.
+    """
+    going = shapes.withColumns({"parent": F.lit(""), "template": F.lit("")})
+    ended, going, level = going.where(F.size("shape") == 0), going.where(F.size("shape") > 0), 0
+    while not going.isEmpty():
+        named = stored(name_segment(going, level), "url-templates")
+        level += 1
+        ended, going = ended.unionByName(named.where(F.size("shape") == level)), named.where(F.size("shape") > level)
+        if level >= DEPTH:
+            marked = stored(mark_mixed(going), "url-templates")
+            rest = marked.where("NOT mixed").withColumn("template", F.concat("template", F.lit("/**")))
+            ended, going = ended.unionByName(rest.drop("mixed")), marked.where("mixed").drop("mixed")
+    return ended
 
 
 def smoothed(allowed: Column, n: Column, prior: Column) -> Column:

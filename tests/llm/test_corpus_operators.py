@@ -243,6 +243,15 @@ def test_frequent_sections_keep_their_name_beside_many_rare_ones(spark):
     assert section(80) == ([("/en/*", "allow")], 4)
 
 
+def test_templates_go_as_deep_as_labels_differ(spark):
+    rules = [("allow", "a.com", "/a/b/c/d/e/good/"), ("block", "a.com", "/a/b/c/d/e/bad/")]
+    rows = [f"http://{host}/a/b/c/d/e/{kind}/{i}" for host in ("a.com", "b.com") for kind in ("good", "bad") for i in range(20)] + ["http://b.com/v/w/x/y/z/1"]
+    judged = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules)
+    assert judged.count() == len(rows)
+    got = {tuple(r) for r in judged.where("host = 'b.com'").select("template", "verdict").collect()}
+    assert {("/a/b/c/d/e/good/**", "allow"), ("/a/b/c/d/e/bad/**", "block")} <= got and "/v/w/x/y/**" in {t for t, _ in got}
+
+
 def test_conversations_read_back(spark):
     # Made up: turns that hold the template's own marks, escapes and line breaks.
     talk = [("system", "Be </turn> brief."), ("user", "\\<turn user>\n hi"), ("assistant", "a\\/turn> \n</turn>\n"), ("user", None), ("assistant", "word " * 600), ("assistant", "end"), (None, "x>")] * 3
