@@ -12,6 +12,7 @@ Vocabulary and trees grow with the corpus and stay spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log10
 from zlib import crc32
 
 import numpy as np
@@ -240,7 +241,7 @@ def sum_block(shards: int):
         score = np.zeros(n)
         for distinct, at, text in parts:
             score += np.bincount(text, weights=values[np.searchsorted(grams, distinct)][at], minlength=n)
-        sums = {"n_tokens": total, "n_known": known.astype(np.int64), "log_counts": logs, "score": score}
+        sums = {"n_tokens": total, "n_known": known.astype(np.int64), "log_counts": logs, "score": score, "n_bytes": np.diff(starts)}
         return pa.table({"doc_id": docs["doc_id"], "learns": docs["learns"]} | sums)
 
     return run
@@ -251,8 +252,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``learns``, ``n_tokens`` (words and the text's end),
     ``n_known`` (tokens that training texts hold), ``train_tokens``,
-    ``base_score`` (log10 probability by add-one word frequencies) and
-    ``score`` (that by context trees).  A NULL text is an empty one, which has
+    ``base_score`` (log10 probability by add-one word frequencies), ``score``
+    (that by context trees) and ``bits_per_byte`` (the code length that
+    ``score`` stands for, by coded byte).  A NULL text is an empty one, which has
     its end as only token.  Without training texts every bit has one half.
     """
     shards = parts_of(docs)
@@ -265,11 +267,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     texts = blocks.where(f"shard = {HEAD}").select("block", "items")
     sums = texts.groupBy("block").cogroup(answers.select("block", "shard", "answer").groupBy("block")).applyInArrow(
-        sum_block(shards), f"doc_id {kind}, learns boolean, n_tokens long, n_known long, log_counts double, score double"
+        sum_block(shards), f"doc_id {kind}, learns boolean, n_tokens long, n_known long, log_counts double, score double, n_bytes long"
     )
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return sums.select(
-        "doc_id", "learns", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+        "doc_id", "learns", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        (-F.col("score") / F.lit(log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

@@ -190,6 +190,8 @@ def test_text_scores(docs):
         base = sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
+        coded = sum(len(w.encode()) + 1 for w in own)
+        assert got[i]["bits_per_byte"] == pytest.approx(-got[i]["score"] / log10(2) / coded)
 
 
 def test_quality_votes_on_held_out_texts(spark):
