@@ -9,7 +9,7 @@ from civitas.functions.dates import (
     parse_ymd,
     strip_midnight,
 )
-from civitas.functions.geo import albers_xy
+from civitas.functions.geo import albers_xy, distance_km
 from civitas.functions.names import clean_column_names, clean_names, humanize_name, name_columns, resolve_positions
 from civitas.functions.numbers import (
     accounting_unreadable,
@@ -43,7 +43,7 @@ from civitas.functions.text import (
 
 __all__ = [
     "accounting_unreadable", "albers_xy", "change_ratio", "clean_accounting_text",
-    "clean_column_names", "clean_names", "exact_sum", "format_percent", "format_thousands",
+    "clean_column_names", "clean_names", "distance_km", "exact_sum", "format_percent", "format_thousands",
     "humanize", "humanize_name", "in_date_range", "is_in_keep_null", "mdy_unreadable", "month_start",
     "name_columns", "nan_to_null", "normalize_code", "normalize_key", "not_in_keep_null",
     "number_text_unreadable", "parse_accounting", "parse_mdy", "parse_number",

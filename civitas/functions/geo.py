@@ -1,4 +1,4 @@
-"""Map geometry as column expressions.
+"""Map geometry as column expressions: a projection and distances.
 
 The equal-area projection is the spherical Albers conic from Snyder, *Map
 Projections: A Working Manual* (USGS Professional Paper 1395, 1987):
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # Standard parallels used by the county maps, and the projection origin.
 ALBERS_PARALLELS = (39.0, 45.0)
 ALBERS_ORIGIN = (23.0, -96.0)
+EARTH_RADIUS_KM = 6371.0
 
 
 def _col(c: Column | str) -> Column:
@@ -38,3 +39,12 @@ def albers_xy(
     rho = F.sqrt(F.lit(c) - F.lit(2.0 * n) * F.sin(F.radians(_col(lat)))) / F.lit(n)
     theta = F.lit(n) * (F.radians(_col(lon)) - F.lit(lon0))
     return rho * F.sin(theta), F.lit(rho0) - rho * F.cos(theta)
+
+
+def distance_km(lon_a: Column | str, lat_a: Column | str, lon_b: Column | str, lat_b: Column | str) -> Column:
+    """Great-circle distance between two points given in degrees, on a sphere (haversine form)."""
+    a, b = F.radians(_col(lat_a)), F.radians(_col(lat_b))
+    half = (b - a) / 2, F.radians(_col(lon_b) - _col(lon_a)) / 2
+    chord = F.pow(F.sin(half[0]), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(half[1]), 2)
+    # Rounding can lift the chord of opposite points above 1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))

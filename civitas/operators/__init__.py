@@ -1,5 +1,6 @@
 """DataFrame to DataFrame building blocks shared by the analyses."""
 
+from civitas.operators.chains import chain_groups
 from civitas.operators.charts import rescale_fill, series_panels, stacked_bands
 from civitas.operators.columns import (
     drop_columns,
@@ -13,6 +14,7 @@ from civitas.operators.columns import (
 )
 from civitas.operators.dedupe import distinct_rows, latest_per_key, one_row_per_key
 from civitas.operators.joins import attach_single_row, join_null_safe
+from civitas.operators.outlines import containing_outlines
 from civitas.operators.ranking import (
     order_positions,
     number_rows,
@@ -22,7 +24,7 @@ from civitas.operators.ranking import (
 from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 
 __all__ = [
-    "attach_single_row", "distinct_rows", "drop_columns",
+    "attach_single_row", "chain_groups", "containing_outlines", "distinct_rows", "drop_columns",
     "drop_missing", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
     "map_columns", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
     "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",

@@ -26,10 +26,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions import albers_xy, name_columns, not_in_keep_null, place_code, ratio, sign_class, strict_sum, sum_or_zero
-from civitas.operators import rescale_fill, sequence, top_n_with_ties
+from civitas.functions import albers_xy, distance_km, name_columns, not_in_keep_null, place_code, ratio, sign_class, strict_sum, sum_or_zero
+from civitas.operators import chain_groups, rescale_fill, sequence, top_n_with_ties
 from civitas.plans import sql as q
-from civitas.sources import read_table
+from civitas.sources import checkpoint_table, read_table
 from civitas.sources.schemas import COUNTY_FLOWS, FLOW_COLUMNS, MARKET_CROSSWALK
 
 # The focus area: five counties of one state.
@@ -41,6 +41,8 @@ TARGET_STATE = "Palmetta"
 TARGET_STATE_ABBV = "PM"
 TOP_N = 10
 EXCHANGE_FLOOR = 1000.0
+# Moves beyond this distance count as long ones.
+FAR_KM = 500.0
 
 CODES = ["state_code_geo_a", "fips_county_code_geo_a", "state_code_geo_b", "fips_county_code_geo_b"]
 EDGE_COLUMNS = CODES + [
@@ -483,6 +485,67 @@ def exchange_ratio_with_moe(edges: DataFrame, crosswalk: DataFrame) -> DataFrame
     )
 
 
+def county_centres(shapes: DataFrame) -> DataFrame:
+    """``(county_fips, lon, lat)``: the middle of each county's outermost vertices."""
+    middle = {name: ((F.min(c) + F.max(c)) / 2).alias(name) for name, c in (("lon", "long"), ("lat", "lat"))}
+    return shapes.groupBy("county_fips").agg(*middle.values())
+
+
+def distance_moved(edges: DataFrame, shapes: DataFrame, far_km: float = FAR_KM) -> DataFrame:
+    """How far the movers out of each county go: mean, median and the share beyond ``far_km``.
+
+    Distances run between county centres.  Movers for whom a centre is missing
+    only count as ``unlocated``.  A county has one row for each destination, so
+    the median's running sum stays within a few thousand rows.
+    """
+    origin = CODES[:2]
+    centres = county_centres(shapes)
+    moves = edges_once(edges, [*CODES, OUT]).where(F.col(OUT) > 0)
+    placed = moves.withColumns({"from": place_code(*origin), "to": place_code(*CODES[2:])})
+    for end in ("from", "to"):
+        placed = placed.join(centres.select(F.col("county_fips").alias(end), F.struct("lon", "lat").alias(f"{end}_centre")), end, "left")
+    km = distance_km(*(F.col(f"{end}_centre")[c] for end in ("from", "to") for c in ("lon", "lat")))
+    placed = placed.select(*origin, F.col(OUT).alias("movers"), km.alias("km"))
+    located = F.when(F.col("km").isNotNull(), F.col("movers"))
+    # Equal distances are reached together, as the running sum spans values, not rows.
+    upto = F.sum(located).over(Window.partitionBy(*origin).orderBy(F.asc_nulls_last("km")).rangeBetween(Window.unboundedPreceding, 0))
+    half = F.sum(located).over(Window.partitionBy(*origin)) / 2
+    marked = placed.withColumn("middle", F.when(upto >= half, F.col("km")))
+    return marked.groupBy(*origin).agg(
+        F.sum("movers").alias("movers_out"), F.sum(F.when(F.col("km").isNull(), F.col("movers")).otherwise(0.0)).alias("unlocated"),
+        (F.sum(F.col("km") * located) / F.sum(located)).alias("mean_km"), F.min("middle").alias("median_km"),
+        (F.sum(F.when(F.col("km") > far_km, located).otherwise(F.when(F.col("km").isNotNull(), 0.0))) / F.sum(located)).alias("pct_far"),
+    )
+
+
+def strongest_partners(edges: DataFrame) -> DataFrame:
+    """Every county in the edges with the county it exchanges most movers with: ``(county_code, partner, exchange)``.
+
+    Codes are state and county, six digits.  Each pair counts once, with the
+    larger sum if both counties report it; ties go to the smaller code.  A county
+    that exchanges nobody has no partner.
+    """
+    digits = [F.col(c).rlike("^[0-9]{3}$") for c in CODES]
+    movers = F.coalesce(IN, F.lit(0.0)) + F.coalesce(OUT, F.lit(0.0))
+    pairs = edges.where(digits[0] & digits[1] & digits[2] & digits[3]).select(
+        F.concat(*CODES[:2]).alias("a"), F.concat(*CODES[2:]).alias("b"), movers.alias("exchange")
+    ).where("a <> b")
+    both = F.array(F.struct(F.col("a").alias("county_code"), F.col("b").alias("other")), F.struct(F.col("b").alias("county_code"), F.col("a").alias("other")))
+    # The greatest exchange of a county is also the greatest over both reports, so pairs needn't be merged first.
+    most = pairs.select("exchange", F.inline(both)).groupBy("county_code", "exchange").agg(F.min("other").alias("partner"))
+    best = most.groupBy("county_code").agg(F.max(F.struct("exchange", "partner")).alias("best"))
+    some = F.col("best.exchange") > 0
+    return best.select("county_code", F.when(some, F.col("best.partner")).alias("partner"), F.when(some, F.col("best.exchange")).alias("exchange"))
+
+
+def regions_of(partners: DataFrame) -> DataFrame:
+    """Counties that chains of partners connect, with each region's smallest code and number of counties."""
+    partners = checkpoint_table(partners)
+    groups = chain_groups(partners, "county_code", "partner")
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("region_size"))
+    return partners.join(groups, "county_code").join(sizes, "group").select("county_code", "partner", "exchange", F.col("group").alias("region"), "region_size")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -612,6 +675,16 @@ def flows_county_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
     return county_pair_agreement(worksheet(spark, root))
 
 
+def flows_distance_moved(spark: SparkSession, root: str, far_km: float = FAR_KM) -> DataFrame:
+    """How far people move when they leave each county."""
+    return distance_moved(worksheet(spark, root), read_table(spark, root, "county_shapes"), far_km)
+
+
+def migration_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The nation's counties grouped by their strongest exchange of movers."""
+    return regions_of(strongest_partners(worksheet(spark, root)))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -844,3 +917,33 @@ c AS (SELECT *, CASE WHEN abs(total_flow) > 0 THEN (moe / {MOE_Z}) / abs(total_f
 SELECT media_market, total_flow, moe, cv,
        CASE WHEN cv <= {CV_HIGH} THEN 'high' WHEN cv <= {CV_MEDIUM} THEN 'medium' WHEN cv IS NOT NULL THEN 'low' END AS reliability
 FROM c"""
+
+_CENTRES = "centres AS (SELECT county_fips, (min(long) + max(long)) / 2 AS lon, (min(lat) + max(lat)) / 2 AS lat FROM county_shapes GROUP BY 1)"
+
+DISTANCE_MOVED_SQL = f"""WITH {_CENTRES},
+moves AS (
+  SELECT DISTINCT state_code_geo_a AS s, fips_county_code_geo_a AS c, {OUT} AS movers,
+         {q.place('state_code_geo_a', 'fips_county_code_geo_a')} AS a, {q.place('state_code_geo_b', 'fips_county_code_geo_b')} AS b
+  FROM county_flows WHERE {OUT} > 0),
+placed AS (
+  SELECT s, c, movers, 2 * 6371 * asin(sqrt(pow(sin(radians(y.lat - x.lat) / 2), 2)
+         + cos(radians(x.lat)) * cos(radians(y.lat)) * pow(sin(radians(y.lon - x.lon) / 2), 2))) AS km
+  FROM moves LEFT JOIN centres x ON x.county_fips = a LEFT JOIN centres y ON y.county_fips = b)
+SELECT s AS state_code_geo_a, c AS fips_county_code_geo_a, sum(movers) AS movers_out, coalesce(sum(movers) FILTER (km IS NULL), 0) AS unlocated,
+       sum(km * movers) / sum(movers) FILTER (km IS NOT NULL) AS mean_km,
+       (SELECT min(p.km) FROM placed p WHERE p.s = o.s AND p.c = o.c
+        AND 2 * (SELECT sum(r.movers) FROM placed r WHERE r.s = p.s AND r.c = p.c AND r.km <= p.km) >= sum(o.movers) FILTER (o.km IS NOT NULL)) AS median_km,
+       CASE WHEN count(km) > 0 THEN coalesce(sum(movers) FILTER (km > {FAR_KM}), 0) / sum(movers) FILTER (km IS NOT NULL) END AS pct_far
+FROM placed o GROUP BY s, c"""
+
+REGIONS_SQL = f"""WITH RECURSIVE pairs AS (
+  SELECT state_code_geo_a || fips_county_code_geo_a AS a, state_code_geo_b || fips_county_code_geo_b AS b, coalesce({IN}, 0) + coalesce({OUT}, 0) AS exchange
+  FROM county_flows WHERE regexp_full_match(state_code_geo_a || fips_county_code_geo_a || state_code_geo_b || fips_county_code_geo_b, '[0-9]{{12}}')
+    AND length(state_code_geo_a) = 3 AND length(fips_county_code_geo_a) = 3 AND length(state_code_geo_b) = 3),
+links AS (
+  SELECT county_code, arg_min(CASE WHEN exchange > 0 THEN other END, (-exchange, other)) AS partner, nullif(max(exchange), 0) AS exchange
+  FROM (SELECT a AS county_code, b AS other, exchange FROM pairs WHERE a <> b UNION ALL SELECT b, a, exchange FROM pairs WHERE a <> b) GROUP BY 1),
+steps AS (SELECT county_code AS x, partner AS y FROM links WHERE partner IS NOT NULL UNION SELECT partner, county_code FROM links WHERE partner IS NOT NULL),
+reached AS (SELECT county_code AS x, county_code AS y FROM links UNION SELECT r.x, s.y FROM reached r JOIN steps s ON s.x = r.y),
+regions AS (SELECT x, min(y) AS region, count(*) AS region_size FROM reached GROUP BY 1)
+SELECT county_code, partner, exchange, region, region_size FROM links JOIN regions ON x = county_code"""

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions import in_date_range, mdy_unreadable, month_start, parse_mdy, parse_update_time, recode
-from civitas.operators import latest_per_key, sequence, series_panels
+from civitas.operators import containing_outlines, latest_per_key, sequence, series_panels
 from civitas.plans import sql as q
-from civitas.sources import read_table, replace_partition
+from civitas.sources import checkpoint_table, read_lookup, read_table, replace_partition
 
 COMPLETED = "5. Completed Construction"
 NEW_BUILDING = "New Building"
@@ -41,6 +41,9 @@ LATEST_COLUMNS = [
     "boro", "bin", "ownership", "latitude", "longitude",
 ]
 DATE_FIELDS = ("date_permit", "date_complt")
+WITHDRAWN = "9. Withdrawn"
+FORECAST_DATE = "2022-07-01"
+FORECAST_DAYS = 365
 
 
 # --------------------------------------------------------------------------
@@ -57,9 +60,9 @@ def unreadable_dates(jobs: DataFrame) -> DataFrame:
     return exploded.where("bad").drop("bad").distinct()
 
 
-def latest_state(jobs: DataFrame) -> DataFrame:
+def latest_state(jobs: DataFrame, columns: Sequence[str] = LATEST_COLUMNS) -> DataFrame:
     """Each job's most recent exported row (ties broken by the row's other values)."""
-    rows = jobs.select(*LATEST_COLUMNS)
+    rows = jobs.select(*columns)
     return latest_per_key(rows, ["job_number"], [parse_update_time("date_lst_upd")])
 
 
@@ -187,6 +190,82 @@ def status_history(jobs: DataFrame) -> DataFrame:
     )
 
 
+def building_sites(jobs: DataFrame, job_type: str = NEW_BUILDING) -> DataFrame:
+    """Jobs of one type that were permitted and not withdrawn, with ``date_permit``, ``date_complt`` and ``units``.
+
+    Jobs that are completed on an unknown day are left out, as nobody can say
+    when they were under construction.
+    """
+    latest = latest_state(jobs, [*LATEST_COLUMNS, "units_prop"])
+    typed = latest.select(
+        "job_type", "job_status", "boro", parse_mdy("date_permit").alias("date_permit"), parse_mdy("date_complt").alias("date_complt"),
+        F.col("units_prop").cast("long").alias("units"),
+    )
+    known = (F.col("job_status") != COMPLETED) | F.col("date_complt").isNotNull()
+    return typed.where((F.col("job_type") == job_type) & (F.col("job_status") != WITHDRAWN) & F.col("date_permit").isNotNull() & known)
+
+
+def open_by_month(sites: DataFrame, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """Jobs and units under construction on the last day of each month in ``[start, end)``, per borough.
+
+    A job adds one in the month of its permit and takes it away in the month of
+    its completion, so the numbers under construction are running sums of a few
+    rows for each borough; no job is copied for each month that it lasts.
+    """
+    first, last = F.to_date(F.lit(start)), F.add_months(F.to_date(F.lit(end)), -1)
+    opened = F.greatest(month_start("date_permit"), first)
+    # A completion before the permit, or before the first month, cancels the job.
+    closed = F.when(F.col("date_complt").isNotNull(), F.greatest(month_start("date_complt"), opened))
+    steps = F.array(F.struct(opened.alias("month"), F.lit(1).alias("n")), F.struct(closed.alias("month"), F.lit(-1).alias("n")))
+    moves = sites.select("boro", "units", F.inline(F.filter(steps, lambda s: s["month"].isNotNull())))
+    sums = moves.groupBy("boro", "month").agg(F.sum("n").alias("jobs"), F.sum(F.col("n") * F.col("units")).alias("units"))
+    months = sums.select("boro").distinct().select("boro", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    zero = months.select("boro", "month", F.lit(0).alias("jobs"), F.lit(0).alias("units"))
+    per_month = sums.where(F.col("month") <= last).union(zero).groupBy("boro", "month").agg(F.sum("jobs").alias("jobs"), F.sum("units").alias("units"))
+    upto = Window.partitionBy("boro").orderBy("month")
+    return per_month.select(
+        F.last_day("month").alias("month_end"), "boro", F.sum("jobs").over(upto).alias("open_jobs"), F.coalesce(F.sum("units").over(upto), F.lit(0)).alias("open_units")
+    )
+
+
+def completion_curve(spells: DataFrame, beyond: int) -> DataFrame:
+    """Share of jobs still unfinished after each number of days: ``(day, unfinished)``.
+
+    The product-limit estimate from ``spells(days, finished, jobs)``.  Unfinished
+    jobs count among those that could have been finished for as long as they have
+    lasted.  The curve has a row for every day up to the longest spell and
+    ``beyond`` days more, so the calendar bounds it however many jobs there are.
+    """
+    per_day = spells.groupBy("days").agg(F.sum(F.when(F.col("finished"), F.col("jobs")).otherwise(0)).alias("ended"), F.sum("jobs").alias("jobs"))
+    days = spells.agg(F.max("days").alias("longest")).select(F.explode(F.sequence(F.lit(0), F.col("longest") + beyond)).alias("day"))
+    filled = days.join(per_day, F.col("day") == F.col("days"), "left").na.fill(0, ["ended", "jobs"])
+    lasting = F.sum("jobs").over(Window.orderBy(F.desc("day")))
+    stays = filled.select("day", F.coalesce(1 - F.try_divide("ended", lasting), F.lit(1.0)).alias("stays"))
+    return stays.select("day", F.product("stays").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("unfinished"))
+
+
+def completion_forecast(sites: DataFrame, as_of: str = FORECAST_DATE, within: int = FORECAST_DAYS) -> DataFrame:
+    """Open jobs and units per borough, and how many of them should be finished within so many days.
+
+    An open job's chance follows from how long it has lasted and from the curve
+    of all boroughs together.
+    """
+    day = F.to_date(F.lit(as_of))
+    sound = F.col("date_complt").isNull() | ((F.col("date_complt") >= F.col("date_permit")) & (F.col("date_complt") < day))
+    spells = sites.where((F.col("date_permit") < day) & sound).groupBy(
+        "boro", F.col("date_complt").isNotNull().alias("finished"), F.datediff(F.coalesce("date_complt", day), "date_permit").alias("days")
+    ).agg(F.count(F.lit(1)).alias("jobs"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+    spells = checkpoint_table(spells)
+    curve = checkpoint_table(completion_curve(spells, within))
+    later = curve.select((F.col("day") - within).alias("days"), F.col("unfinished").alias("later"))
+    waiting = spells.where("NOT finished").join(curve.withColumnRenamed("day", "days"), "days").join(later, "days")
+    chance = 1 - F.col("later") / F.col("unfinished")
+    return waiting.groupBy("boro").agg(
+        F.sum("jobs").alias("open_jobs"), F.sum("units").alias("open_units"),
+        F.sum(F.col("jobs") * chance).alias("expected_jobs"), F.sum(F.col("units") * chance).alias("expected_units"),
+    )
+
+
 def codes_in_area(codes: DataFrame, state: str = AREA_STATE, counties: Sequence[str] = AREA_COUNTIES) -> DataFrame:
     """Standard postal codes of the given counties of one state."""
     return codes.where(
@@ -196,6 +275,24 @@ def codes_in_area(codes: DataFrame, state: str = AREA_STATE, counties: Sequence[
     )
 
 
+def codes_by_outline(codes: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The county whose outline holds each postal code's point, next to the county that the list names.
+
+    Where outlines overlap, ``county_fips`` is the smallest code and ``agrees``
+    is true if any of them is the named county.
+    """
+    counties = shapes.select("county_fips", "state_abbv", "county_name").distinct()
+    inside = containing_outlines(codes, shapes, "zipcode", "county_fips", "group", "order").join(counties, "county_fips")
+    named = inside.join(codes.select("zipcode", "state", "county"), "zipcode").groupBy("zipcode").agg(
+        F.min("county_fips").alias("county_fips"), F.count_distinct("county_fips").alias("containing"),
+        F.max((F.col("state_abbv") == F.col("state")) & F.coalesce(F.col("county_name") == F.col("county"), F.lit(False))).alias("same"),
+    )
+    return codes.join(named, "zipcode", "left").select(
+        "zipcode", "county_fips", F.coalesce("containing", F.lit(0)).alias("containing"), F.col("county").alias("stated_county"),
+        F.when(F.col("county").isNotNull(), F.col("same")).alias("agrees"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
@@ -248,10 +345,26 @@ def jobs_status_history(spark: SparkSession, root: str) -> DataFrame:
     return status_history(_jobs(spark, root))
 
 
+def jobs_under_construction(spark: SparkSession, root: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    """New buildings and their units under construction at each month's end per borough."""
+    return open_by_month(building_sites(_jobs(spark, root)), start, end)
+
+
+def jobs_completion_forecast(spark: SparkSession, root: str, as_of: str = FORECAST_DATE, within: int = FORECAST_DAYS) -> DataFrame:
+    """New buildings under construction on a day, and how many should be finished within a year, per borough."""
+    known = _jobs(spark, root).where(parse_update_time("date_lst_upd") < F.to_timestamp(F.lit(as_of)))
+    return completion_forecast(building_sites(known), as_of, within)
+
+
 def postal_codes_in_area(spark: SparkSession, root: str) -> DataFrame:
     return codes_in_area(read_table(spark, root, "postal_codes"))
 
 
+def postal_codes_by_outline(spark: SparkSession, root: str) -> DataFrame:
+    """Which county each postal code lies in, by the county outlines."""
+    return codes_by_outline(read_lookup(spark, root, "postal_codes"), read_lookup(spark, root, "county_shapes"))
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -333,3 +446,49 @@ _AREA = ", ".join(f"'{c}'" for c in AREA_COUNTIES)
 POSTAL_CODES_SQL = (
     f"SELECT * FROM postal_codes WHERE state = '{AREA_STATE}' AND zipcode_type = 'Standard' AND county IN ({_AREA})"
 )
+
+_SITES = f"""sites AS (
+  SELECT boro, units_prop AS units, {q.mdy_date('date_permit')} AS opened, {q.mdy_date('date_complt')} AS closed, job_status
+  FROM newest WHERE job_type = '{NEW_BUILDING}' AND job_status <> '{WITHDRAWN}' AND {q.mdy_date('date_permit')} IS NOT NULL
+    AND NOT (job_status = '{COMPLETED}' AND {q.mdy_date('date_complt')} IS NULL))"""
+
+
+def _newest(condition: str = "true") -> str:
+    time = "try_strptime(date_lst_upd, '%m/%d/%Y %H:%M:%S')"
+    return f"""newest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM permit_jobs) WHERE {time} {condition}
+  QUALIFY row_number() OVER (PARTITION BY job_number ORDER BY {time} DESC) = 1)"""
+
+
+UNDER_CONSTRUCTION_SQL = f"""WITH {_newest('IS NOT NULL')}, {_SITES},
+months AS (SELECT last_day(m::DATE) AS month_end FROM generate_series(DATE '{RANGE_START}', DATE '{RANGE_END}' - 1, INTERVAL 1 MONTH) t(m))
+SELECT month_end, b.boro, count(s.opened) AS open_jobs, coalesce(sum(s.units), 0)::BIGINT AS open_units
+FROM months CROSS JOIN (SELECT DISTINCT boro FROM sites) b
+LEFT JOIN sites s ON s.boro IS NOT DISTINCT FROM b.boro AND s.opened <= month_end AND (s.closed IS NULL OR s.closed > month_end)
+GROUP BY 1, 2"""
+
+COMPLETION_FORECAST_SQL = f"""WITH {_newest(f"< TIMESTAMP '{FORECAST_DATE}'")}, {_SITES},
+spells AS (
+  SELECT boro, units, closed IS NOT NULL AS finished, coalesce(closed, DATE '{FORECAST_DATE}') - opened AS days FROM sites
+  WHERE opened < DATE '{FORECAST_DATE}' AND (closed IS NULL OR (closed >= opened AND closed < DATE '{FORECAST_DATE}'))),
+steps AS (
+  SELECT d.days, 1 - count(*) FILTER (s.finished AND s.days = d.days) / count(*) AS stays
+  FROM (SELECT DISTINCT days FROM spells WHERE finished) d JOIN spells s ON s.days >= d.days GROUP BY d.days),
+chances AS (
+  SELECT o.days, 1 - coalesce(product(stays), 1) AS chance
+  FROM (SELECT DISTINCT days FROM spells WHERE NOT finished) o
+  LEFT JOIN steps t ON t.days > o.days AND t.days <= o.days + {FORECAST_DAYS} GROUP BY o.days)
+SELECT boro, count(*) AS open_jobs, sum(units)::BIGINT AS open_units, sum(chance) AS expected_jobs, sum(units * chance) AS expected_units
+FROM spells JOIN chances USING (days) WHERE NOT finished GROUP BY boro"""
+
+BY_OUTLINE_SQL = """WITH edges AS (
+  SELECT county_fips, state_abbv, county_name, long AS x1, lat AS y1,
+         coalesce(lead(long) OVER w, first(long) OVER w) AS x2, coalesce(lead(lat) OVER w, first(lat) OVER w) AS y2
+  FROM county_shapes WINDOW w AS (PARTITION BY "group" ORDER BY "order")),
+inside AS (
+  SELECT zipcode, county_fips, bool_or(state_abbv = state AND county_name IS NOT DISTINCT FROM county) AS same
+  FROM postal_codes JOIN edges ON (y1 > lat) <> (y2 > lat) AND lng < (x2 - x1) * (lat - y1) / (y2 - y1) + x1
+  GROUP BY 1, 2 HAVING count(*) % 2 = 1),
+found AS (SELECT zipcode, min(county_fips) AS county_fips, count(*) AS containing, bool_or(same) AS same FROM inside GROUP BY 1)
+SELECT zipcode, county_fips, coalesce(containing, 0) AS containing, county AS stated_county, CASE WHEN county IS NOT NULL THEN same END AS agrees
+FROM postal_codes LEFT JOIN found USING (zipcode)"""

@@ -20,8 +20,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.operators import distinct_rows
 from civitas.plans import flows, housing, revenue, spending
-from civitas.sources import job_folder, read_table, write_and_reload
+from civitas.sources import job_folder, read_csv, read_json_pages, read_table, write_and_reload
+from civitas.sources.schemas import PERMIT_JOBS, SPEND_LINES
 
 
 def _export_folder(spark: SparkSession, root: str, job: str, output_dir: str | None) -> str:
@@ -82,6 +84,24 @@ def load_job_export(spark: SparkSession, root: str, output_dir: str | None = Non
     return save("quarantine", housing.unreadable_dates(read_table(spark, root, "permit_jobs")))
 
 
+def load_spend_pages(spark: SparkSession, pages: str, output_dir: str | None = None) -> DataFrame:
+    """Load spending lines from the folder ``pages`` of exported JSON pages, one row per line.
+
+    Writes the typed line table and, in ``set_aside``, the pages that aren't
+    valid; these don't stop the load.
+    """
+    save = _saver(spark, pages, "spend_pages", output_dir)
+    records, broken = read_json_pages(spark, pages, SPEND_LINES)
+    save("set_aside", broken)
+    return save("lines", spending.lines_from_text(records))
+
+
+def load_job_csv(spark: SparkSession, files: str, output_dir: str | None = None) -> DataFrame:
+    """Load the job export from the CSV files at ``files`` by their headers; repeated rows count once."""
+    save = _saver(spark, files, "job_csv", output_dir)
+    return save("jobs", distinct_rows(read_csv(spark, files, PERMIT_JOBS)))
+
+
 # --------------------------------------------------------------------------
 # Whole jobs
 # --------------------------------------------------------------------------

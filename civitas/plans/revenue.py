@@ -37,7 +37,7 @@ from civitas.functions import (
     strict_sum,
     strip_blanks,
 )
-from civitas.operators import attach_single_row, pivot_wide, sequence, series_panels, stacked_bands
+from civitas.operators import attach_single_row, index_to_first_overall, pivot_wide, sequence, series_panels, stacked_bands
 from civitas.plans import sql as q
 from civitas.sources import read_table
 from civitas.sources.schemas import REVENUE_NON_SOURCES, REVENUE_SOURCES
@@ -247,6 +247,59 @@ def population_rows(population: DataFrame, start: int = START_YEAR, end: int = E
     return index_to_first(once, "population", "pop_index", by=["jurisdiction_id"])
 
 
+def filled_population(population: DataFrame, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:
+    """Population for every year in ``[start, end]`` of the jurisdictions that have or can be given one.
+
+    A year without a readable count lies on the straight line between the
+    nearest years that have one, years outside the range included.  Each known
+    year brings the years up to the next one, so gaps are filled without a join.
+    A jurisdiction that still lacks a year is left out as a whole.  Returns
+    ``jurisdiction_id``, ``year``, ``population`` and ``filled``.
+    """
+    typed = population.select("jurisdiction_id", year_of("year").alias("known"), parse_number("population").alias("population"))
+    known = typed.where("known IS NOT NULL AND population IS NOT NULL").groupBy("jurisdiction_id", "known").agg(F.max("population").alias("population"))
+    order = Window.partitionBy("jurisdiction_id").orderBy("known")
+    spans = known.withColumns({"next": F.lead("known").over(order), "next_population": F.lead("population").over(order)})
+    first, last = F.greatest("known", F.lit(start)), F.least(F.coalesce(F.col("next") - 1, "known"), F.lit(end))
+    years = spans.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("year"))
+    part = (F.col("year") - F.col("known")) / (F.col("next") - F.col("known"))
+    filled = F.col("year") != F.col("known")
+    value = F.when(filled, F.col("population") + part * (F.col("next_population") - F.col("population"))).otherwise(F.col("population"))
+    complete = F.count(F.lit(1)).over(Window.partitionBy("jurisdiction_id")) == end - start + 1
+    rows = years.select("jurisdiction_id", "year", value.alias("population"), filled.alias("filled"), complete.alias("complete"))
+    return rows.where("complete").drop("complete")
+
+
+def combined_population(filled: DataFrame) -> DataFrame:
+    """Population of all jurisdictions per year, indexed on the first year."""
+    totals = filled.groupBy("year").agg(
+        F.sum("population").alias("population"), F.count(F.lit(1)).alias("jurisdictions"), F.count_if("filled").alias("filled")
+    )
+    indexed = index_to_first_overall(totals, "population", "year", "pop_index")
+    return indexed.withColumn("pop_index", F.when(F.abs("pop_index") < float("inf"), F.col("pop_index")))
+
+
+def combined_growth(real: DataFrame) -> DataFrame:
+    """Real revenue of all jurisdictions per source and year, and its growth among those that report both years.
+
+    ``chain_index`` multiplies the yearly growth up from 1 in the source's first
+    year; it ends where growth is unknown.  Per source there is one row a year.
+    """
+    rows = real.where("adjusted_dollars IS NOT NULL").select("jurisdiction_id", "tax_source", "year", F.col("adjusted_dollars").alias("dollars"))
+    series = Window.partitionBy("jurisdiction_id", "tax_source").orderBy("year")
+    before = F.when(F.lag("year").over(series) == F.col("year") - 1, F.lag("dollars").over(series))
+    totals = rows.withColumn("before", before).groupBy("tax_source", "year").agg(
+        F.sum("dollars").alias("total_dollars"), F.count("before").alias("matched"),
+        F.sum(F.when(F.col("before").isNotNull(), F.col("dollars"))).alias("now"), F.sum("before").alias("before"),
+    )
+    growth = F.when(F.col("before") > 0, F.col("now") / F.col("before") - 1)
+    upto = Window.partitionBy("tax_source").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    grown = totals.withColumn("growth", growth).withColumn("first", F.row_number().over(Window.partitionBy("tax_source").orderBy("year")) == 1)
+    factor = F.when(F.col("first"), 1.0).otherwise(1 + F.col("growth"))
+    unbroken = F.count(factor).over(upto) == F.count(F.lit(1)).over(upto)
+    return grown.select("tax_source", "year", "total_dollars", "matched", "growth", F.when(unbroken, F.product(factor).over(upto)).alias("chain_index"))
+
+
 def versus_population(real: DataFrame, pop: DataFrame, tax_source: str = PERSONAL_INCOME) -> DataFrame:
     one = real.where(F.col("tax_source") == F.lit(tax_source)).select(
         "jurisdiction_id", "year", "tax_source", "index_first"
@@ -385,6 +438,16 @@ def population_index(spark: SparkSession, root: str, start: int = START_YEAR, en
     return population_rows(read_table(spark, root, "population_counts"), start, end)
 
 
+def population_combined_index(spark: SparkSession, root: str, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:
+    """Combined population of the same jurisdictions in every year, gaps filled in."""
+    return combined_population(filled_population(read_table(spark, root, "population_counts"), start, end))
+
+
+def revenue_combined_index(spark: SparkSession, root: str) -> DataFrame:
+    """Real growth of all jurisdictions together per source, whoever enters, leaves or skips years."""
+    return combined_growth(revenue_real_growth(spark, root))
+
+
 def revenue_vs_population(spark: SparkSession, root: str, tax_source: str = PERSONAL_INCOME) -> DataFrame:
     return versus_population(revenue_real_growth(spark, root), population_index(spark, root), tax_source)
 
@@ -571,3 +634,30 @@ QUARANTINE_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"WHERE {c} IS NOT NULL AND {q.trimmed(c)} <> '' AND {q.accounting(c)} IS NULL"
     for c in _QUARANTINE_COLUMNS
 ) + f" UNION ALL SELECT jurisdiction_id, year, 'year', year FROM revenue_wide WHERE year IS NOT NULL AND {_year_sql('year')} IS NULL)"
+
+POPULATION_COMBINED_SQL = f"""WITH known AS (
+  SELECT jurisdiction_id, {_year_sql('year')} AS year, max({q.number('population')}) AS population FROM population_counts
+  WHERE {_year_sql('year')} IS NOT NULL AND {q.number('population')} IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT jurisdiction_id, y::INT AS year FROM (SELECT DISTINCT jurisdiction_id FROM known) CROSS JOIN generate_series({START_YEAR}, {END_YEAR}) t(y)),
+filled AS (
+  SELECT g.jurisdiction_id, g.year, g.year <> a.year AS filled,
+         a.population + CASE WHEN g.year = a.year THEN 0 ELSE (b.population - a.population) * (g.year - a.year) / (b.year - a.year) END AS population
+  FROM grid g ASOF LEFT JOIN known a ON a.jurisdiction_id = g.jurisdiction_id AND g.year >= a.year
+  ASOF LEFT JOIN known b ON b.jurisdiction_id = g.jurisdiction_id AND g.year <= b.year),
+whole AS (SELECT jurisdiction_id FROM filled GROUP BY 1 HAVING count(population) = count(*))
+SELECT year, sum(population) AS population, count(*) AS jurisdictions, count(*) FILTER (filled) AS filled,
+       sum(population) / nullif(first(sum(population)) OVER (ORDER BY year), 0) AS pop_index
+FROM filled JOIN whole USING (jurisdiction_id) GROUP BY year"""
+
+COMBINED_INDEX_SQL = f"""WITH RECURSIVE {_REAL},
+r AS (SELECT jurisdiction_id, tax_source, year, adjusted_dollars AS dollars FROM real WHERE adjusted_dollars IS NOT NULL),
+t AS (
+  SELECT r.tax_source, r.year, sum(r.dollars) AS total_dollars, count(b.dollars) AS matched,
+         CASE WHEN sum(b.dollars) > 0 THEN sum(r.dollars) FILTER (b.dollars IS NOT NULL) / sum(b.dollars) - 1 END AS growth,
+         row_number() OVER (PARTITION BY r.tax_source ORDER BY r.year) AS n
+  FROM r LEFT JOIN r b ON b.jurisdiction_id = r.jurisdiction_id AND b.tax_source = r.tax_source AND b.year = r.year - 1
+  GROUP BY r.tax_source, r.year),
+chain AS (
+  SELECT tax_source, n, 1::DOUBLE AS chain_index FROM t WHERE n = 1
+  UNION ALL SELECT t.tax_source, t.n, c.chain_index * (1 + t.growth) FROM chain c JOIN t ON t.tax_source = c.tax_source AND t.n = c.n + 1)
+SELECT tax_source, year, total_dollars, matched, growth, chain_index FROM t JOIN chain USING (tax_source, n)"""

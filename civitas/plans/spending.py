@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions import normalize_code, normalize_key, number_text_unreadable, parse_number, ratio, title_case
-from civitas.operators import join_null_safe, sequence, stacked_bands
+from civitas.operators import distinct_rows, join_null_safe, sequence, stacked_bands
 from civitas.plans import sql as q
 from civitas.sources import checkpoint_table, read_table
+from civitas.sources.schemas import SPEND_LINES
 
 PS = "PS"
 OTPS = "OTPS"
@@ -34,7 +35,10 @@ OTPS_LABEL = "Other than Personal Services"
 DEFAULT_FISCAL_YEAR = 2021
 DEFAULT_THRESHOLD = 0.99
 
+AMOUNT_TEXT = "expenditures_fy21_000_000"
 MONEY = "decimal(38,6)"
+# Equal payments posted no further apart than this are taken for one made again.
+DUPLICATE_GAP_DAYS = 30
 
 
 # --------------------------------------------------------------------------
@@ -69,6 +73,40 @@ def typed_lines(spend: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Data
     return typed.select(*columns).distinct()
 
 
+def lines_from_text(records: DataFrame) -> DataFrame:
+    """Export records whose values are all text to typed lines under the export's names, each line once.
+
+    Numbers and times that don't read as their type are NULL; other text stays as it is.
+    """
+    columns = [parse_number(f.name).alias("amount") if f.name == AMOUNT_TEXT else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SPEND_LINES.fields]
+    return distinct_rows(records.select(*columns))
+
+
+def duplicate_payments(lines: DataFrame, gap_days: int = DUPLICATE_GAP_DAYS) -> DataFrame:
+    """Groups of lines that agree in agency, object class and amount and follow each other within ``gap_days``.
+
+    ``lines`` has each line once with ``line_id``, ``agency_key``,
+    ``object_class``, ``amount`` and ``posted_at``.  Lines in one stretch of
+    ``gap_days`` always belong together, so each stretch is first reduced to one
+    row; however often a payment repeats, only its stretches are put in order.
+    """
+    gap = gap_days * 86_400 * 1_000_000
+    match = ["agency_key", "object_class", "amount"]
+    at = F.unix_micros("posted_at")
+    stretches = lines.where("agency_key IS NOT NULL AND amount > 0 AND posted_at IS NOT NULL").groupBy(*match, F.floor(at / gap).alias("stretch")).agg(
+        F.min("line_id").alias("line_id"), F.min("posted_at").alias("first"), F.max("posted_at").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy(*match).orderBy("stretch")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap
+    grouped = stretches.withColumn("apart", apart.cast("int")).withColumn("group", F.sum(F.coalesce("apart", F.lit(0))).over(order))
+    payments = grouped.groupBy(*match, "group").agg(
+        F.min("line_id").alias("first_line_id"), F.min("first").alias("first_posted"), F.max("last").alias("last_posted"), F.sum("n").alias("lines")
+    )
+    return payments.where("lines > 1").select(
+        "first_line_id", *match, "first_posted", "last_posted", "lines", (F.col("amount") * (F.col("lines") - 1)).alias("excess")
+    )
+
+
 def unreadable_amounts(spend: DataFrame) -> DataFrame:
     """One-row count of distinct lines whose amount text is present but not a number."""
     bad = spend.where(number_text_unreadable("expenditures_fy21_000_000")).select("line_id").distinct()
@@ -348,6 +386,14 @@ def spend_agency_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return name_variants(read_table(spark, root, "spend_lines"))
 
 
+def spend_duplicate_payments(spark: SparkSession, root: str, gap_days: int = DUPLICATE_GAP_DAYS) -> DataFrame:
+    """Separate lines that look like one payment made more than once."""
+    lines = read_table(spark, root, "spend_lines").select(
+        "line_id", normalize_key("agency_name").alias("agency_key"), "object_class", parse_number(AMOUNT_TEXT).alias("amount"), "posted_at"
+    )
+    return duplicate_payments(distinct_rows(lines), gap_days)
+
+
 # --------------------------------------------------------------------------
 # The expected results as SQL (DuckDB), over views named after the tables
 # --------------------------------------------------------------------------
@@ -482,3 +528,15 @@ s AS (SELECT {q.key('agency_name')} AS agency_key, agency_name, count(*) AS line
 k AS (SELECT agency_key, count(*) AS spellings FROM s GROUP BY 1 HAVING count(*) > 1)
 SELECT s.agency_key, s.agency_name, s.line_count, k.spellings
 FROM s JOIN k ON k.agency_key IS NOT DISTINCT FROM s.agency_key"""
+
+DUPLICATE_PAYMENTS_SQL = f"""WITH lines AS (
+  SELECT DISTINCT line_id, {q.key('agency_name')} AS agency_key, object_class, {q.number('expenditures_fy21_000_000')} AS amount, posted_at FROM spend_lines),
+marked AS (
+  SELECT *, coalesce(posted_at > lag(posted_at) OVER w + INTERVAL {DUPLICATE_GAP_DAYS * 24} HOUR, false) AS apart
+  FROM lines WHERE agency_key IS NOT NULL AND amount > 0
+  WINDOW w AS (PARTITION BY agency_key, object_class, amount ORDER BY posted_at, line_id)),
+grouped AS (
+  SELECT *, sum(apart::INT) OVER (PARTITION BY agency_key, object_class, amount ORDER BY posted_at, line_id) AS part FROM marked)
+SELECT min(line_id) AS first_line_id, agency_key, object_class, amount, min(posted_at) AS first_posted, max(posted_at) AS last_posted,
+       count(*) AS lines, amount * (count(*) - 1) AS excess
+FROM grouped GROUP BY agency_key, object_class, amount, part HAVING count(*) > 1"""

@@ -23,6 +23,14 @@ CASES = [
     (spending.spend_load_lines, spending.TYPED_LINES_SQL),
     (spending.spend_budget_execution, spending.BUDGET_EXECUTION_SQL),
     (spending.spend_agency_name_variants, spending.NAME_VARIANTS_SQL),
+    (spending.spend_duplicate_payments, spending.DUPLICATE_PAYMENTS_SQL),
+    (revenue.population_combined_index, revenue.POPULATION_COMBINED_SQL),
+    (revenue.revenue_combined_index, revenue.COMBINED_INDEX_SQL),
+    (flows.flows_distance_moved, flows.DISTANCE_MOVED_SQL),
+    (flows.migration_regions, flows.REGIONS_SQL),
+    (housing.jobs_under_construction, housing.UNDER_CONSTRUCTION_SQL),
+    (housing.jobs_completion_forecast, housing.COMPLETION_FORECAST_SQL),
+    (housing.postal_codes_by_outline, housing.BY_OUTLINE_SQL),
     (revenue.revenue_long, revenue.REVENUE_LONG_SQL),
     (revenue.revenue_yearly_change, revenue.YEARLY_CHANGE_SQL),
     (revenue.revenue_growth_summary, revenue.GROWTH_SUMMARY_SQL),

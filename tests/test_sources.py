@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.functions import clean_column_names
-from civitas.sources import read_csv, read_json_records, read_table, workbook_files, write_and_reload, write_table
-from civitas.sources.schemas import PRICE_INDEX, SPEND_LINES, schema_of
+from civitas.plans import jobs
+from civitas.sources import read_csv, read_json_pages, read_lookup, read_table, workbook_files, write_and_reload, write_table
+from civitas.sources.schemas import PRICE_INDEX, schema_of
 
 
 def test_declared_schema_keeps_codes_as_text(spark, tables):
@@ -28,16 +29,6 @@ def test_csv_round_trip_with_missing_values(spark, tables):
     assert sorted(back.collect()) == sorted(src.collect())
 
 
-def test_csv_follows_its_header(spark):
-    folder = tempfile.mkdtemp(prefix="civitas-csv-")
-    with open(os.path.join(folder, "a.csv"), "w") as out:
-        out.write("b,extra,a\nx,1,7\n,2,NA\n")
-    schema = schema_of("a long, b string")
-    assert [tuple(r) for r in read_csv(spark, folder, schema).collect()] == [(7, "x"), (None, None)]
-    with pytest.raises(ValueError, match="missing columns: c"):
-        read_csv(spark, folder, schema_of("a long, c string"))
-
-
 def test_missing_parquet_column_is_an_error(spark):
     folder = tempfile.mkdtemp(prefix="civitas-table-")
     spark.range(2).write.parquet(os.path.join(folder, "t.parquet"))
@@ -52,16 +43,56 @@ def test_workbooks_read_from_a_folder(spark):
     assert [bytes(r["content"]) for r in workbook_files(spark, folder).collect()] == [b"x"]
 
 
-def test_json_record_pages_keep_numbers_as_text(spark):
+def test_broken_json_pages_are_set_aside_whole(spark):
     folder = tempfile.mkdtemp(prefix="civitas-json-")
-    # Made-up export page for the test.
-    page = [{"line_id": 1, "fiscal_year": 2021, "agency_name": " Parks ", "expenditures_fy21_000_000": "1.2e2"}]
-    with open(os.path.join(folder, "page-1.json"), "w") as out:
-        json.dump(page, out)
-    df = read_json_records(spark, folder, SPEND_LINES)
-    row = df.first()
-    assert df.columns == SPEND_LINES.fieldNames()
-    assert row["expenditures_fy21_000_000"] == "1.2e2" and row["budget_code"] is None
+    # Made-up export pages for the test; the second lacks a field in every record.
+    pages = {
+        "a.json": json.dumps([{"line_id": "1", "agency_name": " Parks\n\u00e9 ", "budget_code": ""}, {"line_id": "2", "agency_name": None}]),
+        "b.json": json.dumps([{"budget_code": "7", "line_id": "3", "more": [1]}], indent=2),
+        "cut.json": json.dumps([{"line_id": "1"}, {"line_id": "4", "agency_name": "Par"}])[:-5],
+        "one.json": '{"line_id": "5"}', "two.json": '[{"line_id": "6"}] [{"line_id": "7"}]', "none.json": "[]", "empty.json": "",
+    }
+    for name, text in pages.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    records, broken = read_json_pages(spark, folder, schema_of("line_id long, agency_name string, budget_code string"))
+    assert sorted(map(tuple, records.collect())) == [("1", " Parks\n\u00e9 ", ""), ("2", None, None), ("3", None, "7")]
+    aside = {os.path.basename(r["page"]): r["content"] for r in broken.collect()}
+    assert aside == {name: pages[name] for name in aside} and {"cut.json", "one.json", "two.json"} <= set(aside) <= {"cut.json", "one.json", "two.json", "empty.json"}
+
+
+def test_spend_pages_load_one_row_per_line(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-json-")
+    record = {"line_id": "7", "fiscal_year": "2021", "expenditures_fy21_000_000": " 1.2e2 ", "posted_at": "2021-03-01T10:00:00.000001Z"}
+    for name in ("a", "b"):
+        with open(os.path.join(folder, f"{name}.json"), "w") as out:
+            json.dump([record, record], out)
+    (row,) = jobs.load_spend_pages(spark, folder, tempfile.mkdtemp(prefix="civitas-out-")).collect()
+    assert (row["line_id"], row["fiscal_year"], row["amount"], row["line_memo"]) == (7, 2021, 120.0, None)
+    assert row["posted_at"].microsecond == 1
+
+
+def test_csv_files_follow_their_own_headers(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-csv files-")
+    # Made-up export files: other column orders, quoted line breaks and quotes, an extra column.
+    files = {"a.csv": 'Job Number,Units\n x ,7\n"a ""b""\nc, d",\nNA,1\n', "b.csv": '\ufeffUNITS,extra,job_number\n8,9,back\\slash\n'}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    schema = schema_of("job_number string, units int")
+    got = {tuple(r) for r in read_csv(spark, folder, schema).collect()}
+    assert got == {(" x ", 7), ('a "b"\nc, d', None), ("NA", 1), ("back\\slash", 8)}
+    with open(os.path.join(folder, "c.csv"), "w") as out:
+        out.write("job_number,other\n1,2\n")
+    with pytest.raises(ValueError, match="c.csv: missing columns: units"):
+        read_csv(spark, folder, schema)
+
+
+def test_wrongly_typed_lookup_column_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-table-")
+    spark.range(2).selectExpr("id AS county_fips", "'m' AS media_market").write.parquet(os.path.join(folder, "market_crosswalk.parquet"))
+    with pytest.raises(ValueError, match="county_fips is bigint, not string"):
+        read_lookup(spark, folder, "market_crosswalk")
 
 
 def test_rewrite_replaces_whole_table(spark, tables):
