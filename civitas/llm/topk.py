@@ -4,6 +4,8 @@ Every block of vectors keeps one list for each dimension, sorted by component.
 A query reads all lists from its better end and keeps, for every vector, the
 least and the greatest score that its unread components allow.  Reading stops
 once no vector outside a short list can still qualify; that list is then scored.
+Many queries read a block's lists together, which makes the bounds products of
+matrices.
 """
 
 from __future__ import annotations
@@ -17,45 +19,55 @@ from civitas.sources.tables import table_path
 
 SCALE = 1024
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
-FIRST_DEPTH = 64
+BLOCK_QUERIES = 8192
+# So many queries read a block's lists together.
+TOGETHER = 512
+# The lists are first read to this part of their length, then twice as far each time.
+FIRST_PART = 4
+# A query stops once it has at most so many candidates for each place.
+FEW = 8
 
 
 class SortedLists:
-    """A block's vectors with, for each dimension, the rows in ascending order of their component."""
+    """A block's vectors and, for each dimension, their components in ascending order."""
 
     def __init__(self, rows: np.ndarray):
-        self.rows = rows
-        self.order = np.argsort(rows, axis=0, kind="stable").T.astype(np.int32).copy()
-        self.sorted = np.sort(rows, axis=0).T.astype(np.float64).copy()
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that hold the ``k`` best scores, all ties included, and few others."""
+        self.rows = rows.astype(np.float64)
+        self.sorted = np.sort(self.rows, axis=0)
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest score of each vector, once each query has read ``depth`` components of every list.
+
+        Lists are read from above for positive weights and from below for
+        negative ones.  An unread component is no better than the last one read
+        and no worse than the list's far end.
+        """
+        lower = upper = 0.0
+        for weights, last, far, read in (
+            (np.maximum(queries, 0), self.sorted[-depth], self.sorted[0], np.greater_equal), (np.minimum(queries, 0), self.sorted[depth - 1], self.sorted[-1], np.less_equal),
+        ):
+            known = read(self.rows, last)
+            lower = lower + weights @ np.where(known, self.rows, far).T
+            upper = upper + weights @ np.where(known, self.rows, last).T
+        return lower, upper
+
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, rows that hold its ``k`` best scores, all ties included, and few others."""
         n = len(self.rows)
-        used = np.flatnonzero(query)
-        if n <= k or not len(used):
-            return np.arange(n)
-        weight = query[used].astype(np.float64)[:, None]
-        upward = weight[:, 0] < 0
-        order = np.where(upward[:, None], self.order[used], self.order[used][:, ::-1])
-        terms = weight * np.where(upward[:, None], self.sorted[used], self.sorted[used][:, ::-1])
-        floor = terms[:, -1]
-        slack = 1e-9 * np.abs(terms[:, [0, -1]]).max(axis=1).sum()
-        lower = np.full(n, floor.sum())
-        unread = np.ones((len(used), n), bool)
-        depth, step = 0, FIRST_DEPTH
-        while True:
-            part = order[:, depth : depth + step]
-            lower += np.bincount(part.ravel(), weights=(terms[:, depth : depth + step] - floor[:, None]).ravel(), minlength=n)
-            np.put_along_axis(unread, part, False, axis=1)
-            depth += step
-            if depth >= n:
-                return np.flatnonzero(lower >= np.partition(lower, n - k)[n - k] - slack)
-            upper = lower + (terms[:, depth] - floor) @ unread
-            able = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k] - slack)
-            if len(able) <= 4 * k:
-                return able
-            step = depth
+        found = [np.arange(n)] * len(queries)
+        going = np.arange(len(queries) if n > k else 0)
+        queries = queries.astype(np.float64)
+        slack = 1e-9 * np.abs(queries) @ np.abs(self.sorted[[0, -1]]).max(axis=0)
+        depth = -(-n // FIRST_PART)
+        while len(going):
+            lower, upper = self.bounds(queries[going], depth)
+            least = np.partition(lower, n - k, axis=1)[:, n - k] - slack[going]
+            able = upper >= least[:, None]
+            stops = (np.count_nonzero(able, axis=1) <= FEW * k) | (depth == n)
+            for at in np.flatnonzero(stops):
+                found[going[at]] = np.flatnonzero(able[at])
+            going, depth = going[~stops], min(2 * depth, n)
+        return found
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -74,15 +86,18 @@ def best_of_block(k: int):
             asked, rows, ids = _matrix(queries), _matrix(vectors), vectors["id"].to_numpy()
             width = max(asked.shape[1], rows.shape[1])
             asked, rows = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (asked, rows))
-            lists = SortedLists(rows)
-            for query_id, query in zip(queries["id"].to_pylist(), asked):
-                able = lists.candidates(query, k + int(np.count_nonzero(ids == query_id)))
-                able = able[ids[able] != query_id]
-                scores = rows[able] @ query
-                top = np.lexsort((ids[able], -scores))[:k]
-                out["query_id"] += [query_id] * len(top)
-                out["vec_id"] += ids[able[top]].tolist()
-                out["score"] += scores[top].tolist()
+            lists, query_ids = SortedLists(rows), queries["id"].to_numpy()
+            # A query can't find its own id, so it needs as many more candidates.
+            spare = np.unique(ids[np.isin(ids, query_ids)], return_counts=True)[1].max(initial=0)
+            for start in range(0, len(asked), TOGETHER):
+                part = slice(start, start + TOGETHER)
+                for query_id, query, able in zip(query_ids[part].tolist(), asked[part], lists.candidates(asked[part], k + int(spare))):
+                    able = able[ids[able] != query_id]
+                    scores = rows[able] @ query
+                    top = np.lexsort((ids[able], -scores))[:k]
+                    out["query_id"] += [query_id] * len(top)
+                    out["vec_id"] += ids[able[top]].tolist()
+                    out["score"] += scores[top].tolist()
         return pa.table(out, pa.schema([(c, pa.int64()) for c in out]))
 
     return run
