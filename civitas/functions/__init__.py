@@ -15,9 +15,12 @@ from civitas.functions.numbers import (
     accounting_unreadable,
     change_ratio,
     clean_accounting_text,
-    exact_sum,
+    fixed_part,
+    floating_part,
     format_percent,
     format_thousands,
+    joined_parts,
+    money_sum,
     nan_to_null,
     number_text_unreadable,
     parse_accounting,
@@ -43,8 +46,8 @@ from civitas.functions.text import (
 
 __all__ = [
     "accounting_unreadable", "albers_xy", "change_ratio", "clean_accounting_text",
-    "clean_column_names", "clean_names", "distance_km", "exact_sum", "format_percent", "format_thousands",
-    "humanize", "humanize_name", "in_date_range", "is_in_keep_null", "mdy_unreadable", "month_start",
+    "clean_column_names", "clean_names", "distance_km", "fixed_part", "floating_part", "format_percent", "format_thousands",
+    "humanize", "humanize_name", "in_date_range", "joined_parts", "money_sum", "is_in_keep_null", "mdy_unreadable", "month_start",
     "name_columns", "nan_to_null", "normalize_code", "normalize_key", "not_in_keep_null",
     "number_text_unreadable", "parse_accounting", "parse_mdy", "parse_number",
     "parse_update_time", "parse_ymd", "paste_codes", "place_code", "ratio", "recode",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # number, even where Spark's own cast would accept it (``12d``, ``Infinity``).
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+MONEY = "decimal(38,6)"
+
 # White space stripped around text: space, tab, line feed, carriage return,
 # form feed and vertical tab (the characters a regex ``\s`` matches).
 WHITESPACE = " \t\n\r\f\x0b"
@@ -103,19 +105,33 @@ def change_ratio(current: Column | str, previous: Column | str) -> Column:
     return ratio(current, previous) - F.lit(1.0)
 
 
-def exact_sum(c: Column | str, scale: int = 6) -> Column:
-    """Sum as a fixed-point decimal so the result does not depend on row order.
+def fixed_part(c: Column | str) -> Column:
+    """A double as ``decimal(38,6)`` if that holds its value, else NULL.
 
-    Money amounts with a few decimals are exact at ``scale`` places; the total
-    is returned as a double.  NULLs are skipped; an all-NULL group gives NULL.
+    Sums of such decimals don't depend on the order of rows.
     """
-    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+    fixed = _col(c).try_cast(MONEY)
+    return F.when(fixed.cast("double") == _col(c), fixed)
+
+
+def floating_part(c: Column | str) -> Column:
+    """A double that :func:`fixed_part` can't hold, being too large or too fine; NULL for others."""
+    return F.when(fixed_part(c).isNull(), _col(c))
+
+
+def joined_parts(fixed: Column, floating: Column) -> Column:
+    """The total, as a double, of a sum of fixed parts and one of floating parts; 0 if both are NULL."""
+    return F.coalesce(fixed.cast("double"), F.lit(0.0)) + F.coalesce(floating, F.lit(0.0))
+
+
+def money_sum(c: Column | str) -> Column:
+    """Sum of amounts of any size as a double, 0 if there are none; amounts with up to six decimals add up exactly."""
+    return joined_parts(F.sum(fixed_part(c)), F.sum(floating_part(c)))
 
 
-def sum_or_zero(c: Column | str, exact: bool = False) -> Column:
+def sum_or_zero(c: Column | str) -> Column:
     """Sum skipping NULLs, 0 when every value is NULL or the group is empty."""
-    total = exact_sum(c) if exact else F.sum(_col(c).cast("double"))
-    return F.coalesce(total, F.lit(0.0))
+    return F.coalesce(F.sum(_col(c).cast("double")), F.lit(0.0))
 
 
 def strict_sum(c: Column | str, window=None) -> Column:
@@ -142,5 +158,6 @@ def format_percent(c: Column | str, digits: int = 1) -> Column:
 
 
 def format_thousands(c: Column | str) -> Column:
-    """Number to text with thousands separators and no decimals: ``1,234,567``."""
-    return F.format_number(_col(c).cast("double"), 0)
+    """Number to text with thousands separators and no decimals, halves to even: ``1,234,567``; -0.3 gives ``0``."""
+    # Adding zero takes the sign off a negative zero.
+    return F.format_number(F.bround(_col(c).cast("double"), 0) + F.lit(0.0), 0)

@@ -37,9 +37,9 @@ from civitas.functions import (
     strict_sum,
     strip_blanks,
 )
-from civitas.operators import attach_single_row, index_to_first_overall, pivot_wide, sequence, series_panels, stacked_bands
+from civitas.operators import attach_single_row, index_to_first_overall, nearest_peers, pivot_wide, sequence, series_panels, stacked_bands
 from civitas.plans import sql as q
-from civitas.sources import read_table
+from civitas.sources import checkpoint_table, read_table
 from civitas.sources.schemas import REVENUE_NON_SOURCES, REVENUE_SOURCES
 
 START_YEAR = 1980
@@ -52,6 +52,7 @@ PROPERTY = "Property"
 PERSONAL_INCOME = "Personal Income General Fund Revenue"
 TREND_SOURCES = (PROPERTY, PERSONAL_INCOME)
 QUANTILE_ACCURACY = 10000
+PEERS = 10
 
 SERIES = ["jurisdiction_id", "tax_source"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -132,6 +133,19 @@ def shares(long: DataFrame) -> DataFrame:
     return labelled(long).withColumn("pct_of_total", ratio(F.col("total_value"), year_total))
 
 
+def mix_peers(share_rows: DataFrame, year: int = SNAPSHOT_YEAR, n: int = PEERS) -> DataFrame:
+    """The ``n`` jurisdictions whose mix of tax sources in ``year`` is most like each one's own.
+
+    Jurisdictions without a finite share for every source take no part.  Peers
+    are found by :func:`civitas.operators.nearest_peers`, which can miss some.
+    """
+    one = share_rows.where((F.col("year") == year) & (F.abs("pct_of_total") < float("inf")))
+    mixes = one.groupBy("jurisdiction_id").agg(F.sort_array(F.collect_list(F.struct("tax_source", "pct_of_total"))).alias("mix"))
+    mixes = mixes.where(F.size("mix") == len(REVENUE_SOURCES)).select(F.col("jurisdiction_id").alias("id"), F.col("mix.pct_of_total").alias("vector"))
+    peers = nearest_peers(checkpoint_table(mixes), n)
+    return peers.select(F.col("id").alias("jurisdiction_id"), F.col("rank").cast("long"), F.col("peer").alias("peer_id"), "distance")
+
+
 def share_shift(share_rows: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     """Shares in two years side by side, their difference and its percent text."""
     wide = pivot_wide(
@@ -399,6 +413,11 @@ def revenue_shares(spark: SparkSession, root: str) -> DataFrame:
     return shares(_long(spark, root))
 
 
+def revenue_mix_peers(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR, n: int = PEERS) -> DataFrame:
+    """Jurisdictions with the most similar mix of tax sources, for comparing budgets among peers."""
+    return mix_peers(revenue_shares(spark, root), year, n)
+
+
 def revenue_share_shift(spark: SparkSession, root: str, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
     return share_shift(shares(_long(spark, root)), start_year, end_year)
 

@@ -20,7 +20,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions import normalize_code, normalize_key, number_text_unreadable, parse_number, ratio, title_case
+from civitas.functions import (
+    fixed_part,
+    floating_part,
+    joined_parts,
+    money_sum,
+    normalize_code,
+    normalize_key,
+    number_text_unreadable,
+    parse_number,
+    ratio,
+    title_case,
+)
 from civitas.operators import distinct_rows, join_null_safe, sequence, stacked_bands
 from civitas.plans import sql as q
 from civitas.sources import checkpoint_table, read_table
@@ -36,7 +47,6 @@ DEFAULT_FISCAL_YEAR = 2021
 DEFAULT_THRESHOLD = 0.99
 
 AMOUNT_TEXT = "expenditures_fy21_000_000"
-MONEY = "decimal(38,6)"
 # Equal payments posted no further apart than this are taken for one made again.
 DUPLICATE_GAP_DAYS = 30
 
@@ -114,14 +124,17 @@ def unreadable_amounts(spend: DataFrame) -> DataFrame:
 
 
 def agency_category_totals(lines: DataFrame, by_year: bool = False) -> DataFrame:
-    """Exact totals per agency key and category (all categories, NULL included).
+    """Totals per agency key and category (all categories, NULL included).
+
+    ``fixed`` sums the amounts that a decimal holds and ``floating`` the others.
 
     This is the only step over all lines; its result has a few rows per
     agency, so it is checkpointed and every later step reads the saved rows.
     """
     keys = (["fiscal_year"] if by_year else []) + ["agency_key", "category"]
     totals = lines.groupBy(*keys).agg(
-        F.sum(F.col("amount").cast(MONEY)).alias("amount_dec"),
+        F.sum(fixed_part("amount")).alias("fixed"),
+        F.sum(floating_part("amount")).alias("floating"),
         F.count(F.lit(1)).alias("line_count"),
     )
     return checkpoint_table(totals)
@@ -130,24 +143,28 @@ def agency_category_totals(lines: DataFrame, by_year: bool = False) -> DataFrame
 def rank_agencies(totals: DataFrame, by_year: bool = False) -> DataFrame:
     """Agency ranking from per-category totals: share, running share and rank."""
     parts = ["fiscal_year"] if by_year else []
-    per_agency = totals.groupBy(*parts, "agency_key").agg(
-        F.coalesce(F.sum("amount_dec"), F.lit(0).cast(MONEY)).alias("total_dec")
-    )
+    total = joined_parts(F.sum("fixed"), F.sum("floating"))
+    per_agency = totals.groupBy(*parts, "agency_key").agg(total.alias("total"))
+    # Running sums are of decimals, so that the order in which ranges are added can't move the 99% cut;
+    # as parts of the largest total, amounts of any size fit one.
+    largest = per_agency.agg(F.max(F.when(F.abs("total") < float("inf"), F.abs("total"))).alias("largest"))
+    part = F.try_divide(F.col("total"), F.col("largest")).try_cast("decimal(38,24)")
+    per_agency = per_agency.crossJoin(F.broadcast(largest)).select(*parts, "agency_key", "total", F.coalesce(part, F.lit(0)).alias("part"))
     ranked = sequence(
         per_agency,
-        order_by=[F.col("total_dec").desc(), F.col("agency_key").asc_nulls_last()],
+        order_by=[F.col("total").desc(), F.col("agency_key").asc_nulls_last()],
         partition_by=parts,
-        running=F.col("total_dec"),
+        running=F.col("part"),
         position_col="rank",
-        running_col="running_dec",
-        total_col="grand_dec",
+        running_col="upto",
+        total_col="whole",
     )
     return ranked.select(
         *parts,
         F.col("agency_key").alias("agency_name"),
-        F.col("total_dec").cast("double").alias("total_expenditures"),
-        ratio(F.col("total_dec"), F.col("grand_dec")).alias("pct_of_total"),
-        ratio(F.col("running_dec"), F.col("grand_dec")).alias("cumulative_pct"),
+        F.col("total").alias("total_expenditures"),
+        ratio(F.col("part"), F.col("whole")).alias("pct_of_total"),
+        ratio(F.col("upto"), F.col("whole")).alias("cumulative_pct"),
         "rank",
     )
 
@@ -173,14 +190,14 @@ def head_agencies(ranking: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
 def _mix(totals: DataFrame, keys: list[str]) -> DataFrame:
     """PS and OTPS sums (0 when absent) and line counts per ``keys``."""
     def part(cat: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(F.col("category") == cat, F.col("amount_dec"))), F.lit(0).cast(MONEY))
+        return joined_parts(*[F.sum(F.when(F.col("category") == cat, F.col(c))) for c in ("fixed", "floating")])
 
     def lines_of(cat: str) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("category") == cat, F.col("line_count"))), F.lit(0))
 
     return totals.where(F.col("category").isin(PS, OTPS)).groupBy(*keys).agg(
-        part(PS).cast("double").alias("personal_services"),
-        part(OTPS).cast("double").alias("other_than_personal_services"),
+        part(PS).alias("personal_services"),
+        part(OTPS).alias("other_than_personal_services"),
         lines_of(PS).alias("_ps_lines"),
         lines_of(OTPS).alias("_otps_lines"),
     )
@@ -267,8 +284,8 @@ def budget_execution(lines: DataFrame) -> DataFrame:
     partition before the shuffle.
     """
     totals = lines.groupBy("fiscal_year", "agency_key").agg(
-        F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_spent"),
-        F.coalesce(F.sum(F.col("budget").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_budget"),
+        money_sum("amount").alias("_spent"),
+        money_sum("budget").alias("_budget"),
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("amount").isNull()).alias("lines_without_amount"),
         F.count_if(F.col("budget").isNull()).alias("lines_without_budget"),
@@ -276,10 +293,10 @@ def budget_execution(lines: DataFrame) -> DataFrame:
     return totals.select(
         "fiscal_year",
         F.col("agency_key").alias("agency_name"),
-        F.col("_spent").cast("double").alias("total_expenditures"),
-        F.col("_budget").cast("double").alias("modified_budget"),
+        F.col("_spent").alias("total_expenditures"),
+        F.col("_budget").alias("modified_budget"),
         ratio(F.col("_spent"), F.col("_budget")).alias("execution_rate"),
-        (F.col("_budget") - F.col("_spent")).cast("double").alias("unspent_budget"),
+        (F.col("_budget") - F.col("_spent")).alias("unspent_budget"),
         "line_count",
         "lines_without_amount",
         "lines_without_budget",

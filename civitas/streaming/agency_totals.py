@@ -2,7 +2,7 @@
 
 Lines are de-duplicated by ``line_id`` in the stream's state (a re-sent copy
 changes nothing whenever it arrives, so no watermark can expire that state),
-then summed per fiscal year and agency key with exact decimal sums.  Late
+then summed per fiscal year and agency key with sums that are exact for amounts of up to six decimals.  Late
 lines count in their own fiscal year: grouping is by fiscal year, not by
 arrival or posting time.  The update-mode output goes into a log table
 (:mod:`civitas.streaming.log_table`), so the result survives a stop and a
@@ -18,12 +18,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions import normalize_key, parse_number
+from civitas.functions import fixed_part, floating_part, joined_parts, normalize_key, parse_number
 from civitas.plans import sql as q
 from civitas.sources.schemas import SPEND_LINES
 from civitas.streaming.log_table import append_batch, current_rows, stream_folder, stream_path
 
-MONEY = "decimal(38,6)"
 KEYS = ["fiscal_year", "agency_name"]
 
 
@@ -33,11 +32,12 @@ def running_totals(lines: DataFrame) -> DataFrame:
         "line_id",
         "fiscal_year",
         normalize_key("agency_name").alias("agency_name"),
-        parse_number("expenditures_fy21_000_000").cast(MONEY).alias("amount"),
+        parse_number("expenditures_fy21_000_000").alias("amount"),
     )
     once = typed.dropDuplicates(["line_id"])
     return once.groupBy(*KEYS).agg(
-        F.sum("amount").alias("total_dec"),
+        F.sum(fixed_part("amount")).alias("fixed"),
+        F.sum(floating_part("amount")).alias("floating"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
@@ -66,11 +66,11 @@ def run_agency_totals(spark: SparkSession, source: str, folder: str, max_files_p
 
 def read_agency_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current totals: the latest version of each (fiscal year, agency) row."""
-    rows = current_rows(spark, table, KEYS, ["total_dec", "line_count"])
+    rows = current_rows(spark, table, KEYS, ["fixed", "floating", "line_count"])
     return rows.select(
         "fiscal_year",
         "agency_name",
-        F.coalesce(F.col("total_dec"), F.lit(0).cast(MONEY)).cast("double").alias("total_expenditures"),
+        joined_parts(F.col("fixed"), F.col("floating")).alias("total_expenditures"),
         F.col("line_count").cast("long").alias("line_count"),
     )
 

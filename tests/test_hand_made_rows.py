@@ -135,3 +135,21 @@ def test_chain_groups_with_ends_and_circles(spark):
     links = {9: 8, 8: 7, 7: 9, 1: 9, 5: 6, 6: None, 4: 6, 3: None, **{i: i + 1 for i in range(100, 180)}, 180: None}
     got = chain_groups(spark.createDataFrame(list(links.items()), "n long, to long"), "n", "to")
     assert dict(map(tuple, got.collect())) == {9: 1, 8: 1, 7: 1, 1: 1, 5: 4, 6: 4, 4: 4, 3: 3, **dict.fromkeys(range(100, 181), 100)}
+
+
+def test_amounts_of_any_size_count(spark):
+    # Made up: amounts beyond what a decimal holds, at both ends.
+    amounts = {"LARGE": ["1e40", "2.5e40"], "small": ["4e-7", "4e-7"], "Plain": ["0.1"] * 10, "none": [None, "N/A"]}
+    lines = [(i, 2021, agency, "PS", text) for i, (agency, text) in enumerate((a, t) for a, texts in amounts.items() for t in texts)]
+    spend = spark.createDataFrame(lines, "line_id long, fiscal_year int, agency_name string, ps_or_otps string, expenditures_fy21_000_000 string")
+    spend = spend.selectExpr("*", "'1e-7' AS modified_budget_for_fy21", "current_timestamp() AS posted_at")
+    typed = spending.typed_lines(spend)
+    ranking = spending.rank_agencies(spending.agency_category_totals(typed))
+    got = {r["agency_name"]: (r["rank"], r["total_expenditures"]) for r in ranking.collect()}
+    assert got == {"LARGE": (1, 3.5e40), "PLAIN": (2, 1.0), "SMALL": (3, pytest.approx(8e-7)), "NONE": (4, 0.0)}
+    without = ranking.where("agency_name = 'LARGE'").first()
+    assert (without["pct_of_total"], without["cumulative_pct"]) == (1.0, 1.0)
+    tiny = spending.rank_agencies(spending.agency_category_totals(typed.where("agency_key = 'SMALL'"))).first()
+    assert (tiny["total_expenditures"], tiny["pct_of_total"]) == (pytest.approx(8e-7), 1.0)
+    budget = {r["agency_name"]: r["modified_budget"] for r in spending.budget_execution(typed).collect()}
+    assert budget["LARGE"] == pytest.approx(2e-7)

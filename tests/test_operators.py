@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from civitas.operators import (
     keep_matching,
     latest_per_key,
     map_columns,
+    nearest_peers,
     number_rows,
     order_categories,
     pivot_wide,
@@ -29,6 +31,7 @@ from civitas.operators import (
     top_n_with_ties,
     unpivot_long,
 )
+from civitas.operators.neighbours import half_l1
 
 
 @pytest.mark.parametrize("groups", [["g"], []])
@@ -166,3 +169,25 @@ def test_order_categories_by_mean(spark):
     )
     got = [(r["label"], r["category_order"]) for r in order_categories(df, "label", "key").orderBy("category_order").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3), ("d", 4)]
+
+
+def test_nearest_peers_find_nine_in_ten(spark):
+    rng = np.random.default_rng(11)
+    mixes = rng.dirichlet(np.full(13, 2.0), 1500)
+    mixes[1000:1040] = mixes[3]
+    rows = [(5000 - i, [float(x) for x in mix]) for i, mix in enumerate(mixes)]
+    got = nearest_peers(spark.createDataFrame(rows, "id long, vector array<double>"), 10).collect()
+    distances = half_l1(mixes, mixes)
+    np.fill_diagonal(distances, np.inf)
+    tenth = np.sort(distances, axis=1)[:, 9]
+    assert all(r["distance"] == pytest.approx(distances[5000 - r["id"], 5000 - r["peer"]]) for r in got)
+    assert np.mean([r["distance"] <= tenth[5000 - r["id"]] + 1e-12 for r in got]) >= 0.9
+    assert sorted((r["id"], r["rank"]) for r in got) == sorted((i, rank) for i, _ in rows for rank in range(1, 11))
+    # Equal vectors are each other's nearest, by id.
+    assert [r["peer"] for r in sorted(got, key=lambda r: r["rank"]) if r["id"] == 4997] == list(range(3961, 3971))
+
+
+def test_nearest_peers_of_few_or_none(spark):
+    few = spark.createDataFrame([(1, [0.0, 1.0]), (2, [1.0, 0.0]), (3, [0.5, 0.5])], "id long, vector array<double>")
+    assert sorted(map(tuple, nearest_peers(few, 5).collect())) == [(1, 1, 3, 0.5), (1, 2, 2, 1.0), (2, 1, 3, 0.5), (2, 2, 1, 1.0), (3, 1, 1, 0.5), (3, 2, 2, 0.5)]
+    assert nearest_peers(few.limit(1), 5).count() == 0 and nearest_peers(few.limit(0), 5).count() == 0
