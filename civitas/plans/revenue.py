@@ -22,6 +22,8 @@ is an equi-join on jurisdiction and year.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,25 +70,30 @@ def year_of(text) -> F.Column:
 # DataFrame-level steps
 # --------------------------------------------------------------------------
 
+def reports_once(wide: DataFrame, columns: Sequence[str] = REVENUE_SOURCES) -> DataFrame:
+    """``(jurisdiction_id, year, ...)`` with the given columns as numbers, one row for each jurisdiction and year.
+
+    A year text that is not an integer gives NULL, which counts as one more
+    year, after all others.  Where reports of one year differ, the one with the
+    greatest sum of its sources counts as a whole.
+    """
+    typed = wide.select("jurisdiction_id", year_of("year").alias("year"), *[parse_accounting(c).alias(c) for c in columns])
+    # An order by one number lets Spark fold copies in a hash table; one by all values would sort the reports first.
+    order = reduce(add, [F.coalesce(c, F.lit(0.0)) for c in columns if c in REVENUE_SOURCES])
+    return typed.groupBy("jurisdiction_id", "year").agg(*[F.max_by(c, order).alias(c) for c in columns])
+
+
 def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> DataFrame:
     """Wide report text to ``(jurisdiction_id, year, tax_source, label, total_value)``.
 
     ``tax_source`` is the column name as written and ``label`` its humanized
-    form (``Personal Income General Fund Revenue``).  A year text that is not an
-    integer gives NULL, which counts as one more year, after all others.  A
-    re-sent report counts once; where its values differ, the report with the
-    greatest ones, compared source by source, counts as a whole.
+    form (``Personal Income General Fund Revenue``).  Reports are folded by
+    :func:`reports_once` while they are wide, then unpivoted.
     """
-    year = year_of("year").alias("year")
-    values = F.struct(*[parse_accounting(c).alias(c) for c in sources])
-    # Reports are folded while wide and before the shuffle, then unpivoted.
-    reports = wide.select("jurisdiction_id", year, values.alias("report"))
-    once = reports.groupBy("jurisdiction_id", "year").agg(F.max("report").alias("report"))
     cells = F.array(*[
-        F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col("report")[c].alias("total_value"))
-        for c in sources
+        F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col(c).alias("total_value")) for c in sources
     ])
-    return once.select("jurisdiction_id", "year", F.inline(cells))
+    return reports_once(wide, sources).select("jurisdiction_id", "year", F.inline(cells))
 
 
 def labelled(long: DataFrame) -> DataFrame:
@@ -515,8 +522,8 @@ _LONG = (
     + " AS year, "
     + ", ".join(f"{q.accounting(c)} AS v_{c}" for c in REVENUE_SOURCES)
     + " FROM revenue_wide) QUALIFY row_number() OVER (PARTITION BY jurisdiction_id, year ORDER BY "
-    + ", ".join(f"v_{c} DESC NULLS LAST" for c in REVENUE_SOURCES)
-    + ") = 1) w CROSS JOIN LATERAL (VALUES "
+    + " + ".join(f"coalesce(v_{c}, 0)" for c in REVENUE_SOURCES)
+    + " DESC) = 1) w CROSS JOIN LATERAL (VALUES "
     + ", ".join(f"('{c}', {_label_sql(c)}, w.v_{c})" for c in REVENUE_SOURCES)
     + ") AS t(tax_source, label, total_value))"
 )

@@ -328,9 +328,10 @@ def test_one_whole_report_counts_and_reports_without_year_stay(spark):
     long = revenue.long_values(wide)
     got = {(r["year"], r["tax_source"]): r["total_value"] for r in long.collect()}
     assert len(got) == long.count() == 3 * 13
-    assert (got[2000, "property"], got[2000, "other_taxes"], got[2001, "other_taxes"]) == (5.0, 1.0, -2.0)
+    # The report with the greater sum counts, with all its values.
+    assert (got[2000, "property"], got[2000, "other_taxes"], got[2001, "other_taxes"]) == (4.0, 9.0, -2.0)
     changes = revenue.yearly_change(long).where("tax_source = 'Property'")
-    assert {r["year"]: r["change_from_previous_year"] for r in changes.collect()} == {2000: None, 2001: 1.0, None: pytest.approx(-0.3)}
+    assert {r["year"]: r["change_from_previous_year"] for r in changes.collect()} == {2000: None, 2001: 1.5, None: pytest.approx(-0.3)}
 
 
 def test_unreadable_revenue_cells_are_reported_once(spark):
