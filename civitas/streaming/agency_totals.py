@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from civitas.functions import fixed_part, floating_part, joined_parts, normalize_key, parse_number
 from civitas.plans import sql as q
 from civitas.sources.schemas import SPEND_LINES
-from civitas.streaming.log_table import append_batch, current_rows, stream_folder, stream_path
+from civitas.streaming.log_table import LogTable, stream_folder, stream_path
 
 KEYS = ["fiscal_year", "agency_name"]
 
@@ -56,7 +56,7 @@ def run_agency_totals(spark: SparkSession, source: str, folder: str, max_files_p
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
-        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
+        .foreachBatch(LogTable(table, KEYS).append)
         .trigger(availableNow=True)
         .start()
     )
@@ -66,8 +66,7 @@ def run_agency_totals(spark: SparkSession, source: str, folder: str, max_files_p
 
 def read_agency_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current totals: the latest version of each (fiscal year, agency) row."""
-    rows = current_rows(spark, table, KEYS, ["fixed", "floating", "line_count"])
-    return rows.select(
+    return LogTable(table, KEYS).current(spark).select(
         "fiscal_year",
         "agency_name",
         joined_parts(F.col("fixed"), F.col("floating")).alias("total_expenditures"),

@@ -10,17 +10,15 @@ Job export rows arrive in any order, repeats included.
   changes its type, permit date or borough.  The stream keeps each job's
   newest row together with the (month, borough) bucket it counts in, as the
   same kind of streaming ``max``.  Each micro-batch then looks up the
-  previous version of its changed jobs in the log written by earlier
-  batches, and records ``-1`` for the bucket a job leaves and ``+1`` for the
-  bucket it enters.  The counts are the sums of those changes.  No row is
-  discarded by time, so no watermark is used.
+  previous version of its changed jobs, takes one from the bucket a job leaves,
+  adds one to the bucket it enters, and writes the new counts of the buckets
+  that changed.  No row is discarded by time, so no watermark is used.
 
 All work is native Spark: dates are parsed and buckets computed with column
-expressions, state lives in the state store, and the look-up is a semi join
-restricted to the batch's jobs.  Progress and state are saved in the
-checkpoint folder, and a replayed batch rewrites only its own log partitions.
-The look-up scans the job log, which grows with the number of updates; a
-long-running stream compacts it by rewriting one version per job.
+expressions, and state lives in the state store.  Progress and state are saved
+in the checkpoint folder, and a replayed batch rewrites only its own rows.
+Results are kept by :class:`civitas.streaming.log_table.LogTable`, whose
+snapshots bound what a batch or a reader goes through.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 from civitas.functions import in_date_range, month_start, parse_mdy, parse_update_time, recode
 from civitas.plans.housing import BOROUGHS, LATEST_COLUMNS, NEW_BUILDING, RANGE_END, RANGE_START
 from civitas.sources.schemas import PERMIT_JOBS
-from civitas.streaming.log_table import BATCH, append_batch, current_rows, stream_folder, stream_path
+from civitas.streaming.log_table import LogTable, stream_folder, stream_path
 
 STATE_COLUMNS = ["job_type", "job_status", "date_permit", "date_complt", "date_lst_upd", "boro"]
 # Values that decide which row of a job is newest: the export time, then the
@@ -48,11 +46,11 @@ def _reader(spark: SparkSession, max_files_per_trigger: int | None):
     return reader
 
 
-def _start(frame: DataFrame, folder: str, table: str, mode: str) -> None:
+def _run(frame: DataFrame, folder: str, apply) -> None:
     query = (
-        frame.writeStream.outputMode(mode)
+        frame.writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
-        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
+        .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
@@ -68,17 +66,20 @@ def latest_state_plan(rows: DataFrame) -> DataFrame:
     return rows.groupBy("job_number").agg(F.max(newest).alias("_latest"))
 
 
+def _latest_table(path: str) -> LogTable:
+    return LogTable(path, ["job_number"], newest="_latest")
+
+
 def run_latest_state(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> str:
-    """Fold every row available under ``source`` into the latest-state log; returns its path."""
+    """Fold every row available under ``source`` into the latest-state table; returns its path."""
     table = posixpath.join(folder, "latest_state")
     plan = latest_state_plan(_reader(spark, max_files_per_trigger).parquet(source))
-    _start(plan, folder, table, "update")
+    _run(plan, folder, _latest_table(table).append)
     return table
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
-    rows = current_rows(spark, table, ["job_number"], ["_latest"], newest=F.col("_latest"))
-    return rows.select("job_number", *[F.col("_latest")[c].alias(c) for c in STATE_COLUMNS])
+    return _latest_table(table).current(spark).select("job_number", *[F.col("_latest")[c].alias(c) for c in STATE_COLUMNS])
 
 
 def jobs_latest_state_stream(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -110,62 +111,46 @@ def counted_state_plan(rows: DataFrame, start: str = RANGE_START, end: str = RAN
     return rows.groupBy("job_number").agg(F.max(newest).alias("_latest"))
 
 
-def _bucket_changes(spark: SparkSession, folder: str):
-    """Micro-batch step: count changes for the buckets changed jobs leave and enter.
+def count_buckets(jobs: LogTable, counts: LogTable):
+    """Micro-batch step: move changed jobs between buckets and write the new counts of those buckets.
 
-    The previous state of a changed job is its newest version in the
-    latest-state log written by earlier batches; a replayed batch sees the
-    same earlier batches and rewrites only its own partitions.
+    Previous versions and counts are those before the batch, so a replay finds
+    the same ones.
     """
-    states = posixpath.join(folder, "job_buckets")
-    changes = posixpath.join(folder, "count_changes")
+
+    def bucket(rows: DataFrame, change: int) -> DataFrame:
+        state = F.col("_latest")
+        return rows.where(state["counted"]).select(state["month_day"].alias("month_day"), state["boro"].alias("boro"), F.lit(change).cast("long").alias("permits"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is written first and read back, so the look-up and the
-        # count changes read saved rows instead of recomputing the batch.
-        append_batch(batch, batch_id, states)
-        log = spark.read.parquet(states)
-        current = log.where(F.col(BATCH) == F.lit(batch_id))
-        earlier = log.where(F.col(BATCH) < F.lit(batch_id)).join(current.select("job_number"), "job_number", "left_semi")
-        previous = earlier.groupBy("job_number").agg(F.max("_latest").alias("_latest"))
+        spark = batch.sparkSession
+        # Written first, so that the steps below read saved rows instead of recomputing the batch.
+        jobs.append(batch, batch_id)
+        changed = jobs.batch(spark, batch_id)
+        moves = bucket(changed, 1).union(bucket(jobs.current(spark, batch_id, among=changed), -1))
+        if batch_id:
+            moves = moves.union(counts.current(spark, batch_id, among=moves).select("month_day", "boro", "permits"))
+        counts.append(moves.groupBy("month_day", "boro").agg(F.sum("permits").alias("permits")), batch_id)
 
-        def bucket(rows: DataFrame, change: int) -> DataFrame:
-            return rows.where(F.col("_latest.counted")).select(
-                F.col("_latest.month_day").alias("month_day"),
-                F.col("_latest.boro").alias("boro"),
-                F.lit(change).alias("change"),
-            )
+    return apply
 
-        moves = bucket(current, 1).unionByName(bucket(previous, -1))
-        net = moves.groupBy("month_day", "boro").agg(F.sum("change").cast("long").alias("change"))
-        append_batch(net, batch_id, changes)
 
-    return apply, changes
+def _counts_table(path: str) -> LogTable:
+    return LogTable(path, ["month_day", "boro"])
 
 
 def run_monthly_counts(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> str:
-    """Fold every row available under ``source`` into the count-change log; returns its path."""
+    """Fold every row available under ``source`` into the table of monthly counts; returns its path."""
     plan = counted_state_plan(_reader(spark, max_files_per_trigger).parquet(source))
-    apply, changes = _bucket_changes(spark, folder)
-    query = (
-        plan.writeStream.outputMode("update")
-        .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return changes
+    table = posixpath.join(folder, "monthly_counts")
+    _run(plan, folder, count_buckets(_latest_table(posixpath.join(folder, "jobs")), _counts_table(table)))
+    return table
 
 
 def read_monthly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Counts per (month, borough): the sum of all changes, buckets at zero left out."""
-    totals = spark.read.parquet(table).groupBy("month_day", "boro").agg(F.sum("change").alias("total_permits"))
-    return totals.where(F.col("total_permits") > 0).select(
-        F.date_from_unix_date("month_day").alias("permit_month"),
-        "boro",
-        F.col("total_permits").cast("long").alias("total_permits"),
-        recode("boro", BOROUGHS).alias("boro_name"),
+    """Counts per (month, borough); buckets that all jobs have left are absent."""
+    return _counts_table(table).current(spark).where("permits > 0").select(
+        F.date_from_unix_date("month_day").alias("permit_month"), "boro", F.col("permits").alias("total_permits"), recode("boro", BOROUGHS).alias("boro_name")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civitas.plans import housing, spending
 from civitas.sources import read_table
-from civitas.streaming import agency_totals, job_state
+from civitas.streaming import agency_totals, job_state, log_table
 
 
 def split_table(spark, root, name, parts, folder):
@@ -37,6 +37,12 @@ def rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    """Snapshots before every second batch, so that the few batches here go through several."""
+    monkeypatch.setattr(log_table, "FOLD_EVERY", 2)
+
+
 @pytest.fixture(scope="module")
 def work():
     return tempfile.mkdtemp(prefix="civitas-stream-test-")
@@ -88,3 +94,18 @@ def test_job_state_and_counts_across_restart(spark, tables, work):
     batch_counts = housing.jobs_monthly_counts(spark, root)
     cols = ["permit_month", "boro", "total_permits", "boro_name"]
     assert rows(counts, cols) == rows(batch_counts, cols)
+
+
+def test_reads_start_from_the_last_snapshot(spark, work):
+    table = log_table.LogTable(os.path.join(work, "table"), ["k"])
+    frame = lambda *rows: spark.createDataFrame(rows, "k string, v int")
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4)], [("c", 5)]]):
+        table.append(frame(*rows), batch_id)
+    # A batch that is repeated after a stop replaces its own rows.
+    table.append(frame(("c", 6)), 4)
+    current = table.current(spark)
+    assert {r["k"]: r["v"] for r in current.collect()} == {"a": 3, "b": 2, "c": 6, None: 4}
+    assert {r["k"]: r["v"] for r in table.current(spark, before=3).collect()} == {"a": 3, "b": 2, None: 1}
+    assert [r["v"] for r in table.current(spark, among=frame((None, 0))).collect()] == [4]
+    scanned = {os.path.basename(os.path.dirname(f)) for f in current.inputFiles()}
+    assert "before-4" in scanned and "before-2" not in scanned
