@@ -17,6 +17,7 @@ from civitas.operators.joins import attach_single_row, join_null_safe
 from civitas.operators.neighbours import nearest_peers
 from civitas.operators.outlines import containing_outlines
 from civitas.operators.ranking import (
+    group_medians,
     order_positions,
     number_rows,
     sequence,
@@ -26,7 +27,7 @@ from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 
 __all__ = [
     "attach_single_row", "chain_groups", "containing_outlines", "distinct_rows", "drop_columns",
-    "drop_missing", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
+    "drop_missing", "group_medians", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
     "map_columns", "nearest_peers", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
     "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",
     "stacked_bands", "top_n_with_ties", "unpivot_long", "unpivot_pairs",

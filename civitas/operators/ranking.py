@@ -99,3 +99,16 @@ def order_positions(
     """Row number per group for groups of bounded size (a few hundred rows)."""
     w = Window.partitionBy(*by).orderBy(*order_by)
     return df.withColumn(position_col, F.row_number().over(w).cast("long"))
+
+
+def group_medians(df: DataFrame, by: Sequence[str], value: str, key: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group, with the group's rows as ``n``; the mean of the middle two for an even number.
+
+    Rows are numbered by :func:`sequence`, so a group of any size is spread over
+    many tasks, where ``median`` would hold its values in one.  ``key`` tells
+    rows apart, and ``value`` has no NULLs.
+    """
+    numbered = sequence(df.select(*by, key, value), [F.col(value), F.col(key)], by)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    middle = join_null_safe(numbered, sizes, by).where(F.col("position").isin(F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)))
+    return middle.groupBy(*by).agg(F.avg(value).alias(out), F.first("n").alias("n"))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import distinct_rows
-from civitas.plans import flows, housing, revenue, spending
-from civitas.sources import job_folder, read_csv, read_json_pages, read_table, write_and_reload
+from civitas.plans import audit, flows, housing, revenue, spending
+from civitas.sources import job_folder, read_csv, read_json_pages, read_table, write_and_reload, write_table
 from civitas.sources.schemas import PERMIT_JOBS, SPEND_LINES
 
 
@@ -124,6 +124,28 @@ def spend_concentration_job(
     return save("chart", spending.mix_ranked(mix, head))
 
 
+def spend_audit_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Check every spending line; writes the findings and their number per kind and fiscal year, and returns the findings."""
+    save = _saver(spark, root, "spend_audit", output_dir)
+    lines = save("lines", spending.typed_lines(read_table(spark, root, "spend_lines"), [*spending.LINE_COLUMNS, "object_class"]))
+    findings = save("findings", audit.audit_findings(lines))
+    save("finding_counts", findings.groupBy("finding", "fiscal_year").agg(F.count(F.lit(1)).alias("lines")))
+    return findings
+
+
+def refresh_spend_lines(spark: SparkSession, table: str, newer: DataFrame, changes: str) -> DataFrame:
+    """Bring the stored spending table at ``table`` up to date with a newer export, and list what differs.
+
+    The list is written to ``changes`` before the table is replaced, so a run
+    that stops in between can be repeated.  Applying the same export again finds
+    no differences.
+    """
+    newer = distinct_rows(newer)
+    listed = write_and_reload(spark, audit.line_changes(spark.read.schema(SPEND_LINES).parquet(table), newer), changes)
+    write_table(newer, table)
+    return listed
+
+
 def revenue_growth_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Clean, reshape and derive every revenue table; returns the population comparison."""
     save = _saver(spark, root, "revenue_growth", output_dir)

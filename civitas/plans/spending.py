@@ -58,6 +58,8 @@ DUPLICATE_GAP_DAYS = 30
 LINE_COLUMNS = ("line_id", "fiscal_year", "agency_key", "category", "amount", "budget", "posted_at")
 # The columns the agency totals read.
 TOTALS_COLUMNS = ("line_id", "fiscal_year", "agency_key", "category", "amount")
+# Those that tell payments apart.
+PAYMENT_COLUMNS = ("line_id", "agency_key", "object_class", "amount", "posted_at")
 
 
 def typed_lines(spend: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
@@ -75,6 +77,7 @@ def typed_lines(spend: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Data
         normalize_code("ps_or_otps", (PS, OTPS)).alias("category"),
         parse_number("expenditures_fy21_000_000").alias("amount"),
         parse_number("modified_budget_for_fy21").alias("budget"),
+        "object_class",
         "posted_at",
     )
     # Re-sent copies repeat every value of the line, so distinct rows (of any
@@ -405,10 +408,7 @@ def spend_agency_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_duplicate_payments(spark: SparkSession, root: str, gap_days: int = DUPLICATE_GAP_DAYS) -> DataFrame:
     """Separate lines that look like one payment made more than once."""
-    lines = read_table(spark, root, "spend_lines").select(
-        "line_id", normalize_key("agency_name").alias("agency_key"), "object_class", parse_number(AMOUNT_TEXT).alias("amount"), "posted_at"
-    )
-    return duplicate_payments(distinct_rows(lines), gap_days)
+    return duplicate_payments(_year_lines(spark, root, None, PAYMENT_COLUMNS), gap_days)
 
 
 # --------------------------------------------------------------------------
