@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators import distinct_rows
-from civitas.plans import audit, flows, housing, revenue, spending
+from civitas.plans import audit, flows, housing, outlook, revenue, spending
 from civitas.sources import job_folder, read_csv, read_json_pages, read_table, write_and_reload, write_table
 from civitas.sources.schemas import PERMIT_JOBS, SPEND_LINES
 
@@ -164,6 +164,22 @@ def revenue_growth_job(spark: SparkSession, root: str, output_dir: str | None =
     return save("revenue_vs_population", revenue.versus_population(real, pop))
 
 
+def fiscal_profile_job(spark: SparkSession, root: str, output_dir: str | None = None, year: int = outlook.LAST_YEAR) -> DataFrame:
+    """Write and return one line per jurisdiction with its main source, real revenue per resident and growth."""
+    save = _saver(spark, root, "fiscal_profile", output_dir)
+    long = save("revenue_long", revenue.long_values(read_table(spark, root, "revenue_wide")))
+    real = revenue.real_growth(revenue.revenue_index_rows(long), revenue.deflator(read_table(spark, root, "price_index")))
+    residents = revenue.population_rows(read_table(spark, root, "population_counts"))
+    return save("profile", outlook.fiscal_profile(revenue.shares(long), real, residents, year))
+
+
+def revenue_outlook_job(spark: SparkSession, root: str, output_dir: str | None = None, horizon: int = outlook.HORIZON) -> DataFrame:
+    """Write and return each jurisdiction's forecast revenue and residents for the coming years."""
+    save = _saver(spark, root, "revenue_outlook", output_dir)
+    long = save("revenue_long", revenue.long_values(read_table(spark, root, "revenue_wide")))
+    return save("outlook", outlook.revenue_outlook(long, read_table(spark, root, "population_counts"), horizon=horizon))
+
+
 def migration_flows_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Load the worksheet, restrict to the focus area and build every roll-up and map table."""
     save = _saver(spark, root, "migration_flows", output_dir)

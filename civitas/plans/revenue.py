@@ -268,13 +268,13 @@ def population_rows(population: DataFrame, start: int = START_YEAR, end: int = E
     return index_to_first(once, "population", "pop_index", by=["jurisdiction_id"])
 
 
-def filled_population(population: DataFrame, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:
+def filled_population(population: DataFrame, start: int = START_YEAR, end: int = END_YEAR, whole: bool = True) -> DataFrame:
     """Population for every year in ``[start, end]`` of the jurisdictions that have or can be given one.
 
     A year without a readable count lies on the straight line between the
     nearest years that have one, years outside the range included.  Each known
     year brings the years up to the next one, so gaps are filled without a join.
-    A jurisdiction that still lacks a year is left out as a whole.  Returns
+    With ``whole``, a jurisdiction that still lacks a year is left out.  Returns
     ``jurisdiction_id``, ``year``, ``population`` and ``filled``.
     """
     typed = population.select("jurisdiction_id", year_of("year").alias("known"), parse_number("population").alias("population"))
@@ -287,8 +287,8 @@ def filled_population(population: DataFrame, start: int = START_YEAR, end: int =
     filled = F.col("year") != F.col("known")
     value = F.when(filled, F.col("population") + part * (F.col("next_population") - F.col("population"))).otherwise(F.col("population"))
     complete = F.count(F.lit(1)).over(Window.partitionBy("jurisdiction_id")) == end - start + 1
-    rows = years.select("jurisdiction_id", "year", value.alias("population"), filled.alias("filled"), complete.alias("complete"))
-    return rows.where("complete").drop("complete")
+    rows = years.select("jurisdiction_id", "year", value.alias("population"), filled.alias("filled"))
+    return rows.withColumn("complete", complete).where("complete").drop("complete") if whole else rows
 
 
 def combined_population(filled: DataFrame) -> DataFrame:
@@ -530,6 +530,8 @@ _LONG = (
 
 _LABELLED = "lab AS (SELECT jurisdiction_id, year, label AS tax_source, total_value FROM long)"
 
+LABELLED_LONG_SQL = f"{_LONG}, {_LABELLED}"
+
 REVENUE_LONG_SQL = f"WITH {_LONG} SELECT jurisdiction_id, year, tax_source, total_value FROM long"
 
 _CHANGE = f"""chg AS (
@@ -611,6 +613,8 @@ rj AS (SELECT i.jurisdiction_id, i.year, i.tax_source, i.total_value, d.adjustme
        FROM idx i JOIN defl d ON d.year = i.year),
 real AS (SELECT *, {q.ratio('adjusted_dollars', 'first_value(adjusted_dollars) OVER (PARTITION BY jurisdiction_id, tax_source ORDER BY year)')} AS index_first FROM rj)"""
 
+REAL_ROWS_SQL = _REAL
+
 REAL_GROWTH_SQL = f"WITH {_REAL} SELECT * FROM real"
 
 REAL_SNAPSHOT_SQL = (
