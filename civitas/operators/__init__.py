@@ -1,6 +1,6 @@
 """DataFrame to DataFrame building blocks shared by the analyses."""
 
-from civitas.operators.chains import chain_groups
+from civitas.operators.chains import chain_groups, linked_groups
 from civitas.operators.charts import rescale_fill, series_panels, stacked_bands
 from civitas.operators.columns import (
     drop_columns,
@@ -28,7 +28,7 @@ from civitas.operators.reshape import pivot_wide, unpivot_long, unpivot_pairs
 __all__ = [
     "attach_single_row", "chain_groups", "containing_outlines", "distinct_rows", "drop_columns",
     "drop_missing", "group_medians", "index_to_first_overall", "join_null_safe", "keep_matching", "latest_per_key",
-    "map_columns", "nearest_peers", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
+    "linked_groups", "map_columns", "nearest_peers", "number_rows", "one_row_per_key", "order_categories", "order_positions", "pivot_wide",
     "rename_columns", "rescale_fill", "select_columns", "sequence", "series_panels",
     "stacked_bands", "top_n_with_ties", "unpivot_long", "unpivot_pairs",
 ]

@@ -1,4 +1,4 @@
-"""Groups of nodes that each link to at most one other."""
+"""Groups of nodes that links connect, where each node has one link or any number."""
 
 from __future__ import annotations
 
@@ -27,3 +27,22 @@ def chain_groups(links: DataFrame, node: str, link: str) -> DataFrame:
     ends = state.select(F.col("node").alias("ahead"), F.col("least").alias("end"))
     ended = state.join(ends, "ahead").select("node", "end")
     return ended.join(ended.groupBy("end").agg(F.min("node").alias("group")), "end").select(F.col("node").alias(node), "group")
+
+
+def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, group)``: the least node that ``links(a, b)`` connect with each node of ``nodes(node)``, in any number of steps.
+
+    In each round every group follows the link to its least neighbour, which at
+    least halves the number of linked groups; links within a group then drop out.
+    """
+    groups = checkpoint_table(nodes.select("node", F.col("node").alias("group")))
+    both = links.union(links.select("b", "a")).where("a <> b").distinct()
+    while True:
+        both = checkpoint_table(both)
+        if both.isEmpty():
+            return groups
+        merged = checkpoint_table(chain_groups(both.groupBy("a").agg(F.min("b").alias("b")), "a", "b"))
+        joined = groups.join(merged.select(F.col("a").alias("old"), F.col("group").alias("new")), F.col("group") == F.col("old"), "left")
+        groups = checkpoint_table(joined.select("node", F.coalesce("new", "group").alias("group")))
+        ends = both.join(merged.withColumnRenamed("group", "from"), "a").join(merged.select(F.col("a").alias("b"), F.col("group").alias("to")), "b")
+        both = ends.where(F.col("from") != F.col("to")).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct()

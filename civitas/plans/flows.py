@@ -26,8 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions import albers_xy, distance_km, name_columns, not_in_keep_null, place_code, ratio, sign_class, strict_sum, sum_or_zero
-from civitas.operators import chain_groups, rescale_fill, sequence, top_n_with_ties
+from civitas.functions import albers_xy, distance_km, name_columns, not_in_keep_null, parse_accounting, place_code, ratio, sign_class, strict_sum, sum_or_zero
+from civitas.operators import chain_groups, distinct_rows, map_columns, rename_columns, rescale_fill, select_columns, sequence, top_n_with_ties
 from civitas.plans import sql as q
 from civitas.sources import checkpoint_table, read_table
 from civitas.sources.schemas import COUNTY_FLOWS, FLOW_COLUMNS, MARKET_CROSSWALK
@@ -94,6 +94,18 @@ def edges_once(edges: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return edges.distinct()
 
 
+def sheet_rows(sheet: DataFrame) -> DataFrame:
+    """Flow rows of printed, headerless sheets, named by position and typed, each row once.
+
+    Titles and footnotes fill only a row's first cell and are left out; numbers
+    are printed with thousands separators.
+    """
+    cells = select_columns(sheet, (1, len(FLOW_COLUMNS)))
+    printed = cells.where(F.coalesce(*cells.columns[1:]).isNotNull())
+    typed = map_columns(printed, [(9, len(FLOW_COLUMNS))], parse_accounting)
+    return distinct_rows(rename_columns(typed, {name: at for at, name in enumerate(FLOW_COLUMNS, 1)}))
+
+
 def code_check(edges: DataFrame) -> DataFrame:
     """Flag rows whose place codes are malformed (they are kept)."""
     def three(c: str) -> F.Column:

@@ -198,8 +198,8 @@ def building_sites(jobs: DataFrame, job_type: str = NEW_BUILDING) -> DataFrame:
     """
     latest = latest_state(jobs, [*LATEST_COLUMNS, "units_prop"])
     typed = latest.select(
-        "job_type", "job_status", "boro", parse_mdy("date_permit").alias("date_permit"), parse_mdy("date_complt").alias("date_complt"),
-        F.col("units_prop").cast("long").alias("units"),
+        "job_number", "job_type", "job_status", "boro", parse_mdy("date_permit").alias("date_permit"), parse_mdy("date_complt").alias("date_complt"),
+        F.col("units_prop").cast("long").alias("units"), "latitude", "longitude",
     )
     known = (F.col("job_status") != COMPLETED) | F.col("date_complt").isNotNull()
     return typed.where((F.col("job_type") == job_type) & (F.col("job_status") != WITHDRAWN) & F.col("date_permit").isNotNull() & known)
@@ -453,21 +453,21 @@ _SITES = f"""sites AS (
     AND NOT (job_status = '{COMPLETED}' AND {q.mdy_date('date_complt')} IS NULL))"""
 
 
-def _newest(condition: str = "true") -> str:
+def newest_sql(condition: str = "IS NOT NULL") -> str:
     time = "try_strptime(date_lst_upd, '%m/%d/%Y %H:%M:%S')"
     return f"""newest AS (
   SELECT * FROM (SELECT DISTINCT * FROM permit_jobs) WHERE {time} {condition}
   QUALIFY row_number() OVER (PARTITION BY job_number ORDER BY {time} DESC) = 1)"""
 
 
-UNDER_CONSTRUCTION_SQL = f"""WITH {_newest('IS NOT NULL')}, {_SITES},
+UNDER_CONSTRUCTION_SQL = f"""WITH {newest_sql()}, {_SITES},
 months AS (SELECT last_day(m::DATE) AS month_end FROM generate_series(DATE '{RANGE_START}', DATE '{RANGE_END}' - 1, INTERVAL 1 MONTH) t(m))
 SELECT month_end, b.boro, count(s.opened) AS open_jobs, coalesce(sum(s.units), 0)::BIGINT AS open_units
 FROM months CROSS JOIN (SELECT DISTINCT boro FROM sites) b
 LEFT JOIN sites s ON s.boro IS NOT DISTINCT FROM b.boro AND s.opened <= month_end AND (s.closed IS NULL OR s.closed > month_end)
 GROUP BY 1, 2"""
 
-COMPLETION_FORECAST_SQL = f"""WITH {_newest(f"< TIMESTAMP '{FORECAST_DATE}'")}, {_SITES},
+COMPLETION_FORECAST_SQL = f"""WITH {newest_sql(f"< TIMESTAMP '{FORECAST_DATE}'")}, {_SITES},
 spells AS (
   SELECT boro, units, closed IS NOT NULL AS finished, coalesce(closed, DATE '{FORECAST_DATE}') - opened AS days FROM sites
   WHERE opened < DATE '{FORECAST_DATE}' AND (closed IS NULL OR (closed >= opened AND closed < DATE '{FORECAST_DATE}'))),

@@ -19,11 +19,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from civitas.operators import distinct_rows
-from civitas.plans import audit, flows, housing, outlook, revenue, spending
+from civitas.plans import audit, flows, housing, outlook, places, revenue, spending
 from civitas.sources import job_folder, read_csv, read_json_pages, read_table, write_and_reload, write_table
-from civitas.sources.schemas import PERMIT_JOBS, SPEND_LINES
+from civitas.sources.schemas import FLOW_COLUMNS, PERMIT_JOBS, SPEND_LINES
 
 
 def _export_folder(spark: SparkSession, root: str, job: str, output_dir: str | None) -> str:
@@ -102,6 +103,13 @@ def load_job_csv(spark: SparkSession, files: str, output_dir: str | None = None)
     return save("jobs", distinct_rows(read_csv(spark, files, PERMIT_JOBS)))
 
 
+def load_state_sheets(spark: SparkSession, files: str, output_dir: str | None = None) -> DataFrame:
+    """Load the migration workbook's printed sheets, saved as text with one file for each state, into one flow table."""
+    cells = StructType([StructField(f"cell_{i}", StringType()) for i in range(1, len(FLOW_COLUMNS) + 1)])
+    sheets = spark.read.schema(cells).csv(files, escape='"', multiLine=True)
+    return _saver(spark, files, "state_sheets", output_dir)("flows", flows.sheet_rows(sheets))
+
+
 # --------------------------------------------------------------------------
 # Whole jobs
 # --------------------------------------------------------------------------
@@ -206,6 +214,13 @@ def migration_flows_job(spark: SparkSession, root: str, output_dir: str | None =
     return save("market_exchange_leaders", flows.exchange_leaders(ratios))
 
 
+def borough_profile_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return one line per borough: movers, new housing and both per 1,000 residents."""
+    permits = places.located_permits(read_table(spark, root, "permit_jobs"), *places.FLOW_YEARS)
+    profile = places.borough_profile(flows.flows_focus_area(spark, root), permits, housing.postal_codes_in_area(spark, root))
+    return _saver(spark, root, "borough_profile", output_dir)("profile", profile)
+
+
 def housing_permits_job(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine bad dates, keep each job's latest state and count new-building permits."""
     save = _saver(spark, root, "housing_permits", output_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from civitas.plans import flows, housing, revenue, spending
+from civitas.plans import audit, flows, housing, jobs, outlook, places, revenue, spending
 from support import assert_same_rows
 
 CASES = [
@@ -24,6 +24,19 @@ CASES = [
     (spending.spend_budget_execution, spending.BUDGET_EXECUTION_SQL),
     (spending.spend_agency_name_variants, spending.NAME_VARIANTS_SQL),
     (spending.spend_duplicate_payments, spending.DUPLICATE_PAYMENTS_SQL),
+    (audit.spend_monthly_burn, audit.MONTHLY_BURN_SQL),
+    (audit.spend_change_drivers, audit.CHANGE_DRIVERS_SQL),
+    (audit.spend_unusual_lines, audit.UNUSUAL_LINES_SQL),
+    (jobs.spend_audit_job, audit.AUDIT_SQL),
+    (outlook.revenue_summary_sheet, outlook.SUMMARY_SHEET_SQL),
+    (outlook.revenue_downturns, outlook.DOWNTURNS_SQL),
+    (outlook.revenue_trend_backtest, outlook.TREND_BACKTEST_SQL),
+    (outlook.revenue_source_correlation, outlook.SOURCE_CORRELATION_SQL),
+    (places.jobs_by_postal_code, places.BY_POSTAL_CODE_SQL),
+    (places.jobs_permit_surges, places.PERMIT_SURGES_SQL),
+    (places.jobs_construction_clusters, places.CLUSTERS_SQL),
+    (places.lookup_coverage_audit, places.COVERAGE_SQL),
+    (jobs.borough_profile_job, places.BOROUGH_PROFILE_SQL),
     (revenue.population_combined_index, revenue.POPULATION_COMBINED_SQL),
     (revenue.revenue_combined_index, revenue.COMBINED_INDEX_SQL),
     (flows.flows_distance_moved, flows.DISTANCE_MOVED_SQL),
