@@ -8,13 +8,14 @@ context only.  The loss mask covers the assistant's new turns, each once.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUDGET = 512
@@ -22,7 +23,7 @@ HISTORY = 128
 # Tokens that a turn's marks take.
 MARK_TOKENS = 4
 TOKEN = re.compile(r"\w+|[^\w\s]")
-TURN = r"<turn ((?:[^>\\]|\\[\s\S])*+)>\n([\s\S]*?)\n</turn>\n"
+TURN = re.compile(r"<turn ((?:[^>\\]|\\[\s\S])*+)>\n([\s\S]*?)\n</turn>\n")
 WINDOW_SCHEMA = "conv_id long, window long, text string, repeated int, loss array<struct<start:int,length:int>>"
 
 
@@ -31,8 +32,8 @@ def escape(text: str) -> str:
     return re.sub(r"<(?=/?turn)", r"<\\", text.replace("\\", "\\\\"))
 
 
-def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\s\S])", "$1")
+def unescape(text: str) -> str:
+    return re.sub(r"\\([\s\S])", r"\1", text)
 
 
 @dataclass
@@ -110,22 +111,32 @@ def format_conversations(rows: DataFrame, budget: int = BUDGET, history: int = H
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Digests of each conversation, taken from its formatted windows alone.
+    """Digests of each conversation, taken from its windows alone, in the order in which they were formatted.
 
     ``turns_sha256`` is of role, line break, text, line break for each turn, and
-    ``loss_sha256`` of all text under the loss mask; both are unescaped.
+    ``loss_sha256`` of all text under the loss mask; both are unescaped.  The
+    windows are read in the task that writes them, one at a time, so neither they
+    nor a whole conversation is moved or held.
     """
-    new = F.col("repeated") + 1
-    roles, texts = (F.slice(F.regexp_extract_all("text", F.lit(TURN), F.lit(i)), new, F.size(F.regexp_extract_all("text", F.lit(TURN), F.lit(i)))) for i in (1, 2))
-    turns = F.zip_with(roles, texts, lambda role, text: F.concat(unescaped(role), F.lit("\n"), unescaped(text), F.lit("\n")))
-    learnt = F.transform("loss", lambda s: unescaped(F.substring(F.col("text"), s["start"] + 1, s["length"])))
-    parts = formatted.select(
-        "conv_id", F.length("text").alias("chars"),
-        F.struct("window", turns.alias("turns"), F.array_join(learnt, "").alias("learnt")).alias("part"),
-    )
-    whole = parts.groupBy("conv_id").agg(F.sum("chars").alias("formatted_chars"), F.sort_array(F.collect_list("part")).alias("parts"))
-    turns, learnt = F.flatten("parts.turns"), F.array_join("parts.learnt", "")
-    return whole.select(
-        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars",
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
+            turns, learnt = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            for window in own:
+                text = window["text"]
+                formatted_chars += len(text)
+                for role, body in TURN.findall(text)[window["repeated"] :]:
+                    turns.update(f"{unescape(role)}\n{unescape(body)}\n".encode())
+                    n_turns += 1
+                for span in window["loss"]:
+                    part = unescape(text[span["start"] : span["start"] + span["length"]])
+                    learnt.update(part.encode())
+                    loss_chars += len(part)
+            row = [conv_id, n_turns, turns.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, schema.types)], schema=schema)
+
+    kinds = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+    schema = pa.schema(list(kinds.items()))
+    return formatted.mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
