@@ -31,6 +31,8 @@ RULES = (
 DEPTH = 4
 # A parent names at most so many branches: those that hold at least one in so many of its urls.
 MOST_BRANCHES = 50
+# Fewer urls don't tell a section of a site from a segment that varies.
+LEAST_URLS = 5
 # Tasks among which the branches of one parent are dealt.
 SHARES = 32
 # Weight, in urls, of the wider template's share.
@@ -72,30 +74,31 @@ def for_each_share(df: DataFrame) -> DataFrame:
     return df.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
 
 
-def frequent_branches(branches: DataFrame) -> DataFrame:
-    """``(host, template, named)`` from ``branches(host, template, segment, urls)``: the segments that keep their name.
-
-    Parents without rare branches are left out, as all of theirs do.
-    """
-    parents = branches.groupBy("host", "template").agg(F.sum("urls").alias("all_urls"), F.min("urls").alias("fewest"))
-    parents = for_each_share(parents.where(F.col("fewest") * MOST_BRANCHES < F.col("all_urls")).drop("fewest"))
-    dealt = branches.withColumn("share", share_of("segment")).join(parents, ["host", "template", "share"])
-    frequent = F.when(F.col("urls") * MOST_BRANCHES >= F.col("all_urls"), F.col("segment"))
-    return dealt.groupBy("host", "template").agg(F.collect_list(frequent).alias("named"))
+def frequent_branches(branches: DataFrame, by: list[str]) -> DataFrame:
+    """``(by, segment)`` from ``branches(by, segment, urls)``: the segments that hold a fair part of their parent's urls."""
+    parents = for_each_share(branches.groupBy(*by).agg(F.sum("urls").alias("all_urls")))
+    dealt = branches.withColumn("share", share_of("segment")).join(parents, [*by, "share"])
+    return dealt.where((F.col("urls") >= LEAST_URLS) & (F.col("urls") * MOST_BRANCHES >= F.col("all_urls"))).select(*by, "segment")
 
 
 def name_segment(shapes: DataFrame, level: int) -> DataFrame:
     """Lengthen each row's ``template`` by its segment at ``level``.
 
-    Each parent with rare branches is sent to ``SHARES`` tasks, among which the
-    branches of a host are dealt, so a very large host is no one task's work.
+    A segment keeps its name if it is frequent under the same template on all
+    hosts together, or on its own host.  Each parent's names are sent to
+    ``SHARES`` tasks, among which the branches of a host are dealt, so a very
+    large host is no one task's work.
     """
     shapes = shapes.withColumn("segment", F.get("shape", F.lit(level)))
-    named = for_each_share(frequent_branches(shapes.groupBy("host", "template", "segment").agg(F.sum("urls").alias("urls"))))
-    shapes = shapes.withColumn("share", share_of("shape")).join(named, ["host", "template", "share"], "left")
-    name = F.when(~F.array_contains("named", F.col("segment")), F.lit(WILDCARD)).otherwise(F.col("segment"))
-    longer = {"parent": F.col("template"), "template": F.concat("template", F.lit("/"), name)}
-    return shapes.withColumns(longer).drop("segment", "named", "share")
+    branches = stored(shapes.groupBy("host", "template", "segment").agg(F.sum("urls").alias("urls")), "url-branches")
+    common = stored(frequent_branches(branches.groupBy("template", "segment").agg(F.sum("urls").alias("urls")), ["template"]), "url-branches")
+    own = frequent_branches(branches, ["host", "template"]).join(common, ["template", "segment"], "left_anti")
+    shapes = shapes.withColumn("share", share_of("host", "shape"))
+    for names, by, column in ((common, ["template"], "common"), (own, ["host", "template"], "own")):
+        shapes = shapes.join(for_each_share(names.groupBy(*by).agg(F.collect_list("segment").alias(column))), [*by, "share"], "left")
+    named = F.coalesce(F.array_contains("common", F.col("segment")), F.lit(False)) | F.coalesce(F.array_contains("own", F.col("segment")), F.lit(False))
+    longer = {"parent": F.col("template"), "template": F.concat("template", F.lit("/"), F.when(named, F.col("segment")).otherwise(WILDCARD))}
+    return shapes.withColumns(longer).drop("segment", "common", "own", "share")
 
 
 def mark_mixed(shapes: DataFrame) -> DataFrame:

@@ -247,7 +247,7 @@ def test_frequent_sections_keep_their_name_beside_many_rare_ones(spark):
 
 def test_templates_go_as_deep_as_labels_differ(spark):
     rules = [("allow", "a.com", "/a/b/c/d/e/good/"), ("block", "a.com", "/a/b/c/d/e/bad/")]
-    rows = [f"http://{host}/a/b/c/d/e/{kind}/{i}" for host in ("a.com", "b.com") for kind in ("good", "bad") for i in range(20)] + ["http://b.com/v/w/x/y/z/1"]
+    rows = [f"http://{host}/a/b/c/d/e/{kind}/{i}" for host in ("a.com", "b.com") for kind in ("good", "bad") for i in range(20)] + [f"http://b.com/v/w/x/y/z/{i}" for i in range(5)]
     judged = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules)
     assert judged.count() == len(rows)
     got = {tuple(r) for r in judged.where("host = 'b.com'").select("template", "verdict").collect()}
@@ -272,3 +272,14 @@ def test_empty_tables(docs):
     assert mixing.mix_sources(none).count() == 0
     assert scoring.score_texts(none.selectExpr("doc_id", "text", "true AS learns")).count() == 0
     assert tokens.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
+
+
+def test_segments_with_one_url_share_a_wildcard_however_many(spark):
+    names = ["".join(pair) for pair in itertools.product("abcdefgh", "mnopqrst")]
+
+    def templates(n):
+        rows = [f"http://a.com/{name}/x" for name in names[:n]] + [f"http://b.com/docs/{name}" for name in names[:5]]
+        judged = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"))
+        return {(r["host"], r["template"].split("/")[1]) for r in judged.collect()}
+
+    assert templates(50) == templates(51) == templates(2) == {("a.com", "*"), ("b.com", "docs")}
