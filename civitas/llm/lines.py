@@ -124,11 +124,12 @@ def drop_repeated_lines(
 
     A line's key is the line without white space at its ends, A-Z in lower
     case; shorter keys than ``min_chars`` code points always stay.  With
-    ``counts``, columns ``n_lines`` and ``n_dropped`` are added (``docs`` must
-    not have them).  All columns of ``docs`` stay, and each row does, with an
+    ``counts``, columns ``n_lines`` and ``n_dropped`` are added and replace any
+    of these names.  All other columns of ``docs`` stay, and each row does, with an
     empty text if no line is left; NULL texts stay NULL.  Rows without an id
     come before all others; rows that share an id keep or lose a line alike.
     """
+    docs = docs.drop("n_lines", "n_dropped") if counts else docs
     blocks = stored(line_blocks(docs, min_chars, parts_of(docs)), "line-blocks")
     answers = blocks.select("block", "shard", "lines", "n", "last").groupBy("shard").applyInPandas(
         probe_shard(min_documents), "block long, shard long, common binary, keeper binary"

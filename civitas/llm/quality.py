@@ -109,7 +109,10 @@ def score_quality(docs: DataFrame, model: NeighbourVote, score: str = "score", l
     """``docs`` with the score of each whole ``text`` (0 to 1; NULL counts as empty) in a new column.
 
     With ``least``, only rows that reach that score are returned, without it.
+    An existing column of that name is replaced.  Of neighbours that are equally
+    near, any may vote; repeated rows are scored each.
     """
+    docs = docs.drop(score) if least is None else docs
     shared, columns = docs.sparkSession.sparkContext.broadcast(model), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,6 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm.store import free_name
 from civitas.sources.tables import table_path
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""", re.IGNORECASE | re.ASCII)
@@ -91,10 +90,9 @@ def find_secrets(docs: DataFrame, ranks_path: str, least: float = LEAST_CHARS_PE
     different kinds can overlap, except that ``random`` ones are only looked for
     outside the others.  NULL and empty texts have none.  ``ranks_path`` is a
     rank file on the driver's machine; its lines go to the tasks.  An existing
-    column of that name is an error.
+    column of that name is replaced.
     """
-    if free_name(docs, column) != column:
-        raise ValueError(f"the documents already have a column {column}")
+    docs = docs.drop(column)
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

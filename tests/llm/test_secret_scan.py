@@ -44,8 +44,7 @@ def test_spans_of_each_kind(spark, ranks):
     rows = got.select("at", "text", secret_scan.written(got["secrets"]).alias("spans")).collect()
     assert {r["at"]: (r["text"], [s for s in r["spans"].split(",") if s]) for r in rows} == dict(enumerate(CASES))
     assert secret_scan.find_secrets(docs.limit(0), ranks).count() == 0
-    with pytest.raises(ValueError, match="secrets"):
-        secret_scan.find_secrets(got, ranks)
+    assert secret_scan.find_secrets(got, ranks).columns == got.columns
 
 
 def test_random_strings_are_told_from_words(ranks):
