@@ -15,7 +15,8 @@ from civitas.sources.schemas import REVENUE_WIDE
 
 def totals_frame(spark, rows):
     frame = spark.createDataFrame(rows, "agency_key string, category string, amount long, line_count long")
-    return frame.select("agency_key", "category", F.col("amount").cast("decimal(38,6)").alias("amount_dec"), "line_count")
+    sums = F.col("amount").cast("decimal(38,6)").alias("fixed"), F.lit(None).cast("double").alias("floating")
+    return frame.select("agency_key", "category", *sums, "line_count")
 
 
 def test_running_share_cut(spark):

@@ -142,7 +142,7 @@ def test_amounts_of_any_size_count(spark):
     amounts = {"LARGE": ["1e40", "2.5e40"], "small": ["4e-7", "4e-7"], "Plain": ["0.1"] * 10, "none": [None, "N/A"]}
     lines = [(i, 2021, agency, "PS", text) for i, (agency, text) in enumerate((a, t) for a, texts in amounts.items() for t in texts)]
     spend = spark.createDataFrame(lines, "line_id long, fiscal_year int, agency_name string, ps_or_otps string, expenditures_fy21_000_000 string")
-    spend = spend.selectExpr("*", "'1e-7' AS modified_budget_for_fy21", "current_timestamp() AS posted_at")
+    spend = spend.selectExpr("*", "'1e-7' AS modified_budget_for_fy21", "'x' AS object_class", "current_timestamp() AS posted_at")
     typed = spending.typed_lines(spend)
     ranking = spending.rank_agencies(spending.agency_category_totals(typed))
     got = {r["agency_name"]: (r["rank"], r["total_expenditures"]) for r in ranking.collect()}
