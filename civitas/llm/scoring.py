@@ -3,9 +3,10 @@
 A text is coded as its words in lower case, each followed by a space, and a line
 break that ends it.  Tasks reduce their documents to blocks: the block's
 distinct words, and its distinct grams of a byte with the bytes before it.
-Grams that share their last context bytes meet in one task, which builds their
-context trees and answers each block with the probabilities of its grams; words
-are counted and answered alike.  Blocks then sum the answers over their texts.
+Equal grams of neighbouring blocks are added up.  Those that share their last
+context bytes then meet in one task, which builds their context trees, and each
+block is answered with the probabilities of its grams; words are counted and
+answered alike.  Blocks then sum the answers over their texts.
 Vocabulary and trees grow with the corpus and stay spread over the cluster.
 """
 
@@ -18,7 +19,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.context_tree import DEPTH, SPLIT, Level, log10_probabilities, long_contexts, merged, short_contexts, shorter
@@ -31,6 +32,7 @@ from civitas.sources.tables import table_path
 BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
 GRAM_BYTES = DEPTH + 1
+GROUP_PARTS = 16
 BLOCK_SCHEMA = "block long, shard long, items binary, lens binary, learnt binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -181,8 +183,21 @@ def count_words(shard: pa.Table) -> pa.Table:
     return split_answers(shard, counts[at], [len(x) for x in own], int(counts.sum()), int((counts > 0).sum()))
 
 
+def group_of(block: str) -> Column:
+    """Blocks of ``GROUP_PARTS`` neighbouring partitions are one group, so groups keep their size as the corpus grows."""
+    return F.floor(F.shiftright(block, BLOCKS_BITS) / GROUP_PARTS)
+
+
+def merge_grams(asked: pa.Table) -> pa.Table:
+    """The distinct grams of a bucket in one group of blocks, with their training counts."""
+    rows = asked.to_pylist()
+    distinct, at = np.unique(np.concatenate([unpack_grams(r["items"]) for r in rows]), return_inverse=True)
+    counts = np.bincount(at, weights=np.concatenate([unpack(r["learnt"]) for r in rows])).astype(np.int64)
+    return pa.table({"shard": asked["shard"][:1], "group": asked["group"][:1], "items": [pack_grams(distinct)], "learnt": [pack(counts)]})
+
+
 def bucket_grams(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """A bucket's distinct grams, their training counts, and where each block's are among them."""
+    """A bucket's distinct grams, their training counts, and where each group's are among them."""
     own = [unpack_grams(r["items"]) for r in rows]
     distinct, at = np.unique(np.concatenate(own), return_inverse=True)
     counts = np.bincount(at, weights=np.concatenate([unpack(r["learnt"]) for r in rows]))
@@ -206,14 +221,25 @@ def learn_roots(grams: DataFrame) -> list[Level]:
 
 
 def score_grams(roots: list[Level]):
+    """Log probabilities of a bucket's grams, for each group in the order of its own."""
+
     def run(bucket: pa.Table) -> pa.Table:
         distinct, counts, at, sizes = bucket_grams(bucket.to_pylist())
-        values = log10_probabilities(distinct, long_contexts(distinct, counts)[0] + roots)
-        return split_answers(bucket, values.astype(np.float32)[at], sizes)
+        values = log10_probabilities(distinct, long_contexts(distinct, counts)[0] + roots).astype(np.float32)[at]
+        parts = np.split(values, np.cumsum(sizes)[:-1])
+        return pa.table({"shard": bucket["shard"], "group": bucket["group"], "items": bucket["items"], "values": pa.array([pack(x) for x in parts], pa.binary())})
 
     return run
 
 
+def answer_blocks(asked: pa.Table, scored: pa.Table) -> pa.Table:
+    """Each block's grams with the values that its group's have."""
+    grams, values = unpack_grams(scored["items"][0].as_py()), unpack(scored["values"][0].as_py())
+    answers = [pack(values[np.searchsorted(grams, unpack_grams(items))]) for items in asked["items"].to_pylist()]
+    none = pa.array([0] * asked.num_rows, pa.int64())
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "answer": pa.array(answers, pa.binary()), "tokens": none, "words": none})
+
+
 def sum_block(shards: int):
     """Sums over the texts of a block, from the answers for its words and grams."""
 
@@ -261,8 +287,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = text_blocks(docs.select("doc_id", "text", F.coalesce("learns", F.lit(False)).alias("learns")), shards)
     words = blocks.where(f"shard > {HEAD}").groupBy("shard").applyInArrow(count_words, ANSWER_SCHEMA)
-    grams = blocks.where(f"shard < {HEAD}").select("block", "shard", "items", "learnt")
-    scores = grams.groupBy("shard").applyInArrow(score_grams(learn_roots(grams)), ANSWER_SCHEMA)
+    grams = blocks.where(f"shard < {HEAD}").select("block", "shard", group_of("block").alias("group"), "items", "learnt")
+    # Grams are first added up within groups of blocks, so a frequent context brings each distinct gram once for a group.
+    summed = stored(grams.groupBy("shard", "group").applyInArrow(merge_grams, "shard long, group long, items binary, learnt binary"), "grams")
+    values = summed.groupBy("shard").applyInArrow(score_grams(learn_roots(summed)), "shard long, group long, items binary, values binary")
+    asked = grams.select("block", "shard", "group", "items").groupBy("shard", "group")
+    scores = asked.cogroup(values.groupBy("shard", "group")).applyInArrow(answer_blocks, ANSWER_SCHEMA)
     answers = stored(words.union(scores), "answers")
     total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     texts = blocks.where(f"shard = {HEAD}").select("block", "items")
