revenue_source_correlation: bring jurisdictions together once, before reports become rows

Symptom: correlating tax sources over 0.02 GB of reports shuffled 107 MB.
Evidence: after copies were folded, the 13 rows made of each report were shuffled by series for the yearly growth (42 MB), and again by year for the pairs of sources (44 MB).
Fix: folded reports are dealt out by jurisdiction while they are one row a year, so that the growth within a series and the pairs within a year need no further shuffle.
Effect: at 1 GB of input CPU 488 -> 453 s, shuffle 1.30 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 2191 -> 1662 s, shuffle 7.80 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 235 -> 151 MB; with hot keys, at 1 GB of input CPU 422 -> 399 s, shuffle 1.00 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 168 -> 38 MB.

@@ -185,7 +185,7 @@ def revenue_trend_backtest(spark: SparkSession, root: str, last_fit_year: int =
 
 def revenue_source_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Which sources rise and fall together in real terms."""
-    return source_correlation(revenue.revenue_real_growth(spark, root))
+    return source_correlation(revenue.revenue_real_growth(spark, root, together=True))
 
 
 # --------------------------------------------------------------------------

@@ -83,17 +83,25 @@ def reports_once(wide: DataFrame, columns: Sequence[str] = REVENUE_SOURCES) -> D
     return typed.groupBy("jurisdiction_id", "year").agg(*[F.max_by(c, order).alias(c) for c in columns])
 
 
-def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES) -> DataFrame:
+def long_values(wide: DataFrame, sources: Sequence[str] = REVENUE_SOURCES, together: bool = False) -> DataFrame:
     """Wide report text to ``(jurisdiction_id, year, tax_source, label, total_value)``.
 
     ``tax_source`` is the column name as written and ``label`` its humanized
     form (``Personal Income General Fund Revenue``).  Reports are folded by
     :func:`reports_once` while they are wide, then unpivoted.
+
+    ``together`` keeps each jurisdiction's rows in one partition.  Steps within a
+    series and steps within a year then need no further shuffle; the reports are
+    moved while they are wide, one row a year instead of one for each source.
     """
     cells = F.array(*[
         F.struct(F.lit(c).alias("tax_source"), F.lit(humanize_name(c)).alias("label"), F.col(c).alias("total_value")) for c in sources
     ])
-    return reports_once(wide, sources).select("jurisdiction_id", "year", F.inline(cells))
+    reports = reports_once(wide, sources)
+    if together:
+        # With a given number Spark doesn't merge partitions by their size here, before each report becomes many rows.
+        reports = reports.repartition(int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions")), "jurisdiction_id")
+    return reports.select("jurisdiction_id", "year", F.inline(cells))
 
 
 def labelled(long: DataFrame) -> DataFrame:
@@ -399,8 +407,8 @@ def source_growth_ranking(real: DataFrame, tax_source: str = PROPERTY, year: int
 # Queries over a folder of exports
 # --------------------------------------------------------------------------
 
-def _long(spark: SparkSession, root: str) -> DataFrame:
-    return long_values(read_table(spark, root, "revenue_wide"))
+def _long(spark: SparkSession, root: str, together: bool = False) -> DataFrame:
+    return long_values(read_table(spark, root, "revenue_wide"), together=together)
 
 
 def revenue_long(spark: SparkSession, root: str) -> DataFrame:
@@ -449,8 +457,9 @@ def price_deflator(spark: SparkSession, root: str, base_year: int = BASE_YEAR, f
     return deflator(read_table(spark, root, "price_index"), base_year, first_year)
 
 
-def revenue_real_growth(spark: SparkSession, root: str) -> DataFrame:
-    return real_growth(revenue_index_rows(_long(spark, root)), price_deflator(spark, root))
+def revenue_real_growth(spark: SparkSession, root: str, together: bool = False) -> DataFrame:
+    """Revenue in base-year dollars per source; for ``together`` see :func:`long_values`."""
+    return real_growth(revenue_index_rows(_long(spark, root, together)), price_deflator(spark, root))
 
 
 def revenue_real_snapshot(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civitas.operators import group_medians, linked_groups
 from civitas.plans import audit, jobs, outlook, places
 from civitas.sources import write_table
-from civitas.sources.schemas import REVENUE_SOURCES, SPEND_LINES
+from civitas.sources.schemas import PRICE_INDEX, REVENUE_SOURCES, REVENUE_WIDE, SPEND_LINES
 
 LONG = "jurisdiction_id long, year int, tax_source string, label string, total_value double"
 
@@ -69,6 +69,26 @@ def test_stated_totals_against_sources(spark):
     }
 
 
+def test_source_correlation_shuffles_reports_only_while_wide(spark, tables):
+    plan = outlook.revenue_source_correlation(spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    # Copies are folded, jurisdictions are brought together, and the pairs' sums are added up.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_source_correlation_of_copies_gaps_and_odd_values(spark):
+    folder = tempfile.mkdtemp(prefix="civitas-reports-")
+    # Both sources grow in 2002 and fall in 2003; later a value is missing or negative, a year is skipped or unknown.
+    values = {"2001": ("1", "1"), "2002": ("2", "3"), "2003": ("1", "2"), "2004": ("1", "(8)"), "2005": (None, "8"), "2007": ("9", "9"), None: ("5", "5")}
+    rows = [(i, year, *pair) for i in (1, 2) for year, pair in values.items()] * 2
+    empty = {c: F.lit(None).cast("string") for c in REVENUE_WIDE.fieldNames() if c not in ("jurisdiction_id", "year", "property", "sales")}
+    wide = spark.createDataFrame(rows, "jurisdiction_id long, year string, property string, sales string").withColumns(empty)
+    write_table(wide, os.path.join(folder, "revenue_wide.parquet"))
+    write_table(spark.createDataFrame([(i, str(1912 + i), 10.0, None) for i in range(1, 100)], PRICE_INDEX), os.path.join(folder, "price_index.parquet"))
+    pairs = by_key(outlook.revenue_source_correlation(spark, folder), "source_a", "source_b")
+    assert len(pairs) == 78 and {k: r["n"] for k, r in pairs.items() if r["n"]} == {("Property", "Sales"): 4}
+    assert tuple(pairs[("Property", "Sales")])[3:] == (pytest.approx(1), 1.0)
+
+
 def test_fiscal_periods_in_utc(spark):
     times = {"2020-06-30 23:59:59": 0, "2020-07-01 00:00:00": 1, "2020-12-31 23:00:00": 6, "2021-01-01 00:00:00": 7, "2021-06-30 23:59:59": 12, "2021-07-01 00:00:00": 13}
     rows = spark.createDataFrame([(t, 2021) for t in times], "t string, y int")
